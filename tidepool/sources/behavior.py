@@ -47,11 +47,13 @@ def read_behavior_csv(spark: SparkSession, path: str) -> DataFrame:
     return _csv_options(spark.read).csv(path)
 
 
-def stream_behavior_csv(spark: SparkSession, folder: str, files_per_trigger: int = 1) -> DataFrame:
+def stream_behavior_csv(spark: SparkSession, folder: str, files_per_trigger: int = 1,
+                        recursive: bool = False) -> DataFrame:
     """Read behaviour CSV files arriving in ``folder`` as a stream.
 
     Each file is read once; the query checkpoint remembers the files already
     read, so a restart continues with new files only.
     """
-    reader = spark.readStream.option("maxFilesPerTrigger", files_per_trigger)
+    reader = spark.readStream.option("maxFilesPerTrigger", files_per_trigger).option(
+        "recursiveFileLookup", str(recursive).lower())
     return _csv_options(reader).csv(folder)
