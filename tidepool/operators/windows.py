@@ -47,12 +47,12 @@ def sliding_counts(df: DataFrame, keys: Sequence[str], time_ms: str, size_ms: in
     pane = floor_to(F.col(time_ms), slide_ms).alias("_pane")
     first = (first_open if first_open is not None else F.lit(1)).alias("_first")
     panes = df.groupBy(*keys, pane, first).agg(F.count(F.lit(1)).alias("_n"))
+    ends = F.transform(
+        F.sequence(F.greatest(F.col("_first"), F.lit(1)).cast("long"), F.lit(k).cast("long")),
+        lambda i: F.col("_pane") + F.lit(slide_ms).cast("long") * i,
+    )
     fanned = panes.where(F.col("_first") <= F.lit(k)).select(
-        *keys, "_pane", "_n",
-        F.explode(F.sequence(F.greatest(F.col("_first"), F.lit(1)), F.lit(k))).alias("_i"),
-    ).select(
-        *keys, "_n",
-        (F.col("_pane") + F.lit(slide_ms).cast("long") * F.col("_i").cast("long")).alias("window_end_ms"),
+        *keys, "_n", F.explode(ends).alias("window_end_ms"),
     )
     counts = fanned.groupBy(*keys, "window_end_ms").agg(F.sum("_n").cast("long").alias(out))
     return counts.select(
