@@ -22,14 +22,16 @@ def _window_sums(stamped: DataFrame, keys: list[str], value: str, size: str, del
 
 def window_sums_writer(stream: DataFrame, sink: str, checkpoint: str, keys: list[str],
                        value: str, time_ms: str | None, size: str = "5 seconds",
-                       delay: str = "0 seconds") -> DataStreamWriter:
+                       delay: str = "1 second") -> DataStreamWriter:
     """Per key, the sum of ``value`` in tumbling windows, in update mode.
 
     The window clock is ``time_ms`` (epoch milliseconds of arrival) when
     given, otherwise the engine's processing time, stamped once per
     micro-batch.  Each micro-batch writes the windows it changed under
     ``batch_id=<id>``; window state lives in the checkpoint and is dropped
-    once the watermark passes the window's end.
+    once the watermark (latest time seen less ``delay``) passes the window's
+    end.  Rows older than the watermark count as late and are dropped, so
+    ``delay`` must cover how far out of order rows can arrive.
     """
     clock: Column = F.timestamp_millis(time_ms) if time_ms else F.current_timestamp()
     sums = _window_sums(stream.withColumn("_time", clock), keys, value, size, delay)

@@ -69,14 +69,19 @@ def running_counts(lines: DataFrame) -> DataFrame:
     )
 
 
-def expiring_counts(lines: DataFrame, ttl_ms: int = 1000) -> DataFrame:
+def expiring_counts(lines: DataFrame, ttl_ms: int = 1000, delay_ms: int = 1000) -> DataFrame:
     """Per token, the word's count since it was last idle ``ttl_ms`` or more.
 
-    The clock is the ``arrival_ms`` column (event time with no delay), so a
-    replay gives the same result.  Expired state is cleared by timers.
+    The clock is the ``arrival_ms`` column, so a replay gives the same
+    result.  Expired state is cleared by event-time timers once the
+    watermark (latest arrival seen, less ``delay_ms``) passes
+    ``last + ttl_ms``.  Lines must arrive in ``arrival_ms`` order; the delay
+    only keeps a line whose time equals the previous batch's latest from
+    being taken as late.
     """
     toks = line_tokens(lines).withColumn("_t", F.timestamp_millis("arrival_ms"))
-    toks = toks.withWatermark("_t", "0 seconds").select("line_id", "arrival_ms", "pos", "word", "_t")
+    toks = toks.withWatermark("_t", f"{delay_ms} milliseconds").select(
+        "line_id", "arrival_ms", "pos", "word", "_t")
     proc = ExpiringCountProcessor("arrival_ms", ["line_id", "pos"], ttl_ms,
                                   ["line_id", "pos", "word", "n"])
     return toks.groupBy("word").transformWithStateInPandas(
