@@ -150,3 +150,15 @@ def test_hot_items_stream_matches_batch_rule(spark, tmp_path, sf001):
     run_available(start())
     held = read_held_list(spark, ckpt + "-lists")
     assert_same(held.select("rnk", "window_end_ms", "item_id", "view_count"), sf001, HOT_ITEMS_ON_TIME_SQL)
+
+
+def test_state_lookup_by_key(spark, tmp_path):
+    from tidepool.streaming.state import state_lookup
+
+    use_rocksdb_state(spark)
+    table = _lines(spark)
+    ckpt = _restart_run(spark, tmp_path, table, lambda s, c: sw.running_counts(s).writeStream.format(
+        "parquet").option("path", str(tmp_path / "sl")).option("checkpointLocation", c), len(LINES))
+    asks = spark.createDataFrame([("a",), ("nope",)], "word STRING")
+    got = {r.word: (r.value.n if r.value else None) for r in state_lookup(spark, ckpt, asks, "word_counts").collect()}
+    assert got == {"a": 9, "nope": None}

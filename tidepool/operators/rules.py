@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from tidepool.functions.numbers import parse_double
 from tidepool.functions.timecols import floor_to
+from tidepool.operators.running import latest_by_key
 
 # Largest rule history (rows) copied to every task.
 MAX_BROADCAST_RULE_ROWS = 1_000_000
@@ -65,12 +66,7 @@ def latest_rules(rules: DataFrame) -> DataFrame:
     One aggregate; partial ``max_by`` before the shuffle, so a key written
     very often costs one partial row per task.
     """
-    winner = F.max_by(
-        F.struct("factor", "version_ms", "line_no"), F.struct("version_ms", "line_no")
-    )
-    return rules.groupBy("rule_key").agg(winner.alias("w")).select(
-        "rule_key", "w.factor", "w.version_ms", "w.line_no"
-    )
+    return latest_by_key(rules, ["rule_key"], ["version_ms", "line_no"], ["factor"])
 
 
 def version_index(rule_lines: DataFrame) -> DataFrame:

@@ -142,3 +142,16 @@ def expiring_count(df: DataFrame, keys: Sequence[str], time_ms: str, order: Sequ
         F.col("_rn") - F.col("_last_inner") + F.lit(1))
     return joined.withColumn(out, n.cast("long")).drop(
         BUCKET, "_rn", "_inner_reset", "_last_inner", "_carry")
+
+
+def latest_by_key(df: DataFrame, keys: Sequence[str], order: Sequence[str],
+                  values: Sequence[str]) -> DataFrame:
+    """Last write wins: per key, the ``values`` of the row latest in ``order``.
+
+    Keys are never deleted.  One aggregate with partial ``max_by`` before the
+    shuffle, so a key written very often costs one partial row per task.
+    Returns ``keys``, ``values`` and ``order``.
+    """
+    winner = F.max_by(F.struct(*values, *order), F.struct(*order))
+    return df.groupBy(*keys).agg(winner.alias("_w")).select(
+        *keys, *[F.col(f"_w.{c}").alias(c) for c in [*values, *order]])

@@ -19,6 +19,19 @@ from pyspark.sql import types as T
 from tidepool.functions.timecols import floor_to
 
 
+def with_event_time(df: DataFrame, column: str, unit: str = "ms", delay: str | None = None,
+                    out: str = "event_time") -> DataFrame:
+    """Add ``out``, a TIMESTAMP taken from the epoch number in ``column``.
+
+    ``unit`` is ``s``, ``ms`` or ``us``.  On a stream, ``delay`` sets the
+    watermark: windows ending at or before the latest event time seen less
+    ``delay`` are closed and later rows for them are dropped.
+    """
+    convert = {"s": F.timestamp_seconds, "ms": F.timestamp_millis, "us": F.timestamp_micros}[unit]
+    stamped = df.withColumn(out, convert(F.col(column)))
+    return stamped.withWatermark(out, delay) if delay is not None else stamped
+
+
 def _check_sliding(size_ms: int, slide_ms: int) -> int:
     if size_ms <= 0 or slide_ms <= 0 or size_ms % slide_ms:
         raise ValueError("window size must be a positive multiple of the slide")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from tidepool.sources.csv import read_positional_csv, stream_positional_csv
 from tidepool.sources.tables import read_table
 
 # Field order of a behaviour line: user,item,category,behavior,timestamp.
@@ -22,21 +23,6 @@ def behavior_table(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "user_behavior")
 
 
-def _csv_options(reader):
-    # Positional, headerless, no quoting, no trimming: what is between two
-    # commas is the value.  A line that does not fit the schema fails the job.
-    return (
-        reader.schema(BEHAVIOR_SCHEMA)
-        .option("header", "false")
-        .option("mode", "FAILFAST")
-        .option("quote", "")
-        .option("escape", "")
-        .option("ignoreLeadingWhiteSpace", "false")
-        .option("ignoreTrailingWhiteSpace", "false")
-        .option("enforceSchema", "true")
-    )
-
-
 def read_behavior_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read headerless behaviour CSV by position with the fixed schema.
 
@@ -44,7 +30,7 @@ def read_behavior_csv(spark: SparkSession, path: str) -> DataFrame:
     field count or an unparsable number fails the job rather than being
     dropped or guessed.
     """
-    return _csv_options(spark.read).csv(path)
+    return read_positional_csv(spark, path, BEHAVIOR_SCHEMA)
 
 
 def stream_behavior_csv(spark: SparkSession, folder: str, files_per_trigger: int = 1,
@@ -54,6 +40,4 @@ def stream_behavior_csv(spark: SparkSession, folder: str, files_per_trigger: int
     Each file is read once; the query checkpoint remembers the files already
     read, so a restart continues with new files only.
     """
-    reader = spark.readStream.option("maxFilesPerTrigger", files_per_trigger).option(
-        "recursiveFileLookup", str(recursive).lower())
-    return _csv_options(reader).csv(folder)
+    return stream_positional_csv(spark, folder, BEHAVIOR_SCHEMA, files_per_trigger, recursive)
