@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidepool.operators.scans import BUCKET, exclusive_prefix, plan_buckets
+from tidepool.session import checkpoint_root
 
 # Rows per arrival range in the running top-k scan; one range is scanned by
 # one task, so this bounds that task's input.
@@ -49,8 +50,12 @@ def running_top_k(df: DataFrame, k: int, score: str, arrival: Sequence[str],
     """
     arrival = list(arrival)
     cols = [*arrival, score]
-    buckets = plan_buckets(df, arrival[0], rows_per_range)
-    rows = df.select(*cols).withColumn(BUCKET, buckets.expr())
+    # The input is read three times (range sizes, range summaries, the scan);
+    # a reliable checkpoint computes it once and cuts the lineage.
+    checkpoint_root(df.sparkSession)
+    base = df.select(*cols).checkpoint(eager=True)
+    buckets = plan_buckets(base, arrival[0], rows_per_range)
+    rows = base.withColumn(BUCKET, buckets.expr())
     rank_order = [F.col(score).desc(), *[F.col(c).asc() for c in arrival]]
 
     def keep_best(frame: DataFrame) -> DataFrame:
@@ -74,7 +79,7 @@ def running_top_k(df: DataFrame, k: int, score: str, arrival: Sequence[str],
         if body.empty:
             return pd.DataFrame({f.name: [] for f in out_schema.fields})
         table = pd.concat([seed[cols], body[cols]], ignore_index=True)
-        scores = table[score].to_numpy()
+        scores = table[score].tolist()
         n_seed = len(seed)
         current = list(range(n_seed))[:k]
         # each body row records which list version holds after it
