@@ -1,4 +1,4 @@
-"""Every batch job against its reference SQL, on the sample and odd tables."""
+"""Every batch job against its expected-result SQL, on the sample and odd tables."""
 
 import pytest
 

@@ -1,4 +1,4 @@
-"""Text expressions: word tokens with the classic ``\\W+`` split rules."""
+"""Text expressions: word tokens split at non-word characters."""
 
 from __future__ import annotations
 

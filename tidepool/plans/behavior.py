@@ -95,7 +95,7 @@ def hot_items_on_time(spark: SparkSession, folder: str,
     return best.select("rnk", "window_end_ms", "item_id", "view_count")
 
 
-# Reference SQL (DuckDB, tables as views under their names) stating what the
+# Expected-result SQL (DuckDB, tables as views under their names) stating what the
 # jobs above return; tests compare the jobs with it.
 PAGE_VIEWS_SQL = """
 SELECT line_no, item_id, ts_ms, CAST(1 AS INTEGER) AS view_count

@@ -23,7 +23,7 @@ def counter_exactly_once(spark: SparkSession, folder: str) -> DataFrame:
     return distinct_values(read_table(spark, folder, "counter_values")).select("n", "arrival_ms", "copies")
 
 
-# Reference SQL (DuckDB) for the job above; tests compare the job with it.
+# Expected-result SQL (DuckDB) for the job above; tests compare the job with it.
 COUNTER_EXACTLY_ONCE_SQL = """
 SELECT n, min(arrival_ms) AS arrival_ms, CAST(count(*) AS BIGINT) AS copies
 FROM counter_values GROUP BY n

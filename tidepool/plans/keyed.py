@@ -141,7 +141,7 @@ def final_key_totals(spark: SparkSession, folder: str) -> DataFrame:
     return final_totals(keyed_amounts(spark, folder), ["key"], "amount").select("key", "rows", "total")
 
 
-# Reference SQL (DuckDB) for the jobs above; tests compare the jobs with it.
+# Expected-result SQL (DuckDB) for the jobs above; tests compare the jobs with it.
 def _tumbling_sql(size_ms: int, extra: str) -> str:
     return f"""
 SELECT key, arrival_ms - ((arrival_ms % {size_ms}) + {size_ms}) % {size_ms} AS window_start_ms,

@@ -72,7 +72,7 @@ def rule_state_lookup(spark: SparkSession, folder: str) -> DataFrame:
     return lookup_rules(requests, rule_lines(spark, folder)).select("request_id", "key", "factor")
 
 
-# Reference SQL (DuckDB) for the jobs above; tests compare the jobs with it.
+# Expected-result SQL (DuckDB) for the jobs above; tests compare the jobs with it.
 _PARSED_SQL = r"""
 WITH f AS (
   SELECT version_ms, line_no, value, string_split(rtrim(value, ' '), ' ') AS parts,

@@ -23,7 +23,7 @@ def student_bad_lines(spark: SparkSession, folder: str) -> DataFrame:
     return bad_students(_parsed(spark, folder)).select("file_name", "line_no", "value")
 
 
-# Reference SQL (DuckDB) for the jobs above; tests compare the jobs with it.
+# Expected-result SQL (DuckDB) for the jobs above; tests compare the jobs with it.
 _PARSED_STUDENTS_SQL = r"""
 WITH f AS (
   SELECT file_name, line_no, value,

@@ -73,7 +73,7 @@ def topic_word_count(spark: SparkSession, folder: str) -> DataFrame:
     return message_tokens(spark, folder).groupBy("word").agg(F.count(F.lit(1)).alias("n"))
 
 
-# Reference SQL (DuckDB) for the jobs above; tests compare the jobs with it.
+# Expected-result SQL (DuckDB) for the jobs above; tests compare the jobs with it.
 TOPIC_READ_SQL = """
 WITH d AS (
   SELECT DISTINCT ON (topic, "partition", "offset") * FROM topic_records WHERE topic = 'test'

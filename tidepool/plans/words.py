@@ -132,7 +132,7 @@ def word_state_lookup(spark: SparkSession, folder: str,
     )
 
 
-# Reference SQL (DuckDB) for the jobs above; tests compare the jobs with it.
+# Expected-result SQL (DuckDB) for the jobs above; tests compare the jobs with it.
 _TOKENS_SQL = r"""
 WITH l AS (
   SELECT line_id, arrival_ms,

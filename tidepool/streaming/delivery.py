@@ -40,8 +40,8 @@ def grouped_tokens_writer(lines: DataFrame, groups: str, checkpoint: str, size:
                           writer=None, interval: str | None = None) -> DataStreamWriter:
     """``(word, 1)`` records partitioned by word, delivered in groups of ``size``.
 
-    Run it on a processing-time trigger of ``interval`` (500 ms in the
-    classic job) so that progress is checkpointed at that pace.
+    Run it on a processing-time trigger of ``interval`` (500 ms, for
+    example) so that progress is checkpointed at that pace.
     """
     writer = writer or folder_writer(groups)
     toks = line_tokens(lines).select("line_id", "pos", "word", F.lit(1).cast("int").alias("one"))

@@ -34,7 +34,7 @@ def watch_text_files(spark: SparkSession, folder: str) -> DataFrame:
     ``line_no`` and the raw ``value`` (blanks, tabs and empty lines kept).
     The query checkpoint records the files already read, so a restart does
     not read a version twice.  Run it on a processing-time trigger of the
-    poll interval (the classic setting is 300 s).
+    poll interval (for example 300 s).
     """
     files = (
         spark.readStream.format("text").option("wholetext", "true")
