@@ -9,7 +9,7 @@ from tidepool.operators.rules import apply_live_rules, apply_rules, latest_rules
 from tidepool.operators.running import expiring_count, running_count, running_sum
 from tidepool.operators.scans import plan_buckets
 from tidepool.operators.windows import sliding_counts, window_sum_with_bounds
-from tidepool.sinks.batched import deliver_in_groups
+from tidepool.sinks.batched import deliver_in_groups, per_group
 
 
 def test_hot_items_fixture(spark):
@@ -99,7 +99,7 @@ def test_groups_of_two(spark, tmp_path):
         path = tmp_path / f"{group_id}.parquet"
         records.to_parquet(path)
 
-    acks = deliver_in_groups(df, 7, 2, writer, ["n"]).collect()
+    acks = deliver_in_groups(df, 7, 2, per_group(writer), ["n"]).collect()
     assert sorted(a.records for a in acks) == [1, 2, 2]
     assert sorted(a.group_id for a in acks) == ["7-0-0", "7-0-1", "7-0-2"]
     back = pd.concat(pd.read_parquet(p) for p in tmp_path.glob("*.parquet"))

@@ -1,10 +1,10 @@
 """Grouped delivery of records to an external writer.
 
-Each task hands its records to ``writer(group_id, records)`` in groups of
-at most ``size``: all groups but the last are full, and the short last group
-is delivered at the end of the micro-batch instead of being held back, so no
-buffer has to survive a restart.  Delivery is at least once: a replayed
-micro-batch delivers the same groups again under the same ``group_id``
+Each task hands its records to a writer in groups of at most ``size``: all
+groups but the last are full, and the short last group is delivered at the
+end of the micro-batch instead of being held back, so no buffer has to
+survive a restart.  Delivery is at least once: a replayed micro-batch
+delivers the same groups again under the same ``group_id``
 (``<batch>-<partition>-<chunk>``, stable because the partitioning and the
 sort inside each partition are deterministic), so the writer can drop
 repeats.
@@ -21,7 +21,27 @@ from pyspark.sql import types as T
 
 from tidepool.session import local_path
 
-Writer = Callable[[str, pd.DataFrame], None]
+
+class GroupWriter:
+    """Receives the groups of one task: ``write`` once per group, then ``close``."""
+
+    def write(self, group_id: str, records: pd.DataFrame) -> None:
+        raise NotImplementedError
+
+    def close(self) -> None:
+        pass
+
+
+class _CallableWriter(GroupWriter):
+    def __init__(self, fn: Callable[[str, pd.DataFrame], None]):
+        self.fn = fn
+
+    def write(self, group_id: str, records: pd.DataFrame) -> None:
+        self.fn(group_id, records)
+
+
+# A writer factory opens one writer per (batch, task).
+WriterFactory = Callable[[int, int], GroupWriter]
 
 ACK_SCHEMA = T.StructType([
     T.StructField("group_id", T.StringType()),
@@ -29,7 +49,12 @@ ACK_SCHEMA = T.StructType([
 ])
 
 
-def deliver_in_groups(df: DataFrame, batch_id: int, size: int, writer: Writer,
+def per_group(fn: Callable[[str, pd.DataFrame], None]) -> WriterFactory:
+    """A factory for a plain function called once per group."""
+    return lambda batch_id, partition: _CallableWriter(fn)
+
+
+def deliver_in_groups(df: DataFrame, batch_id: int, size: int, writer: WriterFactory,
                       order: Sequence[str], partition_by: Sequence[str] = ()) -> DataFrame:
     """Deliver ``df`` in groups of ``size``; returns one acknowledgement row per group.
 
@@ -47,39 +72,55 @@ def deliver_in_groups(df: DataFrame, batch_id: int, size: int, writer: Writer,
         from pyspark import TaskContext
 
         part = TaskContext.get().partitionId()
+        sink = writer(batch_id, part)
         chunk = 0
-        pending = None
+        carry = None
         acks = []
         for pdf in batches:
-            pending = pdf if pending is None else pd.concat([pending, pdf], ignore_index=True)
-            while len(pending) >= size:
+            if carry is not None:
+                pdf = pd.concat([carry, pdf], ignore_index=True)
+            full = len(pdf) - len(pdf) % size
+            for start in range(0, full, size):
                 gid = f"{batch_id}-{part}-{chunk}"
-                writer(gid, pending.iloc[:size].reset_index(drop=True))
+                sink.write(gid, pdf.iloc[start:start + size].reset_index(drop=True))
                 acks.append((gid, size))
-                pending = pending.iloc[size:].reset_index(drop=True)
                 chunk += 1
-        if pending is not None and len(pending):
+            carry = pdf.iloc[full:].reset_index(drop=True)
+        if carry is not None and len(carry):
             gid = f"{batch_id}-{part}-{chunk}"
-            writer(gid, pending)
-            acks.append((gid, len(pending)))
+            sink.write(gid, carry)
+            acks.append((gid, len(carry)))
+        sink.close()
         yield pd.DataFrame(acks, columns=["group_id", "records"])
 
     return staged.mapInPandas(deliver, ACK_SCHEMA)
 
 
-def folder_writer(folder: str) -> Writer:
-    """A writer that stores each group as ``<folder>/<group_id>.parquet``.
+class _FolderWriter(GroupWriter):
+    def __init__(self, target: str, batch_id: int, partition: int):
+        self.target = target
+        self.name = f"{batch_id}-{partition}"
+        self.groups: list[pd.DataFrame] = []
 
-    Writing a group again replaces the same file, so repeats vanish.  For
-    a local or mounted shared folder; other systems need their own writer.
-    """
+    def write(self, group_id: str, records: pd.DataFrame) -> None:
+        self.groups.append(records.assign(group_id=group_id))
 
-    target = local_path(folder)
+    def close(self) -> None:
+        if not self.groups:
+            return
+        os.makedirs(self.target, exist_ok=True)
+        tmp = os.path.join(self.target, f".{self.name}.tmp")
+        pd.concat(self.groups, ignore_index=True).to_parquet(tmp, index=False)
+        os.replace(tmp, os.path.join(self.target, f"{self.name}.parquet"))
 
-    def write(group_id: str, records: pd.DataFrame) -> None:
-        os.makedirs(target, exist_ok=True)
-        tmp = os.path.join(target, f".{group_id}.tmp")
-        records.assign(group_id=group_id).to_parquet(tmp, index=False)
-        os.replace(tmp, os.path.join(target, f"{group_id}.parquet"))
 
-    return write
+def folder_writer(folder: str) -> WriterFactory:
+    """A writer storing every group it receives, with its ``group_id``.
+
+    Groups of one (batch, task) land in ``<folder>/<batch>-<task>.parquet``,
+    replaced whole when a replayed batch delivers them again, so repeats
+    vanish.  For a local or mounted shared folder; other systems need their
+    own writer.
+    """
+    target = local_path(folder)
+    return lambda batch_id, partition: _FolderWriter(target, batch_id, partition)

@@ -83,7 +83,8 @@ def dual_delivery_writer(lines: DataFrame, groups: str, topic_folder: str, check
 
 def read_groups(spark: SparkSession, groups: str) -> DataFrame:
     """Delivered records, one row per record, repeats (same group id) dropped."""
-    return spark.read.parquet(f"{groups.rstrip('/')}/*.parquet")
+    # a group delivered twice carries the same id and records
+    return spark.read.parquet(f"{groups.rstrip('/')}/*.parquet").dropDuplicates()
 
 
 def read_topic_folder(spark: SparkSession, topic_folder: str) -> DataFrame:
