@@ -75,3 +75,42 @@ def test_window_aggregate_in_plan_is_partial(spark):
                             finish=lambda a: a, result_type=T.LongType())
     text = plan._jdf.queryExecution().executedPlan().toString()
     assert text.count("MapInPandas") == 2
+
+
+def test_hot_key_is_split_into_bounded_ranges(spark):
+
+    from tidepool.operators.running import running_count, running_sum
+    from tidepool.operators.scans import BUCKET
+
+    # one key holds a third of all rows
+    rows = [("hot" if i % 3 == 0 else f"k{i % 50}", i % 5 if i % 11 else None, i) for i in range(3000)]
+    df = spark.createDataFrame(rows, "key STRING, amount BIGINT, t BIGINT")
+    buckets = plan_buckets(df, "t", 200)
+    assert buckets.count >= 15
+    sizes = df.withColumn(BUCKET, buckets.expr()).groupBy("key", BUCKET).count()
+    assert sizes.agg(F.max("count")).first()[0] <= 200
+    want_n, want_sum, seen = {}, {}, {}
+    for k, a, t in rows:
+        seen[k] = seen.get(k, 0) + 1
+        want_n[t] = seen[k]
+        if a is not None:
+            want_sum[k] = want_sum.get(k, 0) + a
+        want_sum[("at", t)] = want_sum.get(k)
+    got_n = {r.t: r.n for r in running_count(df, ["key"], [F.col("t")], buckets).collect()}
+    got_sum = {r.t: r.total for r in running_sum(df, ["key"], "amount", [F.col("t")], buckets).collect()}
+    assert got_n == want_n
+    assert got_sum == {t: want_sum[("at", t)] for _, _, t in rows}
+
+
+def test_hot_items_snapshots_brute_force(spark, sf001):
+    from tidepool.plans import behavior
+
+    counts = behavior.item_view_counts(spark, sf001).toPandas().sort_values(["window_end_ms", "item_id"])
+    want, cur = [], []
+    for r in counts.itertuples(index=False):
+        cur = sorted(cur + [(r.view_count, r.window_end_ms, r.item_id)], key=lambda x: (-x[0], x[1], x[2]))[:3]
+        want += [(r.window_end_ms, r.item_id, i + 1, e[1], e[2], e[0]) for i, e in enumerate(cur)]
+    for per_range in (None, 30_000):
+        got = behavior.hot_items_snapshots(spark, sf001, rows_per_range=per_range).toPandas()
+        cols = ["as_of_window_end_ms", "as_of_item_id", "rnk", "window_end_ms", "item_id", "view_count"]
+        assert sorted(tuple(int(x) for x in t) for t in got[cols].itertuples(index=False)) == sorted(want)
