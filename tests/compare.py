@@ -11,13 +11,23 @@ import duckdb
 import pandas as pd
 
 
-def duckdb_result(folder: str, sql: str) -> pd.DataFrame:
+def _connect(folder: str):
     con = duckdb.connect()
     con.execute("SET TimeZone='UTC'")
     for path in glob.glob(os.path.join(folder, "*.parquet")):
         name = os.path.basename(path)[: -len(".parquet")]
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
-    return con.execute(sql).df()
+    return con
+
+
+def duckdb_result(folder: str, sql: str) -> pd.DataFrame:
+    return _connect(folder).execute(sql).df()
+
+
+def duckdb_rows(folder: str, sql: str) -> tuple[list[str], list[tuple]]:
+    """Column names and rows, with null and NaN kept apart (via Arrow)."""
+    table = _connect(folder).execute(sql).to_arrow_table()
+    return table.column_names, [tuple(r.values()) for r in table.to_pylist()]
 
 
 def _norm(v):
@@ -41,20 +51,20 @@ def _norm(v):
     return v
 
 
-def rows(df: pd.DataFrame, columns: list[str]) -> list[tuple]:
-    out = []
-    for rec in df[columns].itertuples(index=False, name=None):
-        out.append(tuple(_norm(None if (not isinstance(v, (list, bytes)) and pd.isna(v)) else v)
-                         for v in rec))
+def _sorted(records) -> list[tuple]:
+    out = [tuple(_norm(v) for v in rec) for rec in records]
     return sorted(out, key=lambda t: tuple((x is None, str(type(x)), x if x is not None else 0) for x in t))
 
 
 def assert_same(spark_df, folder: str, sql: str, columns: list[str] | None = None) -> int:
-    got = spark_df.toPandas()
-    columns = columns or list(got.columns)
-    want = duckdb_result(folder, sql)
-    assert list(want.columns) == columns or set(want.columns) >= set(columns), (want.columns, columns)
-    a, b = rows(got, columns), rows(want, columns)
+    """Compare as multisets of rows; null and NaN are different values."""
+    got_table = spark_df.toArrow()
+    columns = columns or list(got_table.column_names)
+    want_cols, want_records = duckdb_rows(folder, sql)
+    assert set(want_cols) >= set(columns), (want_cols, columns)
+    idx = [want_cols.index(c) for c in columns]
+    a = _sorted(tuple(r[c] for c in columns) for r in got_table.to_pylist())
+    b = _sorted(tuple(rec[i] for i in idx) for rec in want_records)
     assert len(a) == len(b), f"row counts differ: spark {len(a)} vs sql {len(b)}"
     for x, y in zip(a, b):
         assert x == y, f"first difference: spark {x} vs sql {y}"
