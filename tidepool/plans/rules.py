@@ -21,6 +21,7 @@ from tidepool.operators.rules import (
     rule_history,
     version_index,
 )
+from tidepool.session import fresh_folder
 from tidepool.sources.tables import read_table
 
 
@@ -34,8 +35,12 @@ def parse_rule_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def rejected_rule_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Rule lines that do not split into exactly two fields, kept raw."""
-    return rejected_rules(rule_lines(spark, folder)).select("version_ms", "line_no", "value")
+    """Rule lines that do not split into exactly two fields, written raw to a
+    quarantine table (under the checkpoint folder) and read back from it."""
+    quarantine = fresh_folder(spark, "rule-quarantine")
+    rejected_rules(rule_lines(spark, folder)).select("version_ms", "line_no", "value").write.mode(
+        "errorifexists").parquet(quarantine)
+    return spark.read.parquet(quarantine)
 
 
 def latest_rules(spark: SparkSession, folder: str) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tidepool.session import fresh_folder
 from tidepool.sources.students import bad_students, good_students, parse_students
 from tidepool.sources.tables import read_table
 
@@ -12,15 +13,31 @@ def _parsed(spark: SparkSession, folder: str) -> DataFrame:
     return parse_students(read_table(spark, folder, "student_lines"))
 
 
+def load_students(spark: SparkSession, folder: str, quarantine: str) -> DataFrame:
+    """Good student lines as typed records; bad lines go to ``quarantine``.
+
+    The quarantine table keeps each bad line raw with its file and line
+    number.  Lines are parsed once: the parsed table is checkpointed and both
+    outputs are cut from it.
+    """
+    parsed = _parsed(spark, folder).checkpoint(eager=True)
+    bad_students(parsed).select("file_name", "line_no", "value").write.mode(
+        "errorifexists").parquet(quarantine)
+    return good_students(parsed).select("file_name", "line_no", "id", "name", "course", "score")
+
+
 def student_file_load(spark: SparkSession, folder: str) -> DataFrame:
-    """Good student lines as typed records ``id, name, course, score``."""
-    return good_students(_parsed(spark, folder)).select(
-        "file_name", "line_no", "id", "name", "course", "score")
+    """Good student lines as typed records ``id, name, course, score``;
+    bad lines are written to a quarantine table under the checkpoint folder."""
+    return load_students(spark, folder, fresh_folder(spark, "student-quarantine"))
 
 
 def student_bad_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Lines that do not parse into the four typed fields, kept raw."""
-    return bad_students(_parsed(spark, folder)).select("file_name", "line_no", "value")
+    """The quarantine table: lines that do not parse into the four typed
+    fields, kept raw with file and line number."""
+    quarantine = fresh_folder(spark, "student-quarantine")
+    load_students(spark, folder, quarantine)
+    return spark.read.parquet(quarantine)
 
 
 # Expected-result SQL (DuckDB) for the jobs above; tests compare the jobs with it.

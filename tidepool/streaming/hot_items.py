@@ -48,8 +48,12 @@ def _ranking():
 
 
 def hot_items_batch_fn(state_dir: str, lists_dir: str, view: str = "pv",
-                       rows_per_bucket: int = 2_000_000):
-    """The ``foreachBatch`` function of the job, keeping its state under ``state_dir``."""
+                       rows_per_bucket: int = 2_000_000, counts_dir: str | None = None):
+    """The ``foreachBatch`` function of the job, keeping its state under ``state_dir``.
+
+    With ``counts_dir``, every batch also writes the new totals of the
+    windows it changed there (see :func:`read_window_counts`).
+    """
     state_dir = state_dir.rstrip("/")
 
     def process(batch: DataFrame, batch_id: int) -> None:
@@ -74,14 +78,14 @@ def hot_items_batch_fn(state_dir: str, lists_dir: str, view: str = "pv",
         views = marked.where(F.col("behavior") == F.lit(view)).withColumn(
             "_first", first_open_window(F.col("ts_ms"), wm_row, WINDOW_MS, SLIDE_MS))
         added = sliding_counts(views, ["item_id"], "ts_ms", WINDOW_MS, SLIDE_MS, "view_count",
-                               F.col("_first")).select("item_id", "window_end_ms", "view_count")
+                               F.col("_first")).select("item_id", "window_end_ms", "view_count").persist()
 
         touched = (
             open_prev.unionByName(added)
             .groupBy("item_id", "window_end_ms").agg(F.sum("view_count").cast("long").alias("view_count"))
         )
         # restrict to windows that changed in this batch
-        touched = touched.join(added.select("item_id", "window_end_ms"), ["item_id", "window_end_ms"])
+        touched = touched.join(added.select("item_id", "window_end_ms"), ["item_id", "window_end_ms"]).persist()
         candidates = held_prev.unionByName(touched).groupBy("item_id", "window_end_ms").agg(
             F.max("view_count").alias("view_count"))
         held = top_k(candidates, TOP_K, _ranking())
@@ -97,19 +101,22 @@ def hot_items_batch_fn(state_dir: str, lists_dir: str, view: str = "pv",
             still_open = still_open.where(F.col("window_end_ms") > F.lit(wm_new))
 
         out = f"{state_dir}/batch_id={batch_id}"
+        if counts_dir:
+            touched.write.mode("overwrite").parquet(f"{counts_dir.rstrip('/')}/batch_id={batch_id}")
         held.select("rnk", "window_end_ms", "item_id", "view_count").write.mode("overwrite").parquet(
             f"{lists_dir.rstrip('/')}/batch_id={batch_id}")
         held.select("item_id", "window_end_ms", "view_count").write.mode("overwrite").parquet(f"{out}/list")
         still_open.write.mode("overwrite").parquet(f"{out}/open")
         spark.createDataFrame([(wm_new,)], WATERMARK_SCHEMA).write.mode("overwrite").parquet(
             f"{out}/watermark")
-        rows.unpersist()
+        for cached in (touched, added, rows):
+            cached.unpersist()
 
     return process
 
 
 def hot_items_writer(behavior: DataFrame, order_col: str, state_dir: str, lists_dir: str,
-                     checkpoint: str):
+                     checkpoint: str, counts_dir: str | None = None):
     """Start-ready writer of the streaming hot-items job.
 
     ``behavior`` has ``item_id, behavior, timestamp`` and a unique arrival
@@ -118,7 +125,7 @@ def hot_items_writer(behavior: DataFrame, order_col: str, state_dir: str, lists_
     src = behavior.withColumn("_order", F.col(order_col))
     return (
         src.writeStream.option("checkpointLocation", checkpoint)
-        .foreachBatch(hot_items_batch_fn(state_dir, lists_dir))
+        .foreachBatch(hot_items_batch_fn(state_dir, lists_dir, counts_dir=counts_dir))
     )
 
 
@@ -127,3 +134,12 @@ def read_held_list(spark: SparkSession, lists_dir: str) -> DataFrame:
     lists = spark.read.parquet(lists_dir)
     last = lists.agg(F.max("batch_id")).first()[0]
     return lists.where(F.col("batch_id") == F.lit(last)).drop("batch_id")
+
+
+def read_window_counts(spark: SparkSession, counts_dir: str) -> DataFrame:
+    """Final on-time view count of every (item, window) from the update log."""
+    log = spark.read.parquet(counts_dir)
+    return log.groupBy("item_id", "window_end_ms").agg(
+        F.max_by("view_count", "batch_id").alias("view_count")
+    ).select("item_id", (F.col("window_end_ms") - F.lit(WINDOW_MS)).alias("window_start_ms"),
+             "window_end_ms", "view_count")
