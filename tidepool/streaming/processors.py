@@ -1,7 +1,7 @@
 """Stateful processors for per-record running state on streams.
 
 Each processor keeps one small state value per key in Spark's checkpointed
-state store and emits one result per input row.  Within a micro-batch a
+state store; the counting ones emit one result per input row.  Within a micro-batch a
 key's rows may arrive in several pandas chunks and in any order, so every
 processor first sorts all of the key's rows of the batch by the arrival
 order it is given.
@@ -124,3 +124,43 @@ class WallClockExpiringCountProcessor(StatefulProcessor):
 
     def close(self) -> None:
         pass
+
+
+class LatestValueProcessor(StatefulProcessor):
+    """Per key, the value of the latest write by ``order``; keys never deleted.
+
+    State ``state_name`` holds the winning row's ``values`` and ``order``
+    columns.  A batch's rows are compared with the stored winner, so writes
+    may arrive in any order across batches.  Emits the key's winner after
+    every batch that wrote it.
+    """
+
+    def __init__(self, key: str, order: Sequence[str], values: Sequence[str], schema: StructType,
+                 state_name: str):
+        self.key = key
+        self.order = list(order)
+        self.values = list(values)
+        self.schema = schema
+        self.state_name = state_name
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        fields = [f for f in self.schema.fields if f.name in (*self.values, *self.order)]
+        self.state = handle.getValueState(self.state_name, StructType(fields))
+        self.names = [f.name for f in fields]
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        pdf = _batch_rows(rows, self.order)
+        last = pdf.iloc[-1]
+        candidate = tuple(last[c].item() if hasattr(last[c], "item") else last[c] for c in self.names)
+        if self.state.exists():
+            stored = self.state.get()
+            pick = [self.names.index(c) for c in self.order]
+            if tuple(stored[i] for i in pick) > tuple(candidate[i] for i in pick):
+                candidate = tuple(stored)
+        self.state.update(candidate)
+        row = {self.key: [key[0]]}
+        row.update({c: [v] for c, v in zip(self.names, candidate)})
+        yield pd.DataFrame(row)[[f.name for f in self.schema.fields]]
+
+    def close(self) -> None:
+        pass
