@@ -15,7 +15,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidepool.operators.rules import apply_rules, latest_rules, parse_rules
+from tidepool.operators.rules import apply_live_rules, apply_rules, latest_rules, parse_rules
 
 
 def live_rules_batch_fn(rule_log: Callable[[], DataFrame], sink: str, time_ms: str = "arrival_ms",
@@ -41,3 +41,22 @@ def live_rules_batch_fn(rule_log: Callable[[], DataFrame], sink: str, time_ms: s
             f"{sink.rstrip('/')}/batch_id={batch_id}")
 
     return process
+
+
+def live_rules_asof_batch_fn(rule_log: Callable[[], DataFrame], sink: str,
+                             time_ms: str = "arrival_ms", n: str = "n"):
+    """``foreachBatch`` function scaling each record by the rule in force at
+    its own arrival time.
+
+    The rule log is read again for every micro-batch, so versions saved
+    while the job runs are seen; each row records the version applied.  A
+    replayed batch finds the same versions (versions are only appended, with
+    the time they were saved) and replaces its own output.
+    """
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        out = apply_live_rules(batch, rule_log(), n, time_ms)
+        out.select(n, time_ms, "rule_version_ms", "result").write.mode("overwrite").parquet(
+            f"{sink.rstrip('/')}/batch_id={batch_id}")
+
+    return process
