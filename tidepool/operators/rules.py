@@ -81,7 +81,14 @@ def version_index(rule_lines: DataFrame) -> DataFrame:
     )
 
 
-def rule_history(rules: DataFrame, versions: DataFrame) -> DataFrame:
+def version_stats(versions: DataFrame):
+    """First and last version and the number of versions, in one small job."""
+    return versions.agg(
+        F.min("version_ms").alias("lo"), F.max("version_ms").alias("hi"), F.count("*").alias("n")
+    ).first()
+
+
+def rule_history(rules: DataFrame, versions: DataFrame, n_versions: int | None = None) -> DataFrame:
     """Rules in force after each version: ``version_ms, rule_key, factor``.
 
     ``versions`` comes from :func:`version_index`.  Per key, each write is
@@ -89,7 +96,8 @@ def rule_history(rules: DataFrame, versions: DataFrame) -> DataFrame:
     version numbers are expanded to one row per version they cover, so the
     work is proportional to the output, with no pairing of versions and keys.
     """
-    n_versions = versions.count()
+    if n_versions is None:
+        n_versions = versions.count()
     per_version = (
         rules.groupBy("rule_key", "version_ms")
         .agg(F.max_by("factor", "line_no").alias("factor"))
@@ -136,7 +144,7 @@ def apply_rules(df: DataFrame, current: DataFrame, n: str = "n", out: str = "res
 
 
 def asof_version(df: DataFrame, time_ms: str, versions: DataFrame,
-                 out: str = "rule_version_ms") -> DataFrame:
+                 out: str = "rule_version_ms", stats=None) -> DataFrame:
     """Add ``out``: the latest ``version_ms`` at or before ``time_ms`` (null if none).
 
     A range join done as an equi-join on a time bucket: each version's
@@ -145,9 +153,7 @@ def asof_version(df: DataFrame, time_ms: str, versions: DataFrame,
     version look in the last version's bucket.  The interval table has about
     two rows per version and is broadcast when its size allows.
     """
-    stats = versions.agg(
-        F.min("version_ms").alias("lo"), F.max("version_ms").alias("hi"), F.count("*").alias("n")
-    ).first()
+    stats = stats if stats is not None else version_stats(versions)
     if not stats["n"]:
         return df.withColumn(out, F.lit(None).cast("long"))
     bucket_ms = max(60_000, (int(stats["hi"]) - int(stats["lo"])) // max(1, int(stats["n"])))
@@ -182,15 +188,16 @@ def apply_live_rules(df: DataFrame, rule_lines: DataFrame, n: str = "n", time_ms
     ``out``.  Earlier rows never change when later versions arrive.
     """
     versions = version_index(rule_lines)
-    history = rule_history(parse_rules(rule_lines), versions).where(
+    stats = version_stats(versions)
+    history = rule_history(parse_rules(rule_lines), versions, stats["n"]).where(
         F.col("rule_key").isin(EVEN_KEY, ODD_KEY)
     )
-    h_rows = history.count()
     hist = history.select(
         F.col("version_ms").alias("_hv"), F.col("rule_key").alias("_rk"), F.col("factor").alias("_factor")
     )
-    hist = _small(hist, h_rows)
-    stamped = asof_version(df, time_ms, versions)
+    # two parity keys per version at most: the size bound needs no count
+    hist = _small(hist, 2 * stats["n"])
+    stamped = asof_version(df, time_ms, versions, stats=stats)
     cond = (stamped["rule_version_ms"] == hist["_hv"]) & (parity_key(stamped[n]) == hist["_rk"])
     joined = stamped.join(hist, cond, "left")
     return joined.withColumn(out, scale(F.col(n), F.col("_factor"))).drop("_hv", "_rk", "_factor")
@@ -204,11 +211,12 @@ def lookup_rules(requests: DataFrame, rule_lines: DataFrame, key: str = "key",
     before the first version gives null.
     """
     versions = version_index(rule_lines)
-    history = rule_history(parse_rules(rule_lines), versions)
+    stats = version_stats(versions)
+    history = rule_history(parse_rules(rule_lines), versions, stats["n"])
     h_rows = history.count()
     hist = _small(history.select(
         F.col("version_ms").alias("_hv"), F.col("rule_key").alias("_rk"), F.col("factor").alias(out)
     ), h_rows)
-    stamped = asof_version(requests, time_ms, versions, "_asof")
+    stamped = asof_version(requests, time_ms, versions, "_asof", stats=stats)
     cond = (stamped["_asof"] == hist["_hv"]) & (stamped[key] == hist["_rk"])
     return stamped.join(hist, cond, "left").drop("_asof", "_hv", "_rk")

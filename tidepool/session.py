@@ -15,14 +15,13 @@ from pyspark.sql import SparkSession
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    # Adaptive execution stays on for skewed joins and join re-planning, but
+    # does not merge shuffle partitions: several operators fan rows out after
+    # a small shuffle (panes to their 12 windows, range summaries to rows),
+    # and merging by bytes would put that fan-out into a few tasks.  Size
+    # spark.sql.shuffle.partitions to the cluster instead.
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Adaptive execution only merges small shuffle partitions, never splits
-    # them.  Several operators fan rows out after a small shuffle (panes to
-    # their windows, tokens to running counts); merging by bytes would put
-    # that fan-out into one task, so partitions are merged only up to 1 MB.
-    "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
-    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1m",
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
