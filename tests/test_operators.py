@@ -114,3 +114,24 @@ def test_hot_items_snapshots_brute_force(spark, sf001):
         got = behavior.hot_items_snapshots(spark, sf001, rows_per_range=per_range).toPandas()
         cols = ["as_of_window_end_ms", "as_of_item_id", "rnk", "window_end_ms", "item_id", "view_count"]
         assert sorted(tuple(int(x) for x in t) for t in got[cols].itertuples(index=False)) == sorted(want)
+
+
+@settings(max_examples=6, deadline=None)
+@given(st.lists(st.tuples(st.sampled_from(["a", "b", "hot"]), st.integers(0, 1500)), min_size=1, max_size=60),
+       st.integers(1, 9))
+def test_expiring_count_split_matches_model(spark, steps, per_bucket):
+    from tidepool.operators.running import expiring_count
+
+    rows, t = [], 1_700_000_000_000
+    for i, (word, gap) in enumerate(steps):
+        t += gap
+        rows.append((word, t, i))
+    df = spark.createDataFrame(rows, "word STRING, arrival_ms BIGINT, i BIGINT")
+    got = {r.i: r.n for r in expiring_count(df, ["word"], "arrival_ms", [F.col("i")], 1000,
+                                            plan_buckets(df, "i", per_bucket)).collect()}
+    last, n, want = {}, {}, {}
+    for word, ts, i in rows:
+        n[word] = n[word] + 1 if word in last and ts - last[word] < 1000 else 1
+        last[word] = ts
+        want[i] = n[word]
+    assert got == want
