@@ -65,7 +65,11 @@ def plan_buckets(df: DataFrame, column: str,
     row = df.agg(
         F.min(column).alias("lo"), F.max(column).alias("hi"), F.count(column).alias("n")
     ).first()
-    lo, hi, n = row["lo"], row["hi"], row["n"]
+    return buckets_for(row["lo"], row["hi"], row["n"], column, rows_per_bucket)
+
+
+def buckets_for(lo, hi, n, column: str, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> Buckets:
+    """Ranges over ``column`` from its known minimum, maximum and row count."""
     if not n or lo is None:
         return Buckets(column, 0, 1, 1)
     count = max(1, -(-int(n) // int(rows_per_bucket)))

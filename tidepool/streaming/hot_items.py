@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidepool.operators.ranking import top_k
-from tidepool.operators.scans import plan_buckets, running_max_before
+from tidepool.operators.scans import buckets_for, running_max_before
 from tidepool.operators.windows import first_open_window, sliding_counts
 
 WINDOW_MS = 3_600_000
@@ -72,7 +72,11 @@ def hot_items_batch_fn(state_dir: str, lists_dir: str, view: str = "pv",
             F.col("_order").cast("long").alias("_order"), F.col("timestamp").alias("ts_ms"),
             "item_id", "behavior",
         ).persist()
-        buckets = plan_buckets(rows, "_order", rows_per_bucket)
+        stats = rows.agg(
+            F.min("_order").alias("lo"), F.max("_order").alias("hi"),
+            F.count("_order").alias("n"), F.max("ts_ms").alias("ts_max"),
+        ).first()
+        buckets = buckets_for(stats["lo"], stats["hi"], stats["n"], "_order", rows_per_bucket)
         marked = running_max_before(rows, "ts_ms", "_order", "_wm_local", buckets)
         wm_row = F.greatest(F.col("_wm_local"), F.lit(wm_prev).cast("long"))
         views = marked.where(F.col("behavior") == F.lit(view)).withColumn(
@@ -88,9 +92,9 @@ def hot_items_batch_fn(state_dir: str, lists_dir: str, view: str = "pv",
         touched = touched.join(added.select("item_id", "window_end_ms"), ["item_id", "window_end_ms"]).persist()
         candidates = held_prev.unionByName(touched).groupBy("item_id", "window_end_ms").agg(
             F.max("view_count").alias("view_count"))
-        held = top_k(candidates, TOP_K, _ranking())
+        held = top_k(candidates, TOP_K, _ranking()).persist()
 
-        batch_max = rows.agg(F.max("ts_ms").alias("m")).first()["m"]
+        batch_max = stats["ts_max"]
         wm_new = max(v for v in (wm_prev, batch_max) if v is not None) if (
             wm_prev is not None or batch_max is not None) else None
         still_open = (
@@ -109,7 +113,7 @@ def hot_items_batch_fn(state_dir: str, lists_dir: str, view: str = "pv",
         still_open.write.mode("overwrite").parquet(f"{out}/open")
         spark.createDataFrame([(wm_new,)], WATERMARK_SCHEMA).write.mode("overwrite").parquet(
             f"{out}/watermark")
-        for cached in (touched, added, rows):
+        for cached in (held, touched, added, rows):
             cached.unpersist()
 
     return process
