@@ -47,3 +47,26 @@ def test_topic_decoding(spark):
            for r in decode_messages(df, "test").collect()}
     assert got == {(0, 1): ("user-1", "hello", False), (0, 2): (None, None, False),
                    (1, 1): (None, None, True)}
+
+
+def test_topic_options_are_explicit():
+    from tidepool.sinks.topic import kafka_sink_options
+    from tidepool.sources.topic import kafka_source_options
+
+    src = kafka_source_options("broker:9092", "test")
+    assert src["subscribe"] == "test" and src["startingOffsets"] == "earliest"
+    assert src["kafka.bootstrap.servers"] == "broker:9092"
+    assert kafka_sink_options("broker:9092", "test") == {
+        "kafka.bootstrap.servers": "broker:9092", "topic": "test"}
+
+
+def test_topic_records_encoding(spark):
+    from tidepool.sinks.topic import topic_records
+
+    df = spark.createDataFrame([("café", 3, 7, 0), ("", 1, 8, 0)], "word STRING, n BIGINT, line_id BIGINT, pos INT")
+    out = topic_records(df, "test", "word", ["word", "n", "line_id", "pos"]).collect()
+    import json
+
+    got = sorted((r.topic, bytes(r.key).decode("utf-8"), json.loads(bytes(r.value).decode("utf-8"))) for r in out)
+    assert got == [("test", "", {"word": "", "n": 1, "line_id": 8, "pos": 0}),
+                   ("test", "café", {"word": "café", "n": 3, "line_id": 7, "pos": 0})]
