@@ -164,6 +164,10 @@ def exclusive_prefix(summary: DataFrame, range_col: str, n_ranges: int,
     """
     checkpoint_root(summary.sparkSession)
     acc = merge(summary)
+    if n_ranges > 1:
+        # the summary is small; computing it once spares every round a pass
+        # over its input
+        acc = acc.checkpoint(eager=True)
     step = 1
     while step < n_ranges:
         shifted = acc.withColumn(range_col, F.col(range_col) + F.lit(step)).where(
