@@ -162,3 +162,24 @@ def test_state_lookup_by_key(spark, tmp_path):
     asks = spark.createDataFrame([("a",), ("nope",)], "word STRING")
     got = {r.word: (r.value.n if r.value else None) for r in state_lookup(spark, ckpt, asks, "word_counts").collect()}
     assert got == {"a": 9, "nope": None}
+
+
+def test_running_sums_stream_and_text_sink(spark, tmp_path):
+    from tidepool.sinks.text import tuple_lines_writer
+    from tidepool.streaming.running import running_sums
+
+    use_rocksdb_state(spark)
+    # made-up keyed amounts, nulls included; arrival order is line_id
+    rows = [(i, ["a", "b", "a"][i % 3], None if i % 4 == 0 else i % 5, 1_700_000_000_000 + i) for i in range(14)]
+    table = spark.createDataFrame(rows, "line_id BIGINT, key STRING, amount BIGINT, arrival_ms BIGINT")
+    out = str(tmp_path / "sums")
+    _restart_run(spark, tmp_path, table, lambda s, c: tuple_lines_writer(
+        running_sums(s, "key", "amount", ["line_id"]), out, c, "key", "line_id", "total"), 14)
+    got = sorted(r.value for r in spark.read.text(out).collect())
+    want, totals = [], {}
+    for i, k, a, _ in rows:
+        if a is not None:
+            totals[k] = totals.get(k, 0) + a
+        t = totals.get(k)
+        want.append(f"({k},{i}{',' + str(t) if t is not None else ''})")
+    assert got == sorted(want)

@@ -54,6 +54,39 @@ class RunningCountProcessor(StatefulProcessor):
         pass
 
 
+class RunningSumProcessor(StatefulProcessor):
+    """Per key, the sum of ``value`` so far; adds column ``total`` to every row.
+
+    Null values add nothing; ``total`` stays null until the key's first
+    non-null value.  State holds the sum and whether one was seen.
+    """
+
+    def __init__(self, value: str, order: Sequence[str], out_columns: Sequence[str]):
+        self.value = value
+        self.order = list(order)
+        self.out_columns = list(out_columns)
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        schema = StructType([StructField("total", LongType())])
+        self.state = handle.getValueState("running_sum", schema)
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        pdf = _batch_rows(rows, self.order)
+        total = self.state.get()[0] if self.state.exists() else None
+        out = []
+        for v in pdf[self.value].tolist():
+            if v is not None and v == v:
+                total = int(v) if total is None else total + int(v)
+            out.append(total)
+        if total is not None:
+            self.state.update((int(total),))
+        pdf["total"] = pd.array(out, dtype="Int64")
+        yield pdf[self.out_columns]
+
+    def close(self) -> None:
+        pass
+
+
 class ExpiringCountProcessor(StatefulProcessor):
     """Per key, a running count that restarts at 1 after ``ttl_ms`` idle.
 
