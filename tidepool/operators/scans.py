@@ -56,23 +56,28 @@ class Buckets:
 
 
 def plan_buckets(df: DataFrame, column: str,
-                 rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> Buckets:
+                 rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET, min_ranges: int = 1,
+                 min_rows: int = 20_000) -> Buckets:
     """Choose ranges over ``column`` holding about ``rows_per_bucket`` rows each.
 
+    ``min_ranges`` asks for at least that many ranges (of at least
+    ``min_rows`` rows) so that a keyless scan keeps every core busy.
     Runs one small aggregate job (min, max and count of one column, often
     answered from Parquet statistics) and returns three scalars.
     """
     row = df.agg(
         F.min(column).alias("lo"), F.max(column).alias("hi"), F.count(column).alias("n")
     ).first()
-    return buckets_for(row["lo"], row["hi"], row["n"], column, rows_per_bucket)
+    return buckets_for(row["lo"], row["hi"], row["n"], column, rows_per_bucket, min_ranges, min_rows)
 
 
-def buckets_for(lo, hi, n, column: str, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> Buckets:
+def buckets_for(lo, hi, n, column: str, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
+                min_ranges: int = 1, min_rows: int = 20_000) -> Buckets:
     """Ranges over ``column`` from its known minimum, maximum and row count."""
     if not n or lo is None:
         return Buckets(column, 0, 1, 1)
     count = max(1, -(-int(n) // int(rows_per_bucket)))
+    count = max(count, min(int(min_ranges), int(n) // max(1, int(min_rows))))
     span = int(hi) - int(lo) + 1
     width = max(1, -(-span // count))
     count = max(1, -(-span // width))

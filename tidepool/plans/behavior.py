@@ -71,7 +71,9 @@ def on_time_views(behavior: DataFrame, rows_per_bucket: int = DEFAULT_ROWS_PER_B
     watermark has closed and ignores the row.
     """
     timed = behavior.select("line_no", "ts_ms", "item_id", "behavior")
-    buckets = plan_buckets(timed, "line_no", rows_per_bucket)
+    # a keyless scan: ask for two ranges per core so it runs in parallel
+    cores = behavior.sparkSession.sparkContext.defaultParallelism
+    buckets = plan_buckets(timed, "line_no", rows_per_bucket, min_ranges=2 * cores)
     marked = running_max_before(timed, "ts_ms", "line_no", "_watermark", buckets)
     views = filter_equals(marked, "behavior", PAGE_VIEW)
     return views.withColumn(
