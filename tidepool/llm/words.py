@@ -7,14 +7,19 @@ whatever the length of a text.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 SHINGLE_WORDS = 5
 BLOCK_BYTES = 1 << 19
 
 _GAP = np.zeros(256, dtype=bool)
 _GAP[[9, 10, 11, 12, 13, 32]] = True
+#: Bytes other than ASCII letters, digits and those of other letters: what stands between bare words.
+NOT_LETTERS = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
 
@@ -62,22 +67,28 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return content[bounds[0] : bounds[-1]], bounds - bounds[0]
 
 
-def _next_gap(content: np.ndarray, at: int) -> int:
+def _next_gap(content: np.ndarray, at: int, gap: np.ndarray) -> int:
     while at < len(content):
-        ahead = _GAP[content[at : at + 4096]]
+        ahead = gap[content[at : at + 4096]]
         if ahead.any():
             return at + int(ahead.argmax())
         at += 4096
     return len(content)
 
 
-def word_hashes(content: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hash of every word, and the `len + 1` bounds of the words of each text."""
+def word_hashes(
+    content: np.ndarray, bounds: np.ndarray, gap: np.ndarray = _GAP, stems: tuple[int, ...] = (),
+) -> tuple[np.ndarray, np.ndarray]:
+    """Hash of every word, and the `len + 1` bounds of the words of each text.
+
+    gap: which bytes separate words. stems: for each length, a further row of hashes of the words cut to so
+    many bytes, 0 where a word is no longer than that; the result then has `1 + len(stems)` rows.
+    """
     hashes, starts_at, begin = [], [], 0
     while begin < len(content):
-        end = _next_gap(content, min(len(content), begin + BLOCK_BYTES))
+        end = _next_gap(content, min(len(content), begin + BLOCK_BYTES), gap)
         block = content[begin:end]
-        inside = ~_GAP[block]
+        inside = ~gap[block]
         first, last = inside.copy(), inside.copy()
         first[1:] &= ~inside[:-1]
         last[:-1] &= ~inside[1:]
@@ -88,12 +99,18 @@ def word_hashes(content: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np
         size = max(len(block), 2 * BLOCK_BYTES)
         sums = np.zeros(len(block) + 1, dtype=np.uint64)
         np.cumsum(_BYTE[block] * _powers(_BASE, size)[: len(block)], out=sums[1:])
-        hashes.append(mix((sums[ends] - sums[starts]) * _powers(_INVERSE, size)[starts]))
+        shift = _powers(_INVERSE, size)[starts]
+        found = [mix((sums[ends] - sums[starts]) * shift)]
+        for length in stems:
+            longer = ends - starts > length
+            cut = mix((sums[np.where(longer, starts + length, starts)] - sums[starts]) * shift + np.uint64(length))
+            found.append(np.where(longer, cut, np.uint64(0)))
+        hashes.append(np.stack(found) if stems else found[0])
         starts_at.append(starts + begin)
         begin = end
     if not hashes:
-        return np.zeros(0, dtype=np.uint64), np.zeros(len(bounds), dtype=np.int64)
-    return np.concatenate(hashes), np.searchsorted(np.concatenate(starts_at), bounds)
+        return np.zeros((1 + len(stems), 0) if stems else 0, dtype=np.uint64), np.zeros(len(bounds), dtype=np.int64)
+    return np.concatenate(hashes, axis=-1), np.searchsorted(np.concatenate(starts_at), bounds)
 
 
 def shingle_hashes(words: np.ndarray, size: int = SHINGLE_WORDS) -> np.ndarray:
@@ -105,3 +122,14 @@ def shingle_hashes(words: np.ndarray, size: int = SHINGLE_WORDS) -> np.ndarray:
     for step in range(size):
         total = total * np.uint64(_BASE) + words[step : len(words) - size + 1 + step]
     return mix(total)
+
+
+def slices(texts: pa.Array, limit: int = 1 << 22) -> Iterator[pa.Array]:
+    """A text column in runs of rows of up to `limit` bytes; a longer text is a run of its own."""
+    lengths = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False).astype(np.int64))
+    begin = 0
+    while begin < len(texts):
+        base = lengths[begin - 1] if begin else 0
+        end = max(begin + 1, int(np.searchsorted(lengths, base + limit, "right")))
+        yield texts.slice(begin, end - begin)
+        begin = end
