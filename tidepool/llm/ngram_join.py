@@ -3,12 +3,16 @@
 Two documents link when their sets of five-word shingles have a Jaccard similarity of at least 0.8.
 Each distinct set is handled once, whatever the number of its copies. Its shingles are ordered
 rare-first, and only the first ones (the prefix) are shuffled: two similar sets always share one of
-them. Length, positional and suffix filters thin out the pairs that share a prefix shingle, and every
-pair left is verified once on the whole sets.
+them. Sets that share a prefix shingle meet in a bucket.
 
-Groups of thousands of variants would give millions of pairs. So a few rounds first compare the
-members of each bucket with one of them and merge what links; a last round then compares every
-remaining pair between different groups. No link that joins two groups is missed.
+- Small buckets give pairs. Length filter: sizes must be close enough. Positional filter: with what is
+  left behind the shared place, the overlap must still be reachable. Suffix filter: shared prefix
+  shingles plus everything behind the prefixes must reach the overlap. Pairs left are verified once.
+- Large buckets hold families of many variants, whose pairs would be too many to list. Each member is
+  first compared with one member of its bucket, and what links is merged. Families are then compared
+  block by block, and a block pair returns only the links that join two of its members' groups.
+
+No link that joins two groups is missed. Links within a group that is joined already aren't listed.
 
 Odd input: null and empty texts have no shingles, link with nothing and keep their own id. Texts under
 five words count as one shingle. Repeated rows get the same result. Rows with a null id take part; a
@@ -21,7 +25,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidepool.llm.tables import components, small_side, stored
@@ -32,10 +36,10 @@ from tidepool.sources.tables import read_table
 SIMILARITY = 80
 #: Cells of the frequency sketch that orders shingles (4 bytes each, whatever the input's size).
 SKETCH_CELLS = 1 << 22
-#: Ranges of the hash space whose counts bound an overlap (suffix filter).
-PARTS = 8
-#: Rounds that compare a bucket with one member only.
-STAR_ROUNDS = 3
+#: Members up to which a bucket lists its pairs.
+SMALL_BUCKET = 32
+#: Sets that a block of a family holds.
+BLOCK_SETS = 256
 _BLOCK = 1 << 16
 
 
@@ -53,14 +57,13 @@ def _fingerprint(shingles: np.ndarray) -> int:
 
 
 def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per document its set's fingerprint, size and range counts; at the end the task's sketch in blocks."""
+    """Per document its set's fingerprint and size; at the end the task's sketch in blocks."""
     cells = np.zeros(SKETCH_CELLS, dtype=np.uint32)
     for batch in batches:
-        ids, sizes, parts, pending, held = [], [], [], [], 0
+        ids, sizes, pending, held = [], [], [], 0
         for shingles in _sets(batch.column("text")):
             ids.append(_fingerprint(shingles))
             sizes.append(len(shingles))
-            parts.append(np.diff(np.searchsorted(shingles, _PART_BOUNDS), append=len(shingles)))
             pending.append(shingles)
             held += len(shingles)
             if held > SKETCH_CELLS // 4:
@@ -70,19 +73,17 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             np.add.at(cells, np.concatenate(pending) & np.uint64(SKETCH_CELLS - 1), 1)
         yield pa.RecordBatch.from_arrays([
             batch.column("doc_id"), pa.array(ids, pa.int64()), pa.array(sizes, pa.int64()),
-            pa.array([x.tolist() for x in parts], pa.list_(pa.int32())),
             pa.nulls(len(ids), pa.int32()), pa.nulls(len(ids), pa.binary()),
         ], names=_DESCRIBED)
     blocks = [b for b in range(SKETCH_CELLS // _BLOCK) if cells[b * _BLOCK : (b + 1) * _BLOCK].any()]
     for b in blocks:
         yield pa.RecordBatch.from_arrays([
-            pa.nulls(1, pa.int64()), pa.nulls(1, pa.int64()), pa.nulls(1, pa.int64()), pa.nulls(1, pa.list_(pa.int32())),
+            pa.nulls(1, pa.int64()), pa.nulls(1, pa.int64()), pa.nulls(1, pa.int64()),
             pa.array([b], pa.int32()), pa.array([cells[b * _BLOCK : (b + 1) * _BLOCK].tobytes()], pa.binary()),
         ], names=_DESCRIBED)
 
 
-_PART_BOUNDS = np.arange(PARTS, dtype=np.uint64) << np.uint64(61)
-_DESCRIBED = ["doc_id", "set_id", "size", "parts", "block", "cells"]
+_DESCRIBED = ["doc_id", "set_id", "size", "block", "cells"]
 
 
 def _add_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -113,7 +114,7 @@ def _prefix_rows(sketch, similarity: int):
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         frequency, seen = sketch.value, set()
         for batch in batches:
-            keys, ids, places = [], [], []
+            keys, ids, sizes, places = [], [], [], []
             for shingles in _sets(batch.column("text")):
                 name = _fingerprint(shingles)
                 if not len(shingles) or name in seen:
@@ -125,9 +126,10 @@ def _prefix_rows(sketch, similarity: int):
                 chosen = chosen[np.lexsort((shingles[chosen], rank[chosen]))][:count]
                 keys.append(shingles[chosen].astype(np.int64))
                 ids.append(np.full(count, name, dtype=np.int64))
+                sizes.append(np.full(count, len(shingles), dtype=np.int32))
                 places.append(np.arange(count, dtype=np.int32))
             if keys:
-                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in (keys, ids, places)], names=["shingle", "set_id", "place"])
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in (keys, ids, sizes, places)], names=["shingle", "set_id", "size", "place"])
 
     return emit
 
@@ -142,82 +144,150 @@ def _whole_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ], names=["set_id", "shingles"])
 
 
-def _may_link(similarity: int) -> Column:
-    """Length, positional and suffix filters for rows x and y that share a prefix shingle."""
-    need = F.expr(f"{similarity} * (x.size + y.size) / {100 + similarity}D - 1e-6")
-    length = F.expr(f"100 * least(x.size, y.size) >= {similarity} * greatest(x.size, y.size)")
-    positional = F.expr("least(x.size - x.place, y.size - y.place)") >= need
-    suffix = F.expr(" + ".join(f"least(x.parts[{i}], y.parts[{i}])" for i in range(PARTS))) >= need
-    return length & positional & suffix
+def _need(x: str, y: str, similarity: int) -> str:
+    """SQL for the overlap that two sets of these sizes need, a little below it for rounding."""
+    return f"({similarity} * ({x} + {y}) / {100 + similarity}D - 1e-6)"
+
+
+def _behind(size: str, similarity: int) -> str:
+    """SQL for the number of shingles behind a set's prefix."""
+    return f"(ceil({similarity} * {size} / 100D) - 1)"
 
 
 def near_duplicates(docs: DataFrame, similarity: int = SIMILARITY) -> DataFrame:
     """Per row of `docs`: doc_id, n_shingles, set_id (equal for equal sets) and component_id."""
     spark = docs.sparkSession
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    described = stored(docs.mapInArrow(_describe, "doc_id long, set_id long, size long, parts array<int>, block int, cells binary"), "sets")
-    rows = described.where("block IS NULL").select("doc_id", "set_id", "size", "parts")
+    described = stored(docs.mapInArrow(_describe, "doc_id long, set_id long, size long, block int, cells binary"), "sets")
+    rows = described.where("block IS NULL").select("doc_id", "set_id", "size")
     sketch = spark.sparkContext.broadcast(_frequencies(described.where("block IS NOT NULL").select("block", "cells")))
 
     bucket = Window.partitionBy("shingle")
-    shared = (
-        docs.select("text").mapInArrow(_prefix_rows(sketch, similarity), "shingle long, set_id long, place int")
-        .withColumns({"low": F.min("set_id").over(bucket), "high": F.max("set_id").over(bucket)})
-        .where("low <> high").select("shingle", "set_id", "place").distinct()
+    buckets = stored(
+        docs.select("text").mapInArrow(_prefix_rows(sketch, similarity), "shingle long, set_id long, size int, place int")
+        .withColumns({"low": F.min("set_id").over(bucket), "high": F.max("set_id").over(bucket)}).where("low <> high")
+        .groupBy("shingle", "set_id").agg(F.first("size").alias("size"), F.first("place").alias("place"))
+        .withColumn("members", F.count("*").over(bucket)), "buckets",
     )
-    shared = stored(shared, "buckets")
-    candidates = stored(shared.select("set_id").distinct().join(rows, "set_id").groupBy("set_id").agg(
-        F.min("doc_id").alias("doc_id"), F.first("size").alias("size"), F.first("parts").alias("parts")), "candidates")
-    buckets = stored(shared.join(candidates.drop("doc_id"), "set_id"), "buckets")
-    wanted = small_side(candidates.select("doc_id").distinct())
+    large = buckets.where(F.col("members") > SMALL_BUCKET)
+    pairs = stored(_listed_pairs(buckets.where(F.col("members") <= SMALL_BUCKET), similarity).unionByName(_pivot_pairs(large, similarity)).distinct(), "pairs")
+
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).unionByName(large.select("set_id")).distinct()
+    wanted = stored(rows.join(wanted, "set_id", "left_semi").groupBy("set_id").agg(F.min("doc_id").alias("of")), "wanted")
     sets = stored(
-        docs.join(wanted, docs.doc_id.eqNullSafe(wanted.doc_id), "left_semi").select("text").mapInArrow(_whole_sets, "set_id long, shingles array<long>")
-        .dropDuplicates(["set_id"]), "shingles",
+        docs.join(small_side(wanted.select("of").distinct()), F.col("doc_id").eqNullSafe(F.col("of")), "left_semi")
+        .select("text").mapInArrow(_whole_sets, "set_id long, shingles array<long>"), "shingles",
     )
-    groups = _groups(spark, buckets, sets, similarity)
+    groups = _grouped(_verified(pairs, sets, similarity))
+    families = _families(large, groups)
+    if families is not None:
+        links = _family_links(families, sets, similarity)
+        known = groups.select(F.col("set_id").alias("a"), F.col("grp").alias("b"))
+        groups = _grouped(links.unionByName(known))
     return _result(rows, groups)
 
 
-def _groups(spark: SparkSession, buckets: DataFrame, sets: DataFrame, similarity: int) -> DataFrame:
-    """Rows (set_id, grp) of the sets that link with another set."""
-    tried = groups = None
-    for turn in range(STAR_ROUNDS + 1):
-        members = buckets.withColumn("grp", F.col("set_id"))
-        if groups is not None:
-            members = buckets.join(groups, "set_id", "left").withColumn("grp", F.coalesce("grp", "set_id"))
-        if turn < STAR_ROUNDS:
-            order = F.struct(F.xxhash64("set_id", F.lit(turn)), "set_id", "size", "place", "parts", "grp")
-            both = members.withColumn("y", F.min(order).over(Window.partitionBy("shingle"))).where("grp <> y.grp")
-            both = both.select(F.struct(*members.columns).alias("x"), "y")
-        else:
-            bounds = Window.partitionBy("shingle")
-            mixed = members.withColumns({"low": F.min("grp").over(bounds), "high": F.max("grp").over(bounds)}).where("low <> high").drop("low", "high")
-            mixed = stored(mixed, "mixed")
-            both = mixed.alias("x").join(mixed.alias("y"), F.expr("x.shingle = y.shingle AND x.grp < y.grp") & _may_link(similarity))
-        pairs = both.where(_may_link(similarity)).select(
-            F.least("x.set_id", "y.set_id").alias("a"), F.greatest("x.set_id", "y.set_id").alias("b")).distinct()
-        if tried is not None:
-            pairs = pairs.join(tried, ["a", "b"], "left_anti")
-        checked = stored(_verify(pairs, sets, similarity), "pairs")
-        links = checked.where("linked").select("a", "b")
-        tried = checked.select("a", "b") if tried is None else tried.unionByName(checked.select("a", "b"))
-        if groups is not None:
-            links = links.unionByName(groups.select(F.col("set_id").alias("a"), F.col("grp").alias("b")))
-        groups = stored(components(links).select(F.col("node").alias("set_id"), F.col("component").alias("grp")), "groups")
-    return groups
-
-
-def _verify(pairs: DataFrame, sets: DataFrame, similarity: int) -> DataFrame:
-    """Exact similarity of each pair on its whole sets."""
+def _grouped(links: DataFrame) -> DataFrame:
+    return stored(components(links).select(F.col("node").alias("set_id"), F.col("component").alias("grp")), "groups")
+
+
+def _listed_pairs(small: DataFrame, similarity: int) -> DataFrame:
+    """All pairs of small buckets that pass the filters."""
+    length = f"100 * least(x.size, y.size) >= {similarity} * greatest(x.size, y.size)"
+    positional = f"least(x.size - x.place, y.size - y.place) + least(x.place, y.place) >= {_need('x.size', 'y.size', similarity)}"
+    met = small.alias("x").join(small.alias("y"), F.expr(f"x.shingle = y.shingle AND x.set_id < y.set_id AND {length} AND {positional}"))
+    counted = met.groupBy(F.col("x.set_id").alias("a"), F.col("y.set_id").alias("b")).agg(
+        F.count("*").alias("shared"), F.first("x.size").alias("m"), F.first("y.size").alias("n"))
+    suffix = f"shared + greatest({_behind('m', similarity)}, {_behind('n', similarity)}) >= {_need('m', 'n', similarity)}"
+    return counted.where(suffix).select("a", "b")
+
+
+def _pivot_pairs(large: DataFrame, similarity: int) -> DataFrame:
+    """Each member of a large bucket with the bucket's pivot."""
+    order = F.struct(F.xxhash64("set_id"), "set_id", "size")
+    met = large.withColumn("pivot", F.min(order).over(Window.partitionBy("shingle"))).where(
+        f"set_id <> pivot.set_id AND 100 * least(size, pivot.size) >= {similarity} * greatest(size, pivot.size)")
+    return met.select(F.least("set_id", "pivot.set_id").alias("a"), F.greatest("set_id", "pivot.set_id").alias("b"))
+
+
+def _verified(pairs: DataFrame, sets: DataFrame, similarity: int) -> DataFrame:
+    """The pairs that link, by exact similarity on their whole sets."""
     left = sets.select(F.col("set_id").alias("a"), F.col("shingles").alias("left"))
     right = sets.select(F.col("set_id").alias("b"), F.col("shingles").alias("right"))
     common = F.size(F.array_intersect("left", "right"))
-    return pairs.join(left, "a").join(right, "b").select(
-        "a", "b", (100 * common >= similarity * (F.size("left") + F.size("right") - common)).alias("linked"))
+    linked = 100 * common >= similarity * (F.size("left") + F.size("right") - common)
+    return pairs.join(left, "a").join(right, "b").where(linked).select("a", "b")
+
+
+def _families(large: DataFrame, groups: DataFrame) -> DataFrame | None:
+    """Rows (set_id, family, pool, part): members of large buckets that still hold several groups.
+
+    A group that fills a block gets blocks of its own (pool), which needn't be compared with each other.
+    """
+    bucket = Window.partitionBy("shingle")
+    mixed = large.join(groups, "set_id", "left").withColumn("grp", F.coalesce("grp", "set_id"))
+    mixed = stored(mixed.withColumns({"low": F.min("grp").over(bucket), "high": F.max("grp").over(bucket), "hub": F.min("set_id").over(bucket)})
+                   .where("low <> high").select("set_id", "grp", "hub"), "mixed")
+    if mixed.isEmpty():
+        return None
+    found = components(mixed.select(F.col("set_id").alias("a"), F.col("hub").alias("b")))
+    members = mixed.select("set_id", "grp").distinct().join(found, F.col("set_id") == F.col("node")).select("set_id", "grp", F.col("component").alias("family"))
+    sizes = members.groupBy("family", "grp").count().withColumn("pool", F.when(F.col("count") >= BLOCK_SETS, F.col("grp")).otherwise(0))
+    parts = sizes.groupBy("family", "pool").agg(F.ceil(F.sum("count") / BLOCK_SETS).alias("parts"))
+    members = members.join(sizes.drop("count"), ["family", "grp"]).join(parts, ["family", "pool"])
+    return stored(members.select("set_id", "family", "pool", F.pmod(F.xxhash64("set_id"), F.col("parts")).alias("part")), "families")
+
+
+def _family_links(families: DataFrame, sets: DataFrame, similarity: int) -> DataFrame:
+    """Links that join the members of two blocks, for every pair of blocks that may hold any."""
+    blocks = families.select("family", F.struct("pool", "part").alias("block")).distinct()
+    meetings = blocks.withColumnRenamed("block", "x").join(blocks.withColumnRenamed("block", "y"), "family").where(
+        "x <= y AND (x.pool <> y.pool OR x.pool = 0)")
+    sides = meetings.select("family", "x", "y", F.explode(F.expr("array_distinct(array(x, y))")).alias("block"))
+    held = families.select("set_id", "family", F.struct("pool", "part").alias("block")).join(sides, ["family", "block"]).join(sets, "set_id")
+
+    def compare(key, table):
+        return _block_links(table, similarity)
+
+    return held.select("family", "x", "y", "set_id", "shingles").groupBy(
+        "family", "x", "y").applyInArrow(compare, "a long, b long")
+
+
+def _block_links(table: pa.Table, similarity: int) -> pa.Table:
+    """A spanning forest of the links between the sets of one block pair."""
+    ids = table.column("set_id").to_numpy()
+    ids, first = np.unique(ids, return_index=True)
+    shingles = table.column("shingles").combine_chunks().take(pa.array(first))
+    sizes = shingles.value_lengths().to_numpy().astype(np.int64)
+    values, places, counts = np.unique(shingles.flatten().to_numpy(), return_inverse=True, return_counts=True)
+    owner = np.repeat(np.arange(len(ids)), sizes)
+    shared = counts[places] > 1
+    owner, places = owner[shared], (np.cumsum(counts > 1) - 1)[places[shared]]
+    common = np.zeros((len(ids), len(ids)), dtype=np.float32)
+    order = np.argsort(places, kind="stable")
+    owner, places = owner[order], places[order]
+    for low in range(0, int(places[-1]) + 1 if len(places) else 0, 4096):
+        begin, end = np.searchsorted(places, [low, low + 4096])
+        held = np.zeros((len(ids), 4096), dtype=np.float32)
+        held[owner[begin:end], places[begin:end] - low] = 1
+        common += held @ held.T
+    linked = 100 * common >= similarity * (sizes[:, None] + sizes[None, :] - common)
+    left, a, b = np.ones(len(ids), dtype=bool), [], []
+    for start in range(len(ids)):
+        frontier = [start] if left[start] else []
+        left[start] = False
+        while frontier:
+            at = frontier.pop()
+            reached = np.flatnonzero(linked[at] & left)
+            left[reached] = False
+            frontier.extend(reached)
+            a.extend(ids[[at]].repeat(len(reached)))
+            b.extend(ids[reached])
+    return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
 
 
 def _result(rows: DataFrame, groups: DataFrame) -> DataFrame:
-    grouped = rows.drop("parts").join(groups, "set_id", "left").withColumn("grp", F.coalesce("grp", "set_id"))
+    grouped = rows.join(groups, "set_id", "left").withColumn("grp", F.coalesce("grp", "set_id"))
     smallest = grouped.where("size > 0").groupBy("grp").agg(F.min("doc_id").alias("first_id"))
     return grouped.join(smallest, "grp", "left").select(
         "doc_id", F.col("size").alias("n_shingles"), "set_id",
