@@ -104,35 +104,37 @@ class ItemIndex:
         return both / (self.weight(window).sum() + self.weight(item).sum() - both)
 
 
-def find_items(docs: DataFrame, benchmark: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
-    """Rows (doc_id, item_id, first_word, end_word, similarity), one for each item found in a document."""
+def mark_items(docs: DataFrame, benchmark: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
+    """Rows (doc, items): the document's row as it was, and the items found in it with place and similarity."""
     spark, passes = docs.sparkSession, max(1, -(-benchmark.count() // ITEMS_A_PASS))
-    found = None
+    match = "array<struct<item_id:long,first_word:long,end_word:long,similarity:double>>"
+    marked = docs.select(F.struct(*docs.columns).alias("doc"), F.array().cast(match).alias("items"))
     for turn in range(passes):
         items = benchmark.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == turn).select("item_id", "text").collect()
-        source = spark.sparkContext.broadcast([(row.item_id, row.text) for row in items])
-
-        def search(batches: Iterator[pa.RecordBatch], source=source) -> Iterator[pa.RecordBatch]:
-            index = ItemIndex([x[0] for x in source.value], [x[1] for x in source.value])
-            for batch in batches:
-                rows, at = [], 0
-                for texts in slices(batch.column("text")):
-                    words, bounds = word_hashes(*text_bytes(texts))
-                    for place, (begin, end) in enumerate(zip(bounds[:-1], bounds[1:])):
-                        if end > begin:
-                            rows += [(batch.column("doc_id")[at + place].as_py(), *match) for match in index.matches(words[begin:end], similarity)]
-                    at += len(texts)
-                kinds = (pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.float64())
-                columns = zip(*rows) if rows else [()] * 5
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(column, kind) for column, kind in zip(columns, kinds)], names=["doc_id", "item_id", "first_word", "end_word", "similarity"])
-
-        part = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
-            search, "doc_id long, item_id long, first_word long, end_word long, similarity double")
-        found = part if found is None else found.unionByName(part)
-    return found
+        source = spark.sparkContext.broadcast(([row.item_id for row in items], [row.text for row in items]))
+        kind = marked.schema["doc"].dataType.simpleString()
+        marked = marked.mapInArrow(_searcher(source, similarity), f"doc {kind}, items {match}, more {match}").select("doc", F.concat("items", "more").alias("items"))
+    return marked
+
+
+def _searcher(source, similarity: float):
+    fields = pa.struct([("item_id", pa.int64()), ("first_word", pa.int64()), ("end_word", pa.int64()), ("similarity", pa.float64())])
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        index = ItemIndex(*source.value)
+        for batch in batches:
+            found = []
+            for texts in slices(batch.column("doc").field("text")):
+                words, bounds = word_hashes(*text_bytes(texts))
+                for begin, end in zip(bounds[:-1], bounds[1:]):
+                    matches = index.matches(words[begin:end], similarity) if end > begin else []
+                    found.append([dict(zip(("item_id", "first_word", "end_word", "similarity"), match)) for match in matches])
+            yield pa.RecordBatch.from_arrays([batch.column("doc"), batch.column("items"), pa.array(found, pa.list_(fields))], names=["doc", "items", "more"])
+
+    return search
 
 
 def benchmark_items_in_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every benchmark item found in a document, with its place and similarity."""
-    return find_items(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+    marked = mark_items(read_table(spark, folder, "documents").select("doc_id", "text"), read_table(spark, folder, "benchmark"))
+    return marked.select("doc.doc_id", F.explode("items").alias("item")).select("doc_id", "item.*")

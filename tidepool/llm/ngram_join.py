@@ -72,18 +72,18 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if pending:
             np.add.at(cells, np.concatenate(pending) & np.uint64(SKETCH_CELLS - 1), 1)
         yield pa.RecordBatch.from_arrays([
-            batch.column("doc_id"), pa.array(ids, pa.int64()), pa.array(sizes, pa.int64()),
+            batch.column("doc_id"), batch.column("text_hash"), pa.array(ids, pa.int64()), pa.array(sizes, pa.int64()),
             pa.nulls(len(ids), pa.int32()), pa.nulls(len(ids), pa.binary()),
         ], names=_DESCRIBED)
     blocks = [b for b in range(SKETCH_CELLS // _BLOCK) if cells[b * _BLOCK : (b + 1) * _BLOCK].any()]
     for b in blocks:
         yield pa.RecordBatch.from_arrays([
-            pa.nulls(1, pa.int64()), pa.nulls(1, pa.int64()), pa.nulls(1, pa.int64()),
+            *[pa.nulls(1, pa.int64())] * 4,
             pa.array([b], pa.int32()), pa.array([cells[b * _BLOCK : (b + 1) * _BLOCK].tobytes()], pa.binary()),
         ], names=_DESCRIBED)
 
 
-_DESCRIBED = ["doc_id", "set_id", "size", "block", "cells"]
+_DESCRIBED = ["doc_id", "text_hash", "set_id", "size", "block", "cells"]
 
 
 def _add_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -155,11 +155,14 @@ def _behind(size: str, similarity: int) -> str:
 
 
 def near_duplicates(docs: DataFrame, similarity: int = SIMILARITY) -> DataFrame:
-    """Per row of `docs`: doc_id, n_shingles, set_id (equal for equal sets) and component_id."""
+    """Per row of `docs`: doc_id, text_hash, n_shingles, set_id (equal for equal sets), component_id and kept.
+
+    kept marks one document of each group, and every document without words.
+    """
     spark = docs.sparkSession
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    described = stored(docs.mapInArrow(_describe, "doc_id long, set_id long, size long, block int, cells binary"), "sets")
-    rows = described.where("block IS NULL").select("doc_id", "set_id", "size")
+    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.xxhash64("text").alias("text_hash"))
+    described = stored(docs.mapInArrow(_describe, "doc_id long, text_hash long, set_id long, size long, block int, cells binary"), "sets")
+    rows = described.where("block IS NULL").select("doc_id", "text_hash", "set_id", "size")
     sketch = spark.sparkContext.broadcast(_frequencies(described.where("block IS NOT NULL").select("block", "cells")))
 
     bucket = Window.partitionBy("shingle")
@@ -288,13 +291,34 @@ def _block_links(table: pa.Table, similarity: int) -> pa.Table:
 
 def _result(rows: DataFrame, groups: DataFrame) -> DataFrame:
     grouped = rows.join(groups, "set_id", "left").withColumn("grp", F.coalesce("grp", "set_id"))
-    smallest = grouped.where("size > 0").groupBy("grp").agg(F.min("doc_id").alias("first_id"))
-    return grouped.join(smallest, "grp", "left").select(
-        "doc_id", F.col("size").alias("n_shingles"), "set_id",
-        F.when(F.col("size") > 0, F.col("first_id")).otherwise(F.col("doc_id")).alias("component_id"),
+    name = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_hash")
+    first = grouped.where("size > 0").groupBy("grp").agg(F.min(name).alias("first"))
+    has_words = F.col("size") > 0
+    return grouped.join(first, "grp", "left").select(
+        "doc_id", "text_hash", F.col("size").alias("n_shingles"), "set_id",
+        F.when(has_words, F.col("first.doc_id")).otherwise(F.col("doc_id")).alias("component_id"),
+        F.when(has_words, F.col("first").eqNullSafe(name)).otherwise(True).alias("kept"),
     )
 
 
+def drop_near_duplicates(docs: DataFrame, similarity: int = SIMILARITY) -> DataFrame:
+    """The documents with one of each group; of repeated rows with words one stays too."""
+    found = near_duplicates(docs, similarity).where("n_shingles > 0").groupBy("doc_id", "text_hash").agg(
+        F.first("kept").alias("kept"), F.count("*").alias("times"))
+    found = stored(found.where("NOT kept OR times > 1"), "dropped")
+    rows = docs.select(F.struct(*docs.columns).alias("doc"), F.col("doc.doc_id").alias("i"), F.xxhash64("doc.text").alias("h"))
+
+    def same(other: DataFrame):
+        return F.col("i").eqNullSafe(other.doc_id) & (F.col("h") == other.text_hash)
+
+    apart = small_side(found.select("doc_id", "text_hash"))
+    kept, repeated = rows.join(apart, same(apart), "left_anti"), found.where("kept")
+    if not repeated.isEmpty():
+        repeated = small_side(repeated)
+        kept = kept.unionByName(rows.join(repeated, same(repeated), "left_semi").dropDuplicates(["i", "h"]))
+    return kept.select("doc.*")
+
+
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with the size of its shingle set and the smallest id reachable over links."""
-    return near_duplicates(read_table(spark, folder, "documents"))
+    return near_duplicates(read_table(spark, folder, "documents")).select("doc_id", "n_shingles", "component_id")
