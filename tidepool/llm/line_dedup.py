@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidepool.llm.tables import stored
+from tidepool.llm.tables import BROADCAST_ROWS, stored
 from tidepool.sources.tables import read_table
 
 MIN_CHARS = 40
@@ -98,7 +98,9 @@ def shared_lines(docs: DataFrame, min_chars: int = MIN_CHARS, min_docs: int = MI
         runs.add(batch)
         above = cut
     common = stored(runs.merged().where(F.col("n_docs") >= min_docs).select("line", "holder"), "common")
-    return stored(keys.join(common, "line").where("doc_id <> holder").groupBy("doc_id").agg(F.collect_list("line").alias("lost")), "lost")
+    lost = stored(keys.join(common, "line").where("doc_id <> holder").groupBy("doc_id").agg(F.collect_list("line").alias("lost")), "lost")
+    size = lost.agg(F.sum(F.size("lost") + 1)).first()[0] or 0
+    return F.broadcast(lost) if size <= BROADCAST_ROWS else lost
 
 
 def drop_shared_lines(docs: DataFrame, min_chars: int = MIN_CHARS, min_docs: int = MIN_DOCS) -> DataFrame:
