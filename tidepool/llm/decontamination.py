@@ -30,6 +30,8 @@ RADIUS = 23
 BLOCKS = 8
 #: Items searched for in one pass; larger benchmarks take several.
 ITEMS_A_PASS = 20_000
+#: Shingles of a text whose windows are hashed together.
+STRETCH = 20_000
 _FILTER = 1 << 20
 
 
@@ -68,36 +70,54 @@ class ItemIndex:
         at = np.minimum(np.searchsorted(self.known, shingles), len(self.known) - 1)
         return np.where(self.known[at] == shingles, self.weights[at], 1.0)
 
+    def texts_to_search(self, words: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        """Numbers of the texts that hold a shingle of some item, or are too short to tell, from all their words."""
+        shingles = shingle_hashes(words) if len(words) >= SHINGLE_WORDS else words[:0]
+        hits = np.flatnonzero(self.filter[shingles & np.uint64(_FILTER - 1)])
+        hits = hits[self._is_known(shingles[hits])]
+        lengths = np.diff(bounds)
+        return np.union1d(np.searchsorted(bounds, hits, "right") - 1, np.flatnonzero((lengths > 0) & (lengths < SHINGLE_WORDS)))
+
+    def _is_known(self, shingles: np.ndarray) -> np.ndarray:
+        if not len(self.known):
+            return np.zeros(len(shingles), dtype=bool)
+        return self.known[np.minimum(np.searchsorted(self.known, shingles), len(self.known) - 1)] == shingles
+
     def matches(self, words: np.ndarray, similarity: float) -> list[tuple]:
         """(item id, first word, end, similarity) of the best window for each item found in a document."""
         shingles = shingle_hashes(words)
         hits = np.flatnonzero(self.filter[shingles & np.uint64(_FILTER - 1)])
-        hits = hits[np.isin(shingles[hits], self.known)] if len(hits) else hits
-        if not len(hits):
-            return []
+        hits = hits[self._is_known(shingles[hits])]
         found: dict[int, tuple] = {}
+        longest = int(self.lengths.max(initial=1))
+        # hits far apart, or beyond a bounded stretch, are looked at separately
+        run = np.cumsum(np.diff(hits, prepend=hits[:1]) > longest) if len(hits) else hits
+        for stretch in np.unique(np.stack([run, hits // STRETCH]), axis=1).T if len(hits) else ():
+            self._search(shingles, len(words), hits[(run == stretch[0]) & (hits // STRETCH == stretch[1])], similarity, found)
+        return [(self.ids[item], begin, end, float(alike)) for item, (alike, begin, end) in found.items()]
+
+    def _search(self, shingles: np.ndarray, words: int, hits: np.ndarray, similarity: float, found: dict[int, tuple]) -> None:
+        """Add the items in windows that hold one of the hits, or a better window for them."""
+        longest = int(self.lengths.max())
+        low, high = max(0, int(hits[0]) - longest), min(len(shingles), int(hits[-1]) + longest)
+        sums = np.zeros((high - low + 1, 64), dtype=np.int32)
+        np.cumsum(_bits(shingles[low:high]), axis=0, out=sums[1:])
         for length, (items, prints, near) in self.by_length.items():
-            size = min(length, len(words))
+            size = min(length, words)
             count = max(1, size - SHINGLE_WORDS + 1)
-            touched = np.zeros(len(shingles) + 1, dtype=np.int32)
-            np.add.at(touched, np.maximum(hits - count + 1, 0), 1)
-            np.add.at(touched, hits + 1, -1)
-            starts = np.flatnonzero(np.cumsum(touched)[: len(shingles) - count + 1] > 0)
-            for part in np.array_split(starts, len(starts) // 4096 + 1):
-                if not len(part):
-                    continue
-                low = part[0]
-                sums = np.zeros((part[-1] + count - low + 1, 64), dtype=np.int32)
-                np.cumsum(_bits(shingles[low : part[-1] + count]), axis=0, out=sums[1:])
-                window = _fingerprints(sums[part - low + count] - sums[part - low], count)
-                candidate = near[np.arange(BLOCKS)[:, None], window.T].any(0)
-                for at, item in zip(*np.nonzero(candidate)):
-                    if np.bitwise_count(window[at] ^ prints[item]).sum() > RADIUS:
-                        continue
-                    alike = self._similarity(np.unique(shingles[part[at] : part[at] + count]), self.shingles[items[item]])
-                    if alike >= similarity and alike > found.get(items[item], (0,))[0]:
-                        found[items[item]] = (alike, int(part[at]), int(part[at]) + size)
-        return [(self.ids[item], begin, end, float(alike)) for item, (alike, begin, end) in found.items()]
+            touched = np.zeros(high - low + 1, dtype=np.int32)
+            np.add.at(touched, np.maximum(hits - count + 1, low) - low, 1)
+            np.add.at(touched, hits + 1 - low, -1)
+            starts = np.flatnonzero(np.cumsum(touched)[: max(0, high - low - count + 1)] > 0)
+            window = _fingerprints(sums[starts + count] - sums[starts], count)
+            candidate = near[np.arange(BLOCKS)[:, None], window.T].any(0)
+            at, item = np.nonzero(candidate)
+            within = np.bitwise_count(window[at] ^ prints[item]).sum(1) <= RADIUS
+            for at, item in zip(at[within], item[within]):
+                begin = int(starts[at]) + low
+                alike = self._similarity(np.unique(shingles[begin : begin + count]), self.shingles[items[item]])
+                if alike >= similarity and alike > found.get(items[item], (0,))[0]:
+                    found[items[item]] = (alike, begin, begin + size)
 
     def _similarity(self, window: np.ndarray, item: np.ndarray) -> float:
         both = self.weight(np.intersect1d(window, item, assume_unique=True)).sum()
@@ -126,9 +146,11 @@ def _searcher(source, similarity: float):
             found = []
             for texts in slices(batch.column("doc").field("text")):
                 words, bounds = word_hashes(*text_bytes(texts))
-                for begin, end in zip(bounds[:-1], bounds[1:]):
-                    matches = index.matches(words[begin:end], similarity) if end > begin else []
-                    found.append([dict(zip(("item_id", "first_word", "end_word", "similarity"), match)) for match in matches])
+                part: list[list[dict]] = [[] for _ in texts]
+                for place in index.texts_to_search(words, bounds):
+                    matches = index.matches(words[bounds[place] : bounds[place + 1]], similarity)
+                    part[place] = [dict(zip(("item_id", "first_word", "end_word", "similarity"), match)) for match in matches]
+                found += part
             yield pa.RecordBatch.from_arrays([batch.column("doc"), batch.column("items"), pa.array(found, pa.list_(fields))], names=["doc", "items", "more"])
 
     return search
