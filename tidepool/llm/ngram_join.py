@@ -172,6 +172,7 @@ def near_duplicates(docs: DataFrame, similarity: int = SIMILARITY) -> DataFrame:
         .groupBy("shingle", "set_id").agg(F.first("size").alias("size"), F.first("place").alias("place"))
         .withColumn("members", F.count("*").over(bucket)), "buckets",
     )
+    sketch.destroy()
     large = buckets.where(F.col("members") > SMALL_BUCKET)
     pairs = stored(_listed_pairs(buckets.where(F.col("members") <= SMALL_BUCKET), similarity).unionByName(_pivot_pairs(large, similarity)).distinct(), "pairs")
 

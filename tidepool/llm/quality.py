@@ -123,18 +123,18 @@ def fit_quality(docs: DataFrame, labels: DataFrame) -> dict:
             at = 0
             for texts in slices(batch.column("text")):
                 rows, first = passages(texts)
+                known = batch.column("quality").slice(at, len(texts)).to_pylist()
                 yield pa.RecordBatch.from_arrays([
-                    batch.column("quality").slice(at, len(texts)),
-                    pa.array([rows[a:b].tobytes() for a, b in zip(first[:-1], first[1:])], pa.binary()),
-                ], names=["quality", "rows"])
+                    pa.array([known], pa.list_(pa.int32())), pa.array([np.diff(first).tolist()], pa.list_(pa.int64())), pa.array([rows.tobytes()], pa.binary()),
+                ], names=["quality", "passages", "rows"])
                 at += len(texts)
 
-    held = sample.select("quality", "text").mapInArrow(describe, "quality int, rows binary").collect() if 0 < good < total else []
-    labels_held = np.array([row.quality for row in held], dtype=float)
+    held = sample.select("quality", "text").mapInArrow(describe, "quality array<int>, passages array<long>, rows binary").collect() if 0 < good < total else []
+    labels_held = np.array([label for row in held for label in row.quality], dtype=float)
     if len(set(labels_held)) < 2:
         return {"constant": good / total if total else 0.5}
-    bags = [np.frombuffer(row.rows, np.float32).reshape(-1, _WIDTH) for row in held]
-    return _train(np.concatenate(bags), np.concatenate([[0], np.cumsum([len(bag) for bag in bags])]), labels_held)
+    rows = np.concatenate([np.frombuffer(row.rows, np.float32).reshape(-1, _WIDTH) for row in held])
+    return _train(rows, np.cumsum([0, *(count for row in held for count in row.passages)]), labels_held)
 
 
 def score_quality(docs: DataFrame, model: dict) -> DataFrame:

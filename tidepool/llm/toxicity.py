@@ -135,7 +135,8 @@ def _term_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             terms, owners, _ = _terms(texts)
             once = np.unique(owners * TERM_SPACE + terms)
             np.add.at(counts, (toxic[once // TERM_SPACE], once % TERM_SPACE), 1)
-    yield pa.RecordBatch.from_arrays([pa.array([counts.tobytes()], pa.binary())], names=["counts"])
+    # no count exceeds the rows of the sample
+    yield pa.RecordBatch.from_arrays([pa.array([counts.astype(np.uint16).tobytes()], pa.binary())], names=["counts"])
 
 
 def _choose_terms(counts: np.ndarray, rows: np.ndarray) -> np.ndarray:
@@ -164,12 +165,14 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     known = labels.where("toxic IN (0, 1) AND doc_id IS NOT NULL").select("doc_id", F.col("toxic").cast("int").alias("toxic")).dropDuplicates(["doc_id"])
     chosen = known.where("toxic = 1").orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRAIN_ROWS).unionByName(
         known.where("toxic = 0").orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRAIN_ROWS))
-    sample = stored(docs.select("doc_id", "text").join(F.broadcast(stored(chosen, "chosen")), "doc_id").select("text", "toxic").coalesce(8), "sample")
+    sample = stored(docs.select("doc_id", "text").join(F.broadcast(stored(chosen, "chosen")), "doc_id").select("text", "toxic").coalesce(4), "sample")
     sizes = dict(sample.groupBy("toxic").count().collect())
     rows = np.array([sizes.get(0, 0), sizes.get(1, 0)])
     if not rows.all():
         return ToxicityModel(np.zeros(0, np.int64), np.zeros(0), -60.0)
-    counts = sum(np.frombuffer(row.counts, np.int32).reshape(2, -1) for row in sample.mapInArrow(_term_counts, "counts binary").collect())
+    counts = np.zeros((2, TERM_SPACE), dtype=np.int32)
+    for row in sample.mapInArrow(_term_counts, "counts binary").collect():
+        counts += np.frombuffer(row.counts, np.uint16).reshape(2, -1)
     terms = _choose_terms(counts, rows)
     if not len(terms):
         return ToxicityModel(terms, np.zeros(0), -60.0)
@@ -185,12 +188,13 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     def describe(batches):
         for batch in batches:
             for texts in slices(batch.column("text")):
-                yield pa.RecordBatch.from_arrays([pa.array([x.tobytes() for x in _densities(texts, places.value)], pa.binary())], names=["densities"])
+                yield pa.RecordBatch.from_arrays([pa.array([_densities(texts, places.value).tobytes()], pa.binary())], names=["densities"])
 
     seen = docs.select("text").mapInArrow(vote, "pattern long, docs long").groupBy("pattern").agg(F.sum("docs").alias("docs")).collect()
     patterns = np.array([[row.pattern >> voter & 1 for voter in range(VOTERS + 3)] for row in seen], dtype=float)
     model = LabelModel.fit(patterns, np.array([row.docs for row in seen], dtype=float), prior=0.05)
-    densities = np.stack([np.frombuffer(row.densities, np.float32) for row in sample.mapInArrow(describe, "densities binary").collect()])
+    densities = np.concatenate([
+        np.frombuffer(row.densities, np.float32).reshape(-1, len(terms)) for row in sample.mapInArrow(describe, "densities binary").collect()])
     return ToxicityModel(terms, *_regression(densities, model.posterior(_votes(densities).astype(float))))
 
 
