@@ -183,3 +183,29 @@ def test_running_sums_stream_and_text_sink(spark, tmp_path):
         t = totals.get(k)
         want.append(f"({k},{i}{',' + str(t) if t is not None else ''})")
     assert got == sorted(want)
+
+
+def test_late_partition_and_late_replay_lose_and_double_nothing(spark, tmp_path):
+    import datetime as dt
+
+    from tidepool.streaming.counter import distinct_values_writer, read_distinct_values
+    from tidepool.streaming.runner import run_available
+    from tidepool.streaming.topic import read_messages, topic_messages_writer, topic_word_totals_writer
+
+    src, day = tmp_path / "topic", dt.datetime(2024, 1, 1)
+    kinds = "key binary, value binary, topic string, partition int, offset long, timestamp timestamp, timestamp_type int"
+    totals = {}
+    for hours in ([(0, 0, 9), (0, 1, 9), (1, 0, 0)], [(1, 1, 1), (0, 0, 9), (0, 2, 10)]):
+        rows = [(None, b"word", "test", p, o, day + dt.timedelta(hours=h), 0) for p, o, h in hours]
+        spark.createDataFrame(rows, kinds).coalesce(1).write.mode("append").parquet(str(src))
+        records = spark.readStream.schema(kinds).parquet(str(src))
+        run_available(topic_messages_writer(records, f"{tmp_path}/out", f"{tmp_path}/bad", f"{tmp_path}/c1"))
+        run_available(topic_word_totals_writer(records, f"{tmp_path}/words", f"{tmp_path}/c2"))
+    assert read_messages(spark, f"{tmp_path}/out").count() == 5
+    totals = {r.word: r.n for r in spark.read.parquet(f"{tmp_path}/words").groupBy("word").agg(F.max("n").alias("n")).collect()}
+    assert totals == {"word": 5}
+
+    for numbers in ([(1, 0), (2, 90_000_000)], [(1, 1000), (3, 5)]):
+        spark.createDataFrame(numbers, "n long, arrival_ms long").coalesce(1).write.mode("append").parquet(f"{tmp_path}/n")
+        run_available(distinct_values_writer(spark.readStream.schema("n long, arrival_ms long").parquet(f"{tmp_path}/n"), f"{tmp_path}/counts", f"{tmp_path}/c3"))
+    assert {tuple(r) for r in read_distinct_values(spark, f"{tmp_path}/counts").collect()} == {(1, 0, 2), (2, 90_000_000, 1), (3, 5, 1)}

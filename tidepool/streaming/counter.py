@@ -9,33 +9,28 @@ from pyspark.sql.streaming import DataStreamWriter
 from tidepool.streaming.runner import batch_writer
 
 
-def distinct_values_writer(counter: DataFrame, sink: str, checkpoint: str,
-                           replay_window: str = "1 hour") -> DataStreamWriter:
+def distinct_values_writer(counter: DataFrame, sink: str, checkpoint: str) -> DataStreamWriter:
     """Per counter value: first arrival and the number of copies received.
 
     The query checkpoint saves the source position with every batch, so a
     stopped query resumes after the last committed batch.  A source that
     replays values after its own restart sends copies; they are counted per
-    value.  Counts are kept per value and hour of first arrival, and that
-    state is dropped once arrivals are ``replay_window`` past the hour, so
-    state stays bounded; :func:`read_distinct_values` merges the hours.
+    value, however late they come.  Each micro-batch writes its own counts
+    under its batch id; :func:`read_distinct_values` adds them up.
     """
-    stamped = counter.withColumn("_t", F.timestamp_millis("arrival_ms")).withWatermark(
-        "_t", replay_window)
-    counts = stamped.groupBy(F.window("_t", "1 hour").alias("_w"), "n").agg(
-        F.min("arrival_ms").alias("arrival_ms"), F.count(F.lit(1)).alias("copies"))
-    flat = counts.select(F.unix_millis("_w.start").alias("hour_ms"), "n", "arrival_ms", "copies")
+    store = batch_writer(sink)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        counts = batch.groupBy("n").agg(F.min("arrival_ms").alias("arrival_ms"), F.count(F.lit(1)).alias("copies"))
+        store(counts, batch_id)
+
     return (
-        flat.writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(batch_writer(sink))
+        counter.select("n", "arrival_ms").writeStream.option("checkpointLocation", checkpoint)
+        .foreachBatch(write)
     )
 
 
 def read_distinct_values(spark: SparkSession, sink: str) -> DataFrame:
-    """One row per value from the update log: earliest arrival and all copies."""
-    log = spark.read.parquet(sink)
-    latest = log.groupBy("n", "hour_ms").agg(
-        F.max_by(F.struct("arrival_ms", "copies"), "batch_id").alias("v"))
-    return latest.groupBy("n").agg(
-        F.min("v.arrival_ms").alias("arrival_ms"), F.sum("v.copies").cast("long").alias("copies"))
+    """One row per value from the batches' counts: earliest arrival and all copies."""
+    return spark.read.parquet(sink).groupBy("n").agg(
+        F.min("arrival_ms").alias("arrival_ms"), F.sum("copies").cast("long").alias("copies"))

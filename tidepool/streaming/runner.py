@@ -13,13 +13,13 @@ def use_rocksdb_state(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE)
 
 
-def run_available(writer: DataStreamWriter, timeout_s: float = 600) -> StreamingQuery:
+def run_available(writer: DataStreamWriter, timeout_s: float | None = None) -> StreamingQuery:
     """Process everything available now, in as many micro-batches as the
     source allows, then stop.  A later run with the same checkpoint resumes
     after the last committed batch."""
     query = writer.trigger(availableNow=True).start()
-    finished = query.awaitTermination(timeout_s)
-    if not finished:
+    finished = query.awaitTermination(timeout_s) if timeout_s else query.awaitTermination()
+    if timeout_s and not finished:
         query.stop()
         raise TimeoutError(f"streaming query did not finish within {timeout_s} s")
     error = query.exception()
@@ -42,7 +42,7 @@ def batch_writer(path: str, fmt: str = "parquet"):
 
 
 def run_until_rows(writer: DataStreamWriter, input_rows: int, interval: str = "500 milliseconds",
-                   timeout_s: float = 300) -> StreamingQuery:
+                   timeout_s: float | None = None) -> StreamingQuery:
     """Run on a processing-time trigger until ``input_rows`` rows have been
     read, then stop.  For queries whose clock is the engine's own (timers or
     time-to-live on processing time): they keep running batches to expire
@@ -50,7 +50,7 @@ def run_until_rows(writer: DataStreamWriter, input_rows: int, interval: str = "5
     import time
 
     query = writer.trigger(processingTime=interval).start()
-    deadline = time.monotonic() + timeout_s
+    deadline = time.monotonic() + timeout_s if timeout_s else float("inf")
     # recent progress keeps only the last batches; tally rows by batch id
     rows_by_batch: dict[int, int] = {}
     while time.monotonic() < deadline and query.exception() is None:

@@ -11,26 +11,24 @@ from tidepool.sources.topic import RECORD_ID, bad_utf8, utf8_text
 from tidepool.streaming.runner import batch_writer
 
 
-def distinct_messages(records: DataFrame, topic: str, replay_window: str = "1 hour") -> DataFrame:
+def distinct_messages(records: DataFrame, topic: str) -> DataFrame:
     """Decoded messages of ``topic``, each ``(topic, partition, offset)`` once.
 
-    Records read again after a restart are dropped while their timestamp is
-    within ``replay_window`` of the newest timestamp seen; the
-    de-duplication state is dropped after that, so it stays bounded.
+    A partition may lag behind the others by any time, and records may be
+    read again at any time, so the ids seen are kept for good: no record is
+    dropped or counted twice for its age.  The state grows by one id a record.
     """
-    picked = records.where(F.col("topic") == F.lit(topic)).withWatermark("timestamp", replay_window)
-    unique = picked.dropDuplicatesWithinWatermark(RECORD_ID)
+    unique = records.where(F.col("topic") == F.lit(topic)).dropDuplicates(RECORD_ID)
     return unique.select("partition", "offset", "timestamp", utf8_text(F.col("value")).alias("text"))
 
 
-def topic_word_totals_writer(records: DataFrame, sink: str, checkpoint: str, topic: str = "test",
-                             replay_window: str = "1 hour") -> DataStreamWriter:
+def topic_word_totals_writer(records: DataFrame, sink: str, checkpoint: str, topic: str = "test") -> DataStreamWriter:
     """Running word totals over non-empty messages; updated words per batch.
 
     Offsets and counts are committed together in the checkpoint, so a
     restarted query neither loses nor recounts a record.
     """
-    msgs = filter_non_empty(distinct_messages(records, topic, replay_window), "text")
+    msgs = filter_non_empty(distinct_messages(records, topic), "text")
     toks = tokenize(msgs, "text", keep=["partition", "offset"])
     counts = toks.groupBy("word").agg(F.count(F.lit(1)).alias("n"))
     return (
@@ -41,18 +39,18 @@ def topic_word_totals_writer(records: DataFrame, sink: str, checkpoint: str, top
 
 
 def topic_messages_writer(records: DataFrame, sink: str, quarantine: str, checkpoint: str,
-                          topic: str = "test", replay_window: str = "1 hour") -> DataStreamWriter:
-    """Decoded messages of ``topic``, each record once, with bad UTF-8 set aside.
+                          topic: str = "test") -> DataStreamWriter:
+    """Decoded messages of ``topic``, with bad UTF-8 set aside.
 
     Reading starts at the earliest offset the source offers; the checkpoint
     tracks the offsets read.  Every record is written to ``sink`` (text null
     when the bytes are not valid UTF-8, flagged ``bad_utf8``), and records
     with invalid bytes are also written raw to ``quarantine``.  Both are
     written per batch id, so a replayed batch replaces its own output.
+    The stream keeps no state: a record read again is written again, and
+    :func:`read_messages` gives each record once.
     """
-    picked = records.where(F.col("topic") == F.lit(topic)).withWatermark("timestamp", replay_window)
-    unique = picked.dropDuplicatesWithinWatermark(RECORD_ID)
-    decoded = unique.select(
+    decoded = records.where(F.col("topic") == F.lit(topic)).select(
         "partition", "offset", "timestamp", "key", "value",
         utf8_text(F.col("key")).alias("key_text"),
         utf8_text(F.col("value")).alias("text"),

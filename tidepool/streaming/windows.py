@@ -9,9 +9,9 @@ from pyspark.sql.streaming import DataStreamWriter
 from tidepool.streaming.runner import batch_writer
 
 
-def _window_sums(stamped: DataFrame, keys: list[str], value: str, size: str, delay: str) -> DataFrame:
+def _window_sums(stamped: DataFrame, keys: list[str], value: str, size: str, delay: str | None) -> DataFrame:
     w = F.window("_time", size)
-    sums = stamped.withWatermark("_time", delay).groupBy(w.alias("w"), *keys).agg(
+    sums = (stamped.withWatermark("_time", delay) if delay else stamped).groupBy(w.alias("w"), *keys).agg(
         F.sum(value).cast("long").alias("total"))
     return sums.select(
         *keys, "total",
@@ -22,16 +22,15 @@ def _window_sums(stamped: DataFrame, keys: list[str], value: str, size: str, del
 
 def window_sums_writer(stream: DataFrame, sink: str, checkpoint: str, keys: list[str],
                        value: str, time_ms: str | None, size: str = "5 seconds",
-                       delay: str = "1 second") -> DataStreamWriter:
+                       delay: str | None = None) -> DataStreamWriter:
     """Per key, the sum of ``value`` in tumbling windows, in update mode.
 
     The window clock is ``time_ms`` (epoch milliseconds of arrival) when
     given, otherwise the engine's processing time, stamped once per
     micro-batch.  Each micro-batch writes the windows it changed under
-    ``batch_id=<id>``; window state lives in the checkpoint and is dropped
-    once the watermark (latest time seen less ``delay``) passes the window's
-    end.  Rows older than the watermark count as late and are dropped, so
-    ``delay`` must cover how far out of order rows can arrive.
+    ``batch_id=<id>``; window state lives in the checkpoint.  By default
+    no row is too late.  With ``delay``, a window's state is dropped once the
+    latest time seen is that far past its end, and later rows for it too.
     """
     clock: Column = F.timestamp_millis(time_ms) if time_ms else F.current_timestamp()
     sums = _window_sums(stream.withColumn("_time", clock), keys, value, size, delay)
