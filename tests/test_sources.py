@@ -70,3 +70,23 @@ def test_topic_records_encoding(spark):
     got = sorted((r.topic, bytes(r.key).decode("utf-8"), json.loads(bytes(r.value).decode("utf-8"))) for r in out)
     assert got == [("test", "", {"word": "", "n": 1, "line_id": 8, "pos": 0}),
                    ("test", "café", {"word": "café", "n": 3, "line_id": 7, "pos": 0})]
+
+
+@pytest.mark.parametrize("ask", [lambda df: df.count(), lambda df: df.select("item_id").collect()])
+def test_bad_csv_line_fails_whatever_is_read(spark, tmp_path, ask):
+    from pyspark.sql import types as T
+
+    from tidepool.sources.csv import read_positional_csv
+
+    path = tmp_path / "bad.csv"
+    path.write_text("1,10\nx,11\n")
+    schema = T.StructType([T.StructField("user_id", T.LongType()), T.StructField("item_id", T.LongType())])
+    with pytest.raises(Exception):
+        ask(read_positional_csv(spark, str(path), schema))
+
+
+def test_only_one_carriage_return_is_stripped(spark):
+    from tidepool.sources.students import parse_students
+
+    lines = spark.createDataFrame([("1,a,b,70\r",), ("1,a,b,70\r\r",), ("5\n,a,b,70",)], "value string")
+    assert [r._good for r in parse_students(lines).collect()] == [True, False, False]

@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 _EDGE = r"^[\x00-\x20]+|[\x00-\x20]+$"
 # Decimal forms: optional sign, digits with optional point (or a point and
 # digits), optional exponent, optional type suffix d, D, f or F.
-_DECIMAL = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?[fFdD]?$"
+_DECIMAL = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?[fFdD]?\z"
 # The two words accepted exactly as written, with an optional sign.
-_SPECIAL = r"^[+-]?(NaN|Infinity)$"
+_SPECIAL = r"^[+-]?(NaN|Infinity)\z"
 
 
 def parse_double(text: Column, default: float | None = 0.0) -> Column:
@@ -40,9 +40,9 @@ def parse_double(text: Column, default: float | None = 0.0) -> Column:
 
 def is_decimal(text: Column) -> Column:
     """True when ``text`` is a plain decimal number (sign, digits, point, exponent)."""
-    return text.rlike(r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$")
+    return text.rlike(r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\z")
 
 
 def is_integer(text: Column) -> Column:
     """True when ``text`` is an optional sign followed by digits."""
-    return text.rlike(r"^[+-]?\d+$")
+    return text.rlike(r"^[+-]?\d+\z")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
@@ -22,12 +23,19 @@ def csv_reader(reader, schema: T.StructType):
         .option("ignoreLeadingWhiteSpace", "false")
         .option("ignoreTrailingWhiteSpace", "false")
         .option("enforceSchema", "true")
+        .option("columnPruning", "false")
     )
 
 
+def _all_parsed(rows: DataFrame) -> DataFrame:
+    """Keep every row, but make each query read all fields, so that a bad one
+    fails the job also where few columns or only a count are asked for."""
+    return rows.where(F.xxhash64(*rows.columns) >= F.lit(-(1 << 63)))
+
+
 def read_positional_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read headerless CSV at ``path`` by position with ``schema``."""
-    return csv_reader(spark.read, schema).csv(path)
+    return _all_parsed(csv_reader(spark.read, schema).csv(path))
 
 
 def stream_positional_csv(spark: SparkSession, folder: str, schema: T.StructType,
@@ -35,4 +43,4 @@ def stream_positional_csv(spark: SparkSession, folder: str, schema: T.StructType
     """Read CSV files arriving in ``folder`` as a stream, each file once."""
     reader = spark.readStream.option("maxFilesPerTrigger", files_per_trigger).option(
         "recursiveFileLookup", str(recursive).lower())
-    return csv_reader(reader, schema).csv(folder)
+    return _all_parsed(csv_reader(reader, schema).csv(folder))

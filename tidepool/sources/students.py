@@ -16,7 +16,7 @@ FIELDS = 4
 
 def _fields(value: Column) -> Column:
     # one trailing carriage return is stripped, then every comma splits
-    return F.split(F.regexp_replace(value, "\r$", ""), ",", -1)
+    return F.split(F.regexp_replace(value, r"\r\z", ""), ",", -1)
 
 
 def _clean(field: Column) -> Column:
