@@ -88,3 +88,9 @@ def test_topic_publish_records(spark, sf001):
         "from_json(CAST(value AS STRING), 'word STRING, n BIGINT, line_id BIGINT, pos INT') AS r")
     assert decoded.where("topic <> 'test' OR k <> r.word").count() == 0
     assert_same(decoded.select("r.line_id", "r.pos", "r.word", "r.n"), sf001, words.WORD_COUNT_RUNNING_SQL)
+
+
+@pytest.mark.parametrize("rows_per_bucket", [500, 2_000_000])
+def test_running_extremes(spark, odd, sf001, rows_per_bucket):
+    for folder in (odd, sf001):
+        assert_same(keyed.running_extremes(spark, folder, rows_per_bucket), folder, keyed.RUNNING_EXTREMES_SQL)

@@ -128,6 +128,16 @@ def running_reduce_sums(spark: SparkSession, folder: str,
         "key", "arrival_ms", "amount", "total")
 
 
+def running_extremes(spark: SparkSession, folder: str,
+                     rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
+    """Per key, the smallest and largest amount so far, one result per input row."""
+    df = keyed_amounts(spark, folder)
+    buckets = plan_buckets(df, "arrival_ms", rows_per_bucket)
+    lowest = running_reduce(df, ["key"], "amount", arrival(), buckets, "min", "smallest")
+    return running_reduce(lowest, ["key"], "amount", arrival(), buckets, "max", "largest").select(
+        "key", "arrival_ms", "amount", "smallest", "largest")
+
+
 def running_counts(spark: SparkSession, folder: str,
                    rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
     """Per key, the number of records so far, ignoring the amount."""
@@ -176,6 +186,12 @@ SELECT key, arrival_ms, amount,
 FROM keyed_amounts
 """
 
+RUNNING_EXTREMES_SQL = """
+SELECT key, arrival_ms, amount, min(amount) OVER w AS smallest, max(amount) OVER w AS largest
+FROM keyed_amounts
+WINDOW w AS (PARTITION BY key ORDER BY arrival_ms, amount NULLS FIRST ROWS UNBOUNDED PRECEDING)
+"""
+
 RUNNING_COUNT_SQL = """
 SELECT key, arrival_ms,
        CAST(row_number() OVER (PARTITION BY key ORDER BY arrival_ms, amount NULLS FIRST) AS BIGINT) AS n
