@@ -10,7 +10,7 @@ from pyspark.sql import types as T
 
 from tidepool.operators.ranking import running_top_k
 from tidepool.operators.scans import plan_buckets, running_max_before
-from tidepool.operators.windows import window_aggregate, window_reduce
+from tidepool.operators.windows import window_aggregate, window_process, window_reduce
 
 
 def brute_top_k(rows, k):
@@ -67,6 +67,22 @@ def test_window_reduce_custom_function(spark):
     assert got == {("a", 0): 7, ("b", 0): None, ("a", 5000): 1}
 
 
+def test_window_functions_keep_integers_exact_and_null_keys_together(spark):
+    big = 2**53 + 1
+    rows = [("a", big, 0), ("a", None, 1), (None, 1, 2), (None, None, 3), (None, 5, 4)]
+    df = spark.createDataFrame(rows, "key STRING, amount BIGINT, t BIGINT")
+    want = [("a", big), (None, 6)]
+
+    def total(rows):
+        return pd.DataFrame({"key": rows["key"].iloc[:1], "total": [rows["amount"].sum()]})
+
+    for fn in (lambda a, b: a + b, F.sum("amount")):
+        got = window_reduce(df, ["key"], "t", 5000, "amount", fn).select("key", "total").collect()
+        assert sorted(map(tuple, got), key=str, reverse=True) == sorted(want, key=str, reverse=True)
+    got = window_process(df, ["key"], "t", 5000, total, T.StructType.fromDDL("key STRING, total BIGINT")).collect()
+    assert sorted(map(tuple, got), key=str, reverse=True) == sorted(want, key=str, reverse=True)
+
+
 def test_window_aggregate_in_plan_is_partial(spark):
     df = spark.range(100).select((F.col("id") % 3).cast("string").alias("key"),
                                  F.col("id").alias("amount"), (F.col("id") * 100).alias("t"))
@@ -74,7 +90,7 @@ def test_window_aggregate_in_plan_is_partial(spark):
                             add=lambda a, v: a + int(v), merge=lambda a, b: a + b,
                             finish=lambda a: a, result_type=T.LongType())
     text = plan._jdf.queryExecution().executedPlan().toString()
-    assert text.count("MapInPandas") == 2
+    assert text.count("MapInArrow") == 2
 
 
 def test_hot_key_is_split_into_bounded_ranges(spark):

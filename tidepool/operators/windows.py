@@ -9,12 +9,15 @@ and evict window state by watermark.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+import math
+from collections.abc import Callable, Iterator, Sequence
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from tidepool.functions.timecols import floor_to
 
@@ -121,9 +124,34 @@ def window_sum_with_bounds(df: DataFrame, keys: Sequence[str], time_ms: str,
 
 
 # ---------------------------------------------------------------------------
-# User-supplied window functions.
+# User-supplied window functions.  Values pass through Arrow, not through
+# float columns, so integers stay exact beside nulls.
 # ---------------------------------------------------------------------------
 
+# Groups a task folds before it hands their partial results on.
+MAX_OPEN_GROUPS = 100_000
+_BATCH_ROWS = 10_000
+_EXACT_INTEGERS = {
+    pa.int8(): pd.Int8Dtype(), pa.int16(): pd.Int16Dtype(),
+    pa.int32(): pd.Int32Dtype(), pa.int64(): pd.Int64Dtype(),
+}
+
+
+def _values(column: pa.Array) -> list:
+    """Python values of a column; every NaN is the same object, so that NaN keys are equal."""
+    values = column.to_pylist()
+    return [math.nan if v != v else v for v in values] if pa.types.is_floating(column.type) else values
+
+
+def _group_keys(batch: pa.RecordBatch, group_cols: Sequence[str]) -> list[tuple]:
+    return list(zip(*(_values(batch.column(c)) for c in group_cols)))
+
+
+def _to_batch(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
+    columns = [pa.array(column, field.type) for column, field in zip(zip(*rows), schema)]
+    return pa.RecordBatch.from_arrays(columns, schema=schema)
+
+
 def window_aggregate(df: DataFrame, keys: Sequence[str], time_ms: str, size_ms: int,
                      value: str, zero: Callable[[], object],
                      add: Callable[[object, object], object],
@@ -133,120 +161,109 @@ def window_aggregate(df: DataFrame, keys: Sequence[str], time_ms: str, size_ms:
                      acc_type: T.DataType | None = None) -> DataFrame:
     """Aggregate per key and tumbling window with a mergeable accumulator.
 
-    ``zero()`` makes an empty accumulator, ``add(acc, v)`` folds in one value,
-    ``merge(a, b)`` joins two accumulators and ``finish(acc)`` gives the
-    result.  Like any combiner it runs in two phases: each input partition
-    folds its own rows into one accumulator per group (``mapInPandas``, no
-    shuffle of raw rows), then the partial accumulators of a group, at most
-    one per input partition, are shuffled together and merged
-    (``applyInPandas``).  So no task ever holds a whole group, and the result
-    cannot depend on how rows were split, provided ``merge`` is associative
-    and commutative.
-
-    Accumulators must fit ``acc_type`` (default: ``result_type``).
+    ``zero()`` makes an empty accumulator, ``add(acc, v)`` folds in one value
+    (None for null), ``merge(a, b)`` joins two accumulators and
+    ``finish(acc)`` gives the result.  Like any combiner it runs in two
+    phases: each input partition folds its own rows (no shuffle of raw rows),
+    then the partial accumulators are shuffled together and merged one by
+    one.  No task ever holds a whole group, and the result cannot depend on
+    how rows were split, provided ``merge`` is associative and commutative.
+
+    Accumulators must fit ``acc_type`` (default: ``result_type``).  A null
+    key is a key like any other.  Use :func:`tumbling` where a built-in
+    aggregate gives the result.
     """
-    keys = list(keys)
-    acc_type = acc_type or result_type
-    part_schema = T.StructType(
-        [df.schema[k] for k in keys]
-        + [T.StructField("window_start_ms", T.LongType()), T.StructField("_acc", acc_type)]
-    )
-    staged = df.select(*keys, floor_to(F.col(time_ms), size_ms).alias("window_start_ms"), value)
     group_cols = [*keys, "window_start_ms"]
-
-    def fold_partition(batches):
+    group_fields = [*[df.schema[k] for k in keys], T.StructField("window_start_ms", T.LongType())]
+    part_schema = T.StructType([*group_fields, T.StructField("_acc", acc_type or result_type)])
+    out_schema = T.StructType([*group_fields, T.StructField(out, result_type)])
+    part_arrow, out_arrow = to_arrow_schema(part_schema), to_arrow_schema(out_schema)
+    staged = df.select(*keys, floor_to(F.col(time_ms), size_ms).alias("window_start_ms"),
+                       F.col(value).alias("_value"))
+
+    def fold_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         accs: dict = {}
-        for pdf in batches:
-            for row in pdf.itertuples(index=False):
-                g = tuple(getattr(row, c) for c in group_cols)
-                acc = accs.get(g)
-                if acc is None and g not in accs:
-                    acc = zero()
-                accs[g] = add(acc, getattr(row, value))
+        for batch in batches:
+            for group, v in zip(_group_keys(batch, group_cols), _values(batch.column("_value"))):
+                accs[group] = add(accs[group] if group in accs else zero(), v)
+            if len(accs) >= MAX_OPEN_GROUPS:
+                yield _to_batch([(*g, a) for g, a in accs.items()], part_arrow)
+                accs = {}
         if accs:
-            yield pd.DataFrame(
-                [(*g, a) for g, a in accs.items()], columns=[*group_cols, "_acc"]
-            )
-
-    partials = staged.mapInPandas(fold_partition, part_schema)
-    out_schema = T.StructType(
-        [df.schema[k] for k in keys]
-        + [T.StructField("window_start_ms", T.LongType()), T.StructField(out, result_type)]
-    )
-
-    def merge_partition(batches):
-        # One Python call per partition; a group's partials are adjacent
-        # after the sort, so only one group is held at a time.
-        rows = []
-        for group in sorted_groups(batches, group_cols):
-            accs = group["_acc"].tolist()
-            acc = accs[0]
-            for a in accs[1:]:
-                acc = merge(acc, a)
-            rows.append((*[group[c].iloc[0] for c in group_cols], finish(acc)))
-            if len(rows) >= 10_000:
-                yield pd.DataFrame(rows, columns=[*group_cols, out])
+            yield _to_batch([(*g, a) for g, a in accs.items()], part_arrow)
+
+    def merge_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # a group's partial results are adjacent after the sort
+        last, acc, rows = None, None, []
+        for batch in batches:
+            for group, partial in zip(_group_keys(batch, group_cols), _values(batch.column("_acc"))):
+                if group == last:
+                    acc = merge(acc, partial)
+                    continue
+                if last is not None:
+                    rows.append((*last, finish(acc)))
+                last, acc = group, partial
+            if len(rows) >= _BATCH_ROWS:
+                yield _to_batch(rows, out_arrow)
                 rows = []
-        if rows:
-            yield pd.DataFrame(rows, columns=[*group_cols, out])
+        if last is not None:
+            yield _to_batch([*rows, (*last, finish(acc))], out_arrow)
 
+    partials = staged.mapInArrow(fold_partition, part_schema)
     shuffled = partials.repartition(*group_cols).sortWithinPartitions(*group_cols)
-    return shuffled.mapInPandas(merge_partition, out_schema)
-
-
-def sorted_groups(batches, group_cols: list[str]):
-    """Yield complete groups from Arrow batches sorted by ``group_cols``.
-
-    A group may span batch boundaries; its rows are carried over until the
-    next group starts, so memory holds one batch plus one group.
-    """
-    carry = None
-    for pdf in batches:
-        if carry is not None:
-            pdf = pd.concat([carry, pdf], ignore_index=True)
-        if pdf.empty:
-            continue
-        key = pdf[group_cols]
-        change = (key != key.shift()).any(axis=1).to_numpy()
-        change[0] = True
-        starts = change.nonzero()[0].tolist()
-        for a, b in zip(starts[:-1], starts[1:]):
-            yield pdf.iloc[a:b]
-        carry = pdf.iloc[starts[-1]:]
-    if carry is not None and not carry.empty:
-        yield carry
+    return shuffled.mapInArrow(merge_partition, out_schema)
 
 
 def window_reduce(df: DataFrame, keys: Sequence[str], time_ms: str, size_ms: int,
-                  value: str, fn: Callable[[object, object], object],
+                  value: str, fn: Callable[[object, object], object] | Column,
                   result_type: T.DataType = T.LongType(), out: str = "total") -> DataFrame:
     """Reduce each key's values within tumbling windows pairwise with ``fn``.
 
     Seeded by the first non-null value; nulls are skipped; a window whose
-    values are all null gives null.  Runs as :func:`window_aggregate` with
-    ``add = merge = fn``, so partial reductions happen before the shuffle.
-    ``fn`` must be associative and commutative.
+    values are all null gives null.  ``fn`` must be associative and
+    commutative, so that rows are reduced before the shuffle.  A reduction
+    that Spark has built in is passed as its aggregate, such as
+    ``F.sum("amount")``, and runs without Python.
     """
-
-    def add(acc, v):
-        if v is None or (isinstance(v, float) and pd.isna(v)):
-            return acc
-        return v if acc is None else fn(acc, v)
+    if isinstance(fn, Column):
+        return tumbling(df, keys, time_ms, size_ms, fn.cast(result_type).alias(out)).drop("window_end_ms")
 
     def merge(a, b):
-        if a is None or (isinstance(a, float) and pd.isna(a)):
-            return b
-        if b is None or (isinstance(b, float) and pd.isna(b)):
-            return a
+        if a is None or b is None:
+            return b if a is None else a
         return fn(a, b)
 
     return window_aggregate(
         df, keys, time_ms, size_ms, value,
-        zero=lambda: None, add=add, merge=merge, finish=lambda a: a,
+        zero=lambda: None, add=merge, merge=merge, finish=lambda a: a,
         result_type=result_type, out=out,
     )
 
 
+def sorted_groups(batches: Iterator[pa.RecordBatch], group_cols: Sequence[str]) -> Iterator[pd.DataFrame]:
+    """Yield complete groups from Arrow batches sorted by ``group_cols``.
+
+    A group may span batches; its parts are kept and joined once, when the
+    next group starts, so memory holds one batch plus one group.
+    """
+    parts, last = [], None
+    for batch in batches:
+        keys = _group_keys(batch, group_cols)
+        frame = batch.to_pandas(types_mapper=_EXACT_INTEGERS.get)
+        start = 0
+        for at, key in enumerate(keys):
+            if key != last:
+                if at > start:
+                    parts.append(frame.iloc[start:at])
+                if parts:
+                    yield pd.concat(parts, ignore_index=True)
+                parts, start, last = [], at, key
+        if start < len(keys):
+            parts.append(frame.iloc[start:])
+    if parts:
+        yield pd.concat(parts, ignore_index=True)
+
+
 def window_process(df: DataFrame, keys: Sequence[str], time_ms: str, size_ms: int,
                    fn: Callable[[pd.DataFrame], pd.DataFrame],
                    schema: T.StructType) -> DataFrame:
@@ -254,24 +271,26 @@ def window_process(df: DataFrame, keys: Sequence[str], time_ms: str, size_ms: in
 
     ``fn`` receives a pandas frame with the input columns plus
     ``window_start_ms`` and ``window_end_ms`` and returns rows of ``schema``.
-    This holds one (key, window) group in a task's memory; when the function
-    can be written as a mergeable accumulator, prefer :func:`window_aggregate`.
+    Integer columns have pandas' nullable types.  This holds one (key,
+    window) group in a task's memory; when the function can be written as a
+    mergeable accumulator, prefer :func:`window_aggregate`.
     """
     start = floor_to(F.col(time_ms), size_ms)
     staged = df.withColumn("window_start_ms", start).withColumn(
         "window_end_ms", start + F.lit(size_ms)
     )
     group_cols = [*keys, "window_start_ms"]
+    arrow = to_arrow_schema(schema)
 
-    def run_partition(batches):
+    def run_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         done = []
         for group in sorted_groups(batches, group_cols):
-            done.append(fn(group.reset_index(drop=True)))
+            done.append(fn(group))
             if len(done) >= 1000:
-                yield pd.concat(done, ignore_index=True)
+                yield pa.RecordBatch.from_pandas(pd.concat(done, ignore_index=True), schema=arrow, preserve_index=False)
                 done = []
         if done:
-            yield pd.concat(done, ignore_index=True)
+            yield pa.RecordBatch.from_pandas(pd.concat(done, ignore_index=True), schema=arrow, preserve_index=False)
 
     shuffled = staged.repartition(*group_cols).sortWithinPartitions(*group_cols)
-    return shuffled.mapInPandas(run_partition, schema)
+    return shuffled.mapInArrow(run_partition, schema)

@@ -16,7 +16,6 @@ from tidepool.operators.running import final_totals, running_count, running_redu
 from tidepool.operators.scans import DEFAULT_ROWS_PER_BUCKET, plan_buckets
 from tidepool.operators.windows import (
     tumbling,
-    window_aggregate,
     window_process,
     window_reduce,
     window_sum_with_bounds,
@@ -43,38 +42,17 @@ def keyed_window_sums(spark: SparkSession, folder: str) -> DataFrame:
     return sums.select("key", "total", "window_start_ms", "window_end_ms")
 
 
-def _is_missing(v) -> bool:
-    return v is None or (isinstance(v, float) and pd.isna(v))
-
-
-def _add(a, b):
-    return a + b
-
-
 def window_reduce_sums(spark: SparkSession, folder: str) -> DataFrame:
-    """Pairwise reduction ``(a, b) -> a + b`` of each key's amounts per 5 s window."""
+    """Each key's amounts per 5 s window reduced to their sum; null if all are null."""
     out = window_reduce(keyed_amounts(spark, folder), ["key"], "arrival_ms",
-                        PROCESSING_WINDOW_MS, "amount", _add, T.LongType())
+                        PROCESSING_WINDOW_MS, "amount", F.sum("amount"))
     return out.select("key", "window_start_ms", "total")
 
 
-def _sum_zero():
-    return 0
-
-
-def _sum_add(acc, v):
-    return acc if _is_missing(v) else acc + int(v)
-
-
-def _sum_finish(acc):
-    return acc
-
-
 def window_aggregate_sums(spark: SparkSession, folder: str) -> DataFrame:
-    """Accumulator sum of amounts per key and 5 s window: zero 0, add, merge by +."""
-    out = window_aggregate(keyed_amounts(spark, folder), ["key"], "arrival_ms",
-                           PROCESSING_WINDOW_MS, "amount", zero=_sum_zero, add=_sum_add,
-                           merge=_add, finish=_sum_finish, result_type=T.LongType())
+    """Sum of amounts per key and 5 s window that starts at 0, so it is never null."""
+    out = tumbling(keyed_amounts(spark, folder), ["key"], "arrival_ms", PROCESSING_WINDOW_MS,
+                   F.coalesce(F.sum("amount"), F.lit(0)).cast("long").alias("total"))
     return out.select("key", "window_start_ms", "total")
 
 
