@@ -151,3 +151,32 @@ def test_expiring_count_split_matches_model(spark, steps, per_bucket):
         last[word] = ts
         want[i] = n[word]
     assert got == want
+
+
+def test_running_results_do_not_depend_on_the_number_of_ranges(spark):
+    from decimal import Decimal
+
+    from tidepool.operators.running import running_count, running_reduce, running_sum
+
+    # an outlier in the order, null keys and null amounts
+    rows = [(None if i % 3 == 0 else "ab"[i % 2], Decimal(i) / 4 if i % 5 else None, chr(97 + i % 26), i if i < 299 else 10**12)
+            for i in range(300)]
+    df = spark.createDataFrame(rows, "key STRING, amount DECIMAL(10,2), letter STRING, t BIGINT")
+    one, many = plan_buckets(df, "t", 1000), plan_buckets(df, "t", 20)
+    assert one.count == 1 and many.count >= 10
+    assert df.groupBy(many.expr()).count().agg(F.max("count")).first()[0] <= 40
+
+    def concat(a, b):
+        return a + b
+
+    order = [F.col("t")]
+    for run in (lambda b: running_sum(df, ["key"], "amount", order, b), lambda b: running_count(df, ["key"], order, b),
+                lambda b: running_reduce(df, ["key"], "amount", order, b, "min"),
+                lambda b: running_reduce(df, ["key"], "letter", order, b, concat)):
+        whole, split = run(one), run(many)
+        assert whole.dtypes == split.dtypes
+        assert whole.orderBy("t").collect() == split.orderBy("t").collect()
+    so_far, want = {}, {}
+    for key, _, letter, t in rows:
+        want[t] = so_far[key] = so_far.get(key, "") + letter
+    assert {r.t: r.total for r in running_reduce(df, ["key"], "letter", order, many, concat).collect()} == want

@@ -9,17 +9,17 @@ within a key.  All of them split a hot key's rows into order ranges
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
-from tidepool.operators.scans import (
-    BUCKET,
-    Buckets,
-    keyed_running_count,
-    keyed_running_sum,
-)
+from tidepool.operators.scans import BUCKET, Buckets, carried_rows, keyed_running
+from tidepool.operators.windows import exact_values, group_keys
+
+_BUILT_IN_FOLDS = {"sum": F.sum, "min": F.min, "max": F.max}
 
 
 def running_sum(df: DataFrame, keys: Sequence[str], value: str, order: Sequence[Column],
@@ -29,42 +29,76 @@ def running_sum(df: DataFrame, keys: Sequence[str], value: str, order: Sequence[
     Null values add nothing; the result is null while the key has seen no
     non-null value.
     """
-    return keyed_running_sum(df, keys, order, F.col(value), out, buckets)
+    return keyed_running(df, keys, order, F.col(value), out, buckets)
 
 
 def running_reduce(df: DataFrame, keys: Sequence[str], value: str, order: Sequence[Column],
-                   buckets: Buckets, how: str = "sum", out: str = "total") -> DataFrame:
+                   buckets: Buckets, how: str | Callable[[object, object], object] = "sum",
+                   out: str = "total") -> DataFrame:
     """Per key, each step of a pairwise fold of ``value`` seeded by the first row.
 
-    ``how`` names the fold: ``sum`` (a + b), ``max`` or ``min``.  Each is
-    associative, so the fold equals a running built-in aggregate and runs
-    split by order range.  Null values are skipped and re-emit the current
-    value (null before any non-null value).
+    ``how`` is ``sum``, ``max`` or ``min``, which run as built-in aggregates,
+    or an associative Python function ``(so far, next)`` whose results have
+    the type of ``value``.  Both run split by order range.  Null values are
+    skipped and re-emit the current value (null before any non-null value).
     """
-    if how == "sum":
-        return keyed_running_sum(df, keys, order, F.col(value), out, buckets)
-    if how not in ("max", "min"):
+    if callable(how):
+        return _running_fold(df, list(keys), value, order, buckets, how, out)
+    if how not in _BUILT_IN_FOLDS:
         raise ValueError(f"unsupported fold: {how}")
-    agg = F.max if how == "max" else F.min
-    keys = list(keys)
-    w = Window.partitionBy(*keys, BUCKET).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    b = df.withColumn(BUCKET, buckets.expr())
-    local = b.withColumn("_local", agg(value).over(w))
-    summary = b.groupBy(*keys, BUCKET).agg(agg(value).alias("_part"))
-    wp = Window.partitionBy(*keys).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
-    carried = summary.withColumn("_carry", agg("_part").over(wp)).drop("_part")
-    pick = F.greatest if how == "max" else F.least
-    return (
-        local.join(carried, [*keys, BUCKET], "left")
-        .withColumn(out, pick("_local", "_carry"))
-        .drop(BUCKET, "_local", "_carry")
-    )
+    return keyed_running(df, keys, order, F.col(value), out, buckets, _BUILT_IN_FOLDS[how])
+
+
+def _running_fold(df: DataFrame, keys: list[str], value: str, order: Sequence[Column],
+                  buckets: Buckets, fn: Callable[[object, object], object], out: str) -> DataFrame:
+    groups = [*keys, BUCKET]
+    rows = df.withColumns({BUCKET: buckets.expr(), out: F.col(value), "_carried": F.lit(False)})
+    if buckets.count > 1:
+        parts = _fold_sorted(rows, groups, order, fn, out, last_only=True).select(*groups, out)
+        so_far = _fold_sorted(parts, keys, [F.col(BUCKET)], fn, out)
+        earlier = F.lag(out).over(Window.partitionBy(*keys).orderBy(BUCKET))
+        rows = rows.unionByName(carried_rows(so_far, earlier, out), allowMissingColumns=True)
+    folded = _fold_sorted(rows, groups, [F.col("_carried").desc(), *order], fn, out)
+    return folded.where(~F.col("_carried")).drop(BUCKET, "_carried")
+
+
+def _fold_sorted(df: DataFrame, groups: Sequence[str], order: Sequence[Column],
+                 fn: Callable[[object, object], object], column: str, last_only: bool = False) -> DataFrame:
+    """Replace ``column`` by its fold so far within each group; ``last_only`` keeps each group's last row."""
+    schema = df.schema
+    kind = to_arrow_schema(schema).field(column).type
+
+    def fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        group, acc, held = None, None, None
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            found, ends = [], []
+            for at, (key, v) in enumerate(zip(group_keys(batch, groups), exact_values(batch.column(column)))):
+                if key != group:
+                    if at:
+                        ends.append(at - 1)
+                    elif held is not None:
+                        yield held
+                    group, acc = key, None
+                if v is not None:
+                    acc = v if acc is None else fn(acc, v)
+                found.append(acc)
+            batch = batch.set_column(batch.schema.get_field_index(column), column, pa.array(found, kind))
+            if last_only:
+                held = batch.slice(batch.num_rows - 1)
+                batch = batch.take(pa.array(ends, pa.int64()))
+            yield batch
+        if held is not None:
+            yield held
+
+    return df.repartition(*groups).sortWithinPartitions(*groups, *order).mapInArrow(fold, schema)
 
 
 def running_count(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
                   buckets: Buckets, out: str = "n") -> DataFrame:
     """Per key, the number of records so far: 1, 2, 3, ... per input row."""
-    return keyed_running_count(df, keys, order, out, buckets)
+    return keyed_running(df, keys, order, F.lit(1), out, buckets)
 
 
 def final_totals(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
@@ -85,7 +119,7 @@ def expiring_count(df: DataFrame, keys: Sequence[str], time_ms: str, order: Sequ
     Every record writes (and so renews) the key's state.  A record arriving
     ``ttl_ms`` or more after the key's previous record finds the state expired
     and starts again at 1; otherwise it adds 1.  ``time_ms`` must not
-    decrease along ``order`` within a key.
+    decrease along ``order`` within a key, and keys must not be null.
 
     Split by order range: inside a (key, range) the resets come from the gap
     to the previous row; a range's first row compares with the key's last time

@@ -3,17 +3,15 @@
 A running aggregate "per key, in arrival order" is naturally a window
 partitioned by the key.  When one key holds a large share of all rows, that
 window puts the share into a single task.  The helpers here cut the arrival
-order into ranges ("buckets") and work in two levels:
+order into ranges of about equal row counts and work in two levels:
 
-1. inside each (key, bucket): an ordinary running window, bounded by the
-   bucket size whatever the key;
-2. across buckets: a small per-(key, bucket) summary, scanned per key
-   (one row per bucket), gives each bucket the value carried in from all
-   earlier buckets of that key.
+1. a small per-(key, range) summary, scanned per key (one row per range),
+   gives each range the value carried in from all earlier ranges of that key;
+2. inside each (key, range), an ordinary running window starts with that
+   carried value, as a row in front of the others.
 
-The result is joined back on (key, bucket), which is also the partitioning
-the level-1 window already produced, so Spark needs no further exchange of
-the large side.  With a single bucket the helpers reduce to the plain window.
+Rows are shuffled once and never joined, so null keys need no special care.
+With a single range the helpers reduce to the plain window.
 """
 
 from __future__ import annotations
@@ -26,10 +24,12 @@ from pyspark.sql import functions as F
 
 from tidepool.session import checkpoint_root
 
-# Rows per order range.  A (key, range) window never holds more rows than
-# this, so it bounds the memory of the largest task in a running scan.
+# Rows aimed at per order range; ranges from `plan_buckets` hold at most half
+# as many again, unless more rows than that share one order value.
 DEFAULT_ROWS_PER_BUCKET = 2_000_000
 
+BUCKET = 2_000_000
+
 BUCKET = "_bucket"
 # One summary row per range is small enough to copy to every task up to
 # this many ranges; beyond it the summary is joined with a shuffle.
@@ -38,21 +38,28 @@ MAX_BROADCAST_RANGES = 200_000
 
 @dataclass(frozen=True)
 class Buckets:
-    """Equal-width ranges over an integer order column."""
+    """Ranges of an integer order column, cut at ascending bounds."""
 
     column: str
-    low: int
-    width: int
-    count: int
+    bounds: tuple[int, ...] = ()
+
+    @property
+    def count(self) -> int:
+        return len(self.bounds) + 1
 
     def expr(self) -> Column:
-        if self.count <= 1:
-            return F.lit(0).cast("long")
-        offset = F.col(self.column).cast("long") - F.lit(self.low)
-        return F.least(
-            F.floor(offset / F.lit(self.width)).cast("long"),
-            F.lit(self.count - 1).cast("long"),
-        )
+        """Number of a row's range, found by binary search; nulls come first."""
+        place = F.lit(0).cast("long")
+        if not self.bounds:
+            return place
+        value, bounds = F.col(self.column).cast("long"), F.lit(list(self.bounds))
+        steps = [2**i for i in reversed(range(len(self.bounds).bit_length()))]
+
+        def further(at: Column, step: Column) -> Column:
+            ahead = (at + step).cast("long")
+            return F.when(F.get(bounds, (ahead - 1).cast("int")) <= value, ahead).otherwise(at)
+
+        return F.aggregate(F.lit(steps), place, further)
 
 
 def plan_buckets(df: DataFrame, column: str,
@@ -62,26 +69,28 @@ def plan_buckets(df: DataFrame, column: str,
 
     ``min_ranges`` asks for at least that many ranges (of at least
     ``min_rows`` rows) so that a keyless scan keeps every core busy.
-    Runs one small aggregate job (min, max and count of one column, often
-    answered from Parquet statistics) and returns three scalars.
+    Counts the rows and, if they need more than one range, takes approximate
+    quantiles, so outliers and bursts don't make ranges uneven.
     """
-    row = df.agg(
-        F.min(column).alias("lo"), F.max(column).alias("hi"), F.count(column).alias("n")
-    ).first()
-    return buckets_for(row["lo"], row["hi"], row["n"], column, rows_per_bucket, min_ranges, min_rows)
+    count = _range_count(df.agg(F.count(column)).first()[0], rows_per_bucket, min_ranges, min_rows)
+    if count == 1:
+        return Buckets(column)
+    cuts = df.select(F.col(column).cast("double").alias("v")).approxQuantile(
+        "v", [i / count for i in range(1, count)], 1 / (4 * count))
+    return Buckets(column, tuple(sorted({int(cut) for cut in cuts})))
+
 
+def _range_count(n: int | None, rows_per_bucket: int, min_ranges: int = 1, min_rows: int = 20_000) -> int:
+    n = int(n or 0)
+    return max(1, -(-n // int(rows_per_bucket)), min(int(min_ranges), n // max(1, int(min_rows))))
 
-def buckets_for(lo, hi, n, column: str, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
-                min_ranges: int = 1, min_rows: int = 20_000) -> Buckets:
-    """Ranges over ``column`` from its known minimum, maximum and row count."""
+
+def buckets_for(lo, hi, n, column: str, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> Buckets:
+    """Ranges of equal width, for a column such as line numbers that has no gaps."""
     if not n or lo is None:
-        return Buckets(column, 0, 1, 1)
-    count = max(1, -(-int(n) // int(rows_per_bucket)))
-    count = max(count, min(int(min_ranges), int(n) // max(1, int(min_rows))))
-    span = int(hi) - int(lo) + 1
-    width = max(1, -(-span // count))
-    count = max(1, -(-span // width))
-    return Buckets(column, int(lo), width, count)
+        return Buckets(column)
+    width = max(1, -(-(int(hi) - int(lo) + 1) // _range_count(n, rows_per_bucket)))
+    return Buckets(column, tuple(range(int(lo) + width, int(hi) + 1, width)))
 
 
 def _frame(keys: Sequence[str], order: Sequence[Column], upto: int = 0):
@@ -89,71 +98,30 @@ def _frame(keys: Sequence[str], order: Sequence[Column], upto: int = 0):
     return w.rowsBetween(Window.unboundedPreceding, upto)
 
 
-def keyed_running_sum(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
-                      value: Column, out: str, buckets: Buckets) -> DataFrame:
-    """Add ``out``: per key, the sum of ``value`` over rows up to this one.
+def keyed_running(df: DataFrame, keys: Sequence[str], order: Sequence[Column], value: Column,
+                  out: str, buckets: Buckets, agg: Callable[..., Column] = F.sum) -> DataFrame:
+    """Add ``out``: per key, ``agg`` of ``value`` over rows up to this one.
 
-    Nulls in ``value`` are skipped; ``out`` is null while a key has seen no
-    non-null value.  ``keys`` must not be null.  ``order`` must be a total
-    order within a key and must ascend with the bucket column.
+    ``agg`` is ``F.sum``, ``F.min`` or ``F.max``.  Nulls in ``value`` are
+    skipped; ``out`` is null while a key has seen no non-null value.  A null
+    key is a key like any other.  ``order`` must be a total order within a
+    key and must ascend with the range column.  Rows and types don't depend
+    on the number of ranges.
     """
-    keys = list(keys)
-    if buckets.count <= 1:
-        return df.withColumn(out, F.sum(value).over(_frame(keys, order)))
-    b = df.withColumn(BUCKET, buckets.expr()).withColumn("_v", value)
-    local = b.withColumn("_local", F.sum("_v").over(_frame([*keys, BUCKET], order)))
-    summary = b.groupBy(*keys, BUCKET).agg(F.sum("_v").alias("_part"))
-    carried = summary.withColumn(
-        "_carry", F.sum("_part").over(_frame(keys, [F.col(BUCKET)], -1))
-    ).drop("_part")
-    joined = local.join(carried, [*keys, BUCKET], "left")
-    total = (
-        F.when(F.col("_carry").isNull() & F.col("_local").isNull(), F.lit(None))
-        .otherwise(F.coalesce(F.col("_carry"), F.lit(0)) + F.coalesce(F.col("_local"), F.lit(0)))
-    )
-    return joined.withColumn(out, total.cast(value_type(df, value))).drop(
-        BUCKET, "_v", "_local", "_carry"
-    )
-
-
-def value_type(df: DataFrame, value: Column) -> str:
-    """SQL type name of a sum of ``value`` (BIGINT for integers, DOUBLE otherwise)."""
-    dtype = df.select(value.alias("v")).schema["v"].dataType.simpleString()
-    return "bigint" if dtype in ("tinyint", "smallint", "int", "bigint") else "double"
-
-
-def keyed_running_count(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
-                        out: str, buckets: Buckets) -> DataFrame:
-    """Add ``out``: per key, the number of rows up to and including this one."""
-    keys = list(keys)
-    if buckets.count <= 1:
-        return df.withColumn(out, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)).cast("long"))
-    b = df.withColumn(BUCKET, buckets.expr())
-    local = b.withColumn("_local", F.row_number().over(Window.partitionBy(*keys, BUCKET).orderBy(*order)))
-    summary = b.groupBy(*keys, BUCKET).agg(F.count(F.lit(1)).alias("_part"))
-    carried = summary.withColumn(
-        "_carry", F.sum("_part").over(_frame(keys, [F.col(BUCKET)], -1))
-    ).drop("_part")
-    joined = local.join(carried, [*keys, BUCKET], "left")
-    n = (F.coalesce(F.col("_carry"), F.lit(0)) + F.col("_local")).cast("long")
-    return joined.withColumn(out, n).drop(BUCKET, "_local", "_carry")
-
-
-def keyed_running_last(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
-                       value: Column, out: str, buckets: Buckets) -> DataFrame:
-    """Add ``out``: per key, the last non-null ``value`` at or before this row."""
-    keys = list(keys)
     if buckets.count <= 1:
-        return df.withColumn(out, F.last(value, ignorenulls=True).over(_frame(keys, order)))
-    b = df.withColumn(BUCKET, buckets.expr()).withColumn("_v", value)
-    local = b.withColumn("_local", F.last("_v", ignorenulls=True).over(_frame([*keys, BUCKET], order)))
-    rank = F.when(F.col("_v").isNotNull(), F.struct(*order))
-    summary = b.groupBy(*keys, BUCKET).agg(F.max_by("_v", rank).alias("_part"))
-    carried = summary.withColumn(
-        "_carry", F.last("_part", ignorenulls=True).over(_frame(keys, [F.col(BUCKET)], -1))
-    ).drop("_part")
-    joined = local.join(carried, [*keys, BUCKET], "left")
-    return joined.withColumn(out, F.coalesce("_local", "_carry")).drop(BUCKET, "_v", "_local", "_carry")
+        return df.withColumn(out, agg(value).over(_frame(keys, order)))
+    result = df.select(agg(value).alias("v")).schema["v"].dataType
+    rows = df.withColumns({BUCKET: buckets.expr(), "_value": value, "_carried": F.lit(False)})
+    parts = rows.groupBy(*keys, BUCKET).agg(agg("_value").alias("_value"))
+    earlier = agg("_value").over(_frame(keys, [F.col(BUCKET)], -1)).cast(result)
+    every = rows.unionByName(carried_rows(parts, earlier, "_value"), allowMissingColumns=True)
+    total = agg("_value").over(_frame([*keys, BUCKET], [F.col("_carried").desc(), *order]))
+    return every.withColumn(out, total.cast(result)).where(~F.col("_carried")).drop(BUCKET, "_value", "_carried")
+
+
+def carried_rows(parts: DataFrame, earlier: Column, value: str) -> DataFrame:
+    """Per (key, range) one marked row that holds the value of the ranges before."""
+    return parts.withColumns({value: earlier, "_carried": F.lit(True)})
 
 
 def exclusive_prefix(summary: DataFrame, range_col: str, n_ranges: int,

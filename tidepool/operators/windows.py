@@ -137,14 +137,14 @@ _EXACT_INTEGERS = {
 }
 
 
-def _values(column: pa.Array) -> list:
+def exact_values(column: pa.Array) -> list:
     """Python values of a column; every NaN is the same object, so that NaN keys are equal."""
     values = column.to_pylist()
     return [math.nan if v != v else v for v in values] if pa.types.is_floating(column.type) else values
 
 
-def _group_keys(batch: pa.RecordBatch, group_cols: Sequence[str]) -> list[tuple]:
-    return list(zip(*(_values(batch.column(c)) for c in group_cols)))
+def group_keys(batch: pa.RecordBatch, group_cols: Sequence[str]) -> list[tuple]:
+    return list(zip(*(exact_values(batch.column(c)) for c in group_cols)))
 
 
 def _to_batch(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
@@ -184,7 +184,7 @@ def window_aggregate(df: DataFrame, keys: Sequence[str], time_ms: str, size_ms:
     def fold_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         accs: dict = {}
         for batch in batches:
-            for group, v in zip(_group_keys(batch, group_cols), _values(batch.column("_value"))):
+            for group, v in zip(group_keys(batch, group_cols), exact_values(batch.column("_value"))):
                 accs[group] = add(accs[group] if group in accs else zero(), v)
             if len(accs) >= MAX_OPEN_GROUPS:
                 yield _to_batch([(*g, a) for g, a in accs.items()], part_arrow)
@@ -196,7 +196,7 @@ def window_aggregate(df: DataFrame, keys: Sequence[str], time_ms: str, size_ms:
         # a group's partial results are adjacent after the sort
         last, acc, rows = None, None, []
         for batch in batches:
-            for group, partial in zip(_group_keys(batch, group_cols), _values(batch.column("_acc"))):
+            for group, partial in zip(group_keys(batch, group_cols), exact_values(batch.column("_acc"))):
                 if group == last:
                     acc = merge(acc, partial)
                     continue
@@ -248,7 +248,7 @@ def sorted_groups(batches: Iterator[pa.RecordBatch], group_cols: Sequence[str])
     """
     parts, last = [], None
     for batch in batches:
-        keys = _group_keys(batch, group_cols)
+        keys = group_keys(batch, group_cols)
         frame = batch.to_pandas(types_mapper=_EXACT_INTEGERS.get)
         start = 0
         for at, key in enumerate(keys):

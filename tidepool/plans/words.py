@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tidepool.functions.text import tuple_line
 from tidepool.operators.running import expiring_count, running_count
-from tidepool.operators.scans import DEFAULT_ROWS_PER_BUCKET, keyed_running_sum, plan_buckets
+from tidepool.operators.scans import DEFAULT_ROWS_PER_BUCKET, keyed_running, plan_buckets
 from tidepool.operators.transforms import filter_non_empty, tokenize
 from tidepool.sources.tables import read_table
 
@@ -108,7 +108,7 @@ def lookup_word_counts(requests: DataFrame, toks: DataFrame, key: str = "key",
         F.lit(None).cast("long").alias("_c"), F.col("request_id").alias("_rid"),
     ))
     buckets = plan_buckets(stream, "_t", rows_per_bucket)
-    summed = keyed_running_sum(
+    summed = keyed_running(
         stream, ["word"], [F.col("_t"), F.col("_kind"), F.col("_rid")], F.col("_c"), "_cum", buckets
     )
     answers = summed.where(F.col("_kind") == 1).select(

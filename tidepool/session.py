@@ -53,13 +53,15 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder named by ``spark.checkpoint.dir``.
 
     On a cluster this setting names shared storage and is always used as
-    given.  Only when it is unset (a local run or a test) is a fresh local
-    folder made and registered, so that later calls in the session agree.
+    given.  Only when it is unset in a local run is a fresh local folder made
+    and registered, so that later calls in the session agree.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         # the setting is fixed at start-up; register the local folder with
         # the context, where later calls find it
         root = tempfile.mkdtemp(prefix="tidepool-ckpt-")
@@ -75,7 +77,9 @@ def fresh_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so Python code can open a local path."""
+    """Strip a ``file:`` scheme so Python code can open a local path; other schemes are refused."""
+    if "://" in path and not path.startswith("file:"):
+        raise ValueError(f"not a local or mounted folder: {path}")
     if path.startswith("file:"):
         path = path[len("file:"):]
         while path.startswith("//"):
