@@ -124,7 +124,7 @@ def shingle_hashes(words: np.ndarray, size: int = SHINGLE_WORDS) -> np.ndarray:
     return mix(total)
 
 
-def slices(texts: pa.Array, limit: int = 1 << 22) -> Iterator[pa.Array]:
+def slices(texts: pa.Array, limit: int = 1 << 20) -> Iterator[pa.Array]:
     """A text column in runs of rows of up to `limit` bytes; a longer text is a run of its own."""
     lengths = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False).astype(np.int64))
     begin = 0
