@@ -73,13 +73,14 @@ def test_topic_records_encoding(spark):
 
 
 @pytest.mark.parametrize("ask", [lambda df: df.count(), lambda df: df.select("item_id").collect()])
-def test_bad_csv_line_fails_whatever_is_read(spark, tmp_path, ask):
+@pytest.mark.parametrize("line", ["x,11", "", "1", "1,2,3"])
+def test_bad_csv_line_fails_whatever_is_read(spark, tmp_path, ask, line):
     from pyspark.sql import types as T
 
     from tidepool.sources.csv import read_positional_csv
 
     path = tmp_path / "bad.csv"
-    path.write_text("1,10\nx,11\n")
+    path.write_text(f"1,10\n{line}\n2,12\n")
     schema = T.StructType([T.StructField("user_id", T.LongType()), T.StructField("item_id", T.LongType())])
     with pytest.raises(Exception):
         ask(read_positional_csv(spark, str(path), schema))
