@@ -209,3 +209,62 @@ def test_late_partition_and_late_replay_lose_and_double_nothing(spark, tmp_path)
         spark.createDataFrame(numbers, "n long, arrival_ms long").coalesce(1).write.mode("append").parquet(f"{tmp_path}/n")
         run_available(distinct_values_writer(spark.readStream.schema("n long, arrival_ms long").parquet(f"{tmp_path}/n"), f"{tmp_path}/counts", f"{tmp_path}/c3"))
     assert {tuple(r) for r in read_distinct_values(spark, f"{tmp_path}/counts").collect()} == {(1, 0, 2), (2, 90_000_000, 1), (3, 5, 1)}
+
+
+def test_file_edited_in_place_is_logged_whole_at_each_change(spark, tmp_path):
+    import os
+
+    from tidepool.streaming.journal import append_if_changed
+
+    path, log = tmp_path / "rules.txt", str(tmp_path / "edits")
+    for ms, text in ((1_000, "odd 2\neven 3"), (1_000, "odd 2\neven 3"), (2_000, "odd 2"), (3_000, "odd 2")):
+        path.write_text(text)
+        os.utime(path, ns=(ms * 1_000_000, ms * 1_000_000))
+        append_if_changed(spark, str(path), log)
+    got = sorted(tuple(r) for r in spark.read.parquet(log).select("version_ms", "line_no", "value").collect())
+    assert got == [(1_000, 1, "odd 2"), (1_000, 2, "even 3"), (2_000, 1, "odd 2"), (3_000, 1, "odd 2")]
+
+
+def test_watch_polls_at_its_interval(spark, tmp_path):
+    from tidepool.streaming.journal import edited_file_writer
+
+    path, log = tmp_path / "polled.txt", str(tmp_path / "polls")
+    path.write_text("odd 2")
+    query = edited_file_writer(spark, str(path), log, str(tmp_path / "ck-polls"), poll="1 second").start()
+    try:
+        for text in ("odd 2", "odd 5"):
+            path.write_text(text)
+            done = query.lastProgress["batchId"] if query.lastProgress else 0
+            while query.isActive and (not query.lastProgress or query.lastProgress["batchId"] < done + 2):
+                query.awaitTermination(0.2)
+    finally:
+        query.stop()
+    assert {r.value for r in spark.read.parquet(log).collect()} == {"odd 2", "odd 5"}
+
+
+def test_replayed_batch_uses_the_rules_of_its_first_run(spark, tmp_path):
+    from tidepool.streaming.rules import live_rules_asof_batch_fn, live_rules_batch_fn
+
+    batch = spark.createDataFrame([(1, 5_000), (2, 6_000)], "n long, arrival_ms long")
+    for make in (live_rules_batch_fn, live_rules_asof_batch_fn):
+        versions = [(1_000, 1, "odd 2")]
+        sink = str(tmp_path / make.__name__)
+        process = make(lambda: spark.createDataFrame(versions, "version_ms long, line_no int, value string"), sink)
+        process(batch, 0)
+        versions.append((2_000, 1, "odd 5"))  # logged late
+        process(batch, 0)
+        process(batch, 1)
+        got = {r.batch_id: r.result for r in spark.read.parquet(sink).where("n = 1").collect()}
+        assert got == {0: 2.0, 1: 5.0}
+
+
+def test_late_words_are_counted(spark, tmp_path):
+    use_rocksdb_state(spark)
+    # the last line is an hour older than those before it
+    table = spark.createDataFrame([(0, 9_000_000, "a"), (1, 9_000_100, "a"), (2, 9_005_000, "b"), (3, 9_005_100, "b"),
+                                   (4, 9_009_000, "b"), (5, 5_400_000, "c a")], SCHEMA)
+    sink = str(tmp_path / "late-words")
+    _restart_run(spark, tmp_path, table, lambda s, c: sw.expiring_counts(s).writeStream.format(
+        "parquet").option("path", sink).option("checkpointLocation", c), 6)
+    got = sorted(tuple(r) for r in spark.read.parquet(sink).select("line_id", "word", "n").collect())
+    assert got == [(0, "a", 1), (1, "a", 2), (2, "b", 1), (3, "b", 2), (4, "b", 1), (5, "a", 1), (5, "c", 1)]

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from tidepool.streaming.runner import read_saved
+
 
 def journal_writer(lines: DataFrame, path: str, checkpoint: str) -> DataStreamWriter:
     """Tag every line with ``one = 1`` and append it to a Parquet journal.
@@ -36,17 +38,36 @@ def watch_text_files(spark: SparkSession, folder: str) -> DataFrame:
     not read a version twice.  Run it on a processing-time trigger of the
     poll interval (for example 300 s).
     """
-    files = (
-        spark.readStream.format("text").option("wholetext", "true")
-        .load(folder)
-        .select("value", F.col("_metadata.file_modification_time").alias("_mtime"))
-    )
-    return files.select(
+    return _numbered_lines(spark.readStream.format("text").option("wholetext", "true").load(folder))
+
+
+def _numbered_lines(files: DataFrame) -> DataFrame:
+    return files.select("value", F.col("_metadata.file_modification_time").alias("_mtime")).select(
         F.unix_millis("_mtime").alias("version_ms"),
         F.posexplode(F.split("value", "\n", -1)).alias("_pos", "value"),
     ).select("version_ms", (F.col("_pos") + 1).cast("int").alias("line_no"), "value")
 
 
+def append_if_changed(spark: SparkSession, path: str, log: str) -> None:
+    """Append the file at ``path``, whole, to the Parquet ``log`` unless its modification time is there already."""
+    lines = _numbered_lines(spark.read.text(path, wholetext=True))
+    seen = read_saved(spark, log)
+    if seen is not None:
+        lines = lines.join(F.broadcast(seen.select("version_ms").distinct()), "version_ms", "left_anti")
+    # one small file, written as a single part: a version is logged as a whole or not at all
+    lines.coalesce(1).write.mode("append").parquet(log)
+
+
+def edited_file_writer(spark: SparkSession, path: str, log: str, checkpoint: str,
+                       poll: str = "300 seconds") -> DataStreamWriter:
+    """Watch one small file that is edited in place: every ``poll``, read it again and log it if it changed."""
+    ticks = spark.readStream.format("rate").option("rowsPerSecond", 1).load()
+    return (
+        ticks.writeStream.trigger(processingTime=poll).option("checkpointLocation", checkpoint)
+        .foreachBatch(lambda batch, batch_id: append_if_changed(batch.sparkSession, path, log))
+    )
+
+
 def watch_writer(versions: DataFrame, path: str, checkpoint: str) -> DataStreamWriter:
     """Append watched lines to a Parquet table (the rule log)."""
     return (

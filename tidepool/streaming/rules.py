@@ -4,8 +4,9 @@ Each micro-batch uses the rules present when it starts: the rule log is read
 again at the start of every batch, the versions saved by then are folded
 into the current table (last write per key wins, keys never deleted), and
 the batch's records are scaled by their parity rule.  The version applied is
-recorded on every output row and the batch output is written under its batch
-id, so a replayed batch gives the same result.
+recorded on every output row.  The rule lines that a batch uses are saved under
+its batch id before its output, and a replay reads those, so it gives the same
+result even if a version was logged late in between.
 """
 
 from __future__ import annotations
@@ -16,6 +17,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidepool.operators.rules import apply_live_rules, apply_rules, latest_rules, parse_rules
+from tidepool.streaming.runner import read_saved
+
+
+def _lines_used(batch: DataFrame, batch_id: int, sink: str, rule_log: Callable[[], DataFrame],
+                until: int) -> DataFrame:
+    """Rule lines of versions up to ``until``, as they were when the batch first ran."""
+    path = f"{sink.rstrip('/')}-rules/batch_id={batch_id}"
+    saved = read_saved(batch.sparkSession, path)
+    if saved is None:
+        # rules are few; a single file is either there as a whole or not at all
+        rule_log().where(F.col("version_ms") <= until).coalesce(1).write.mode("overwrite").parquet(path)
+        saved = batch.sparkSession.read.parquet(path)
+    return saved
 
 
 def live_rules_batch_fn(rule_log: Callable[[], DataFrame], sink: str, time_ms: str = "arrival_ms",
@@ -31,7 +45,7 @@ def live_rules_batch_fn(rule_log: Callable[[], DataFrame], sink: str, time_ms: s
         start = batch.agg(F.min(time_ms)).first()[0]
         if start is None:
             return
-        lines = rule_log().where(F.col("version_ms") <= F.lit(start))
+        lines = _lines_used(batch, batch_id, sink, rule_log, start)
         rules = parse_rules(lines)
         current = latest_rules(rules)
         version = lines.agg(F.max("version_ms")).first()[0]
@@ -50,12 +64,14 @@ def live_rules_asof_batch_fn(rule_log: Callable[[], DataFrame], sink: str,
 
     The rule log is read again for every micro-batch, so versions saved
     while the job runs are seen; each row records the version applied.  A
-    replayed batch finds the same versions (versions are only appended, with
-    the time they were saved) and replaces its own output.
+    replayed batch uses the same lines and replaces its own output.
     """
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        out = apply_live_rules(batch, rule_log(), n, time_ms)
+        end = batch.agg(F.max(time_ms)).first()[0]
+        if end is None:
+            return
+        out = apply_live_rules(batch, _lines_used(batch, batch_id, sink, rule_log, end), n, time_ms)
         out.select(n, time_ms, "rule_version_ms", "result").write.mode("overwrite").parquet(
             f"{sink.rstrip('/')}/batch_id={batch_id}")
 

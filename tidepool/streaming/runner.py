@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -41,6 +42,16 @@ def batch_writer(path: str, fmt: str = "parquet"):
     return write
 
 
+def read_saved(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet table at ``path``, or None if nothing was saved there yet."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
+
+
 def run_until_rows(writer: DataStreamWriter, input_rows: int, interval: str = "500 milliseconds",
                    timeout_s: float | None = None) -> StreamingQuery:
     """Run on a processing-time trigger until ``input_rows`` rows have been

@@ -75,13 +75,13 @@ def expiring_counts(lines: DataFrame, ttl_ms: int = 1000, delay_ms: int = 1000)
     The clock is the ``arrival_ms`` column, so a replay gives the same
     result.  Expired state is cleared by event-time timers once the
     watermark (latest arrival seen, less ``delay_ms``) passes
-    ``last + ttl_ms``.  Lines must arrive in ``arrival_ms`` order; the delay
-    only keeps a line whose time equals the previous batch's latest from
-    being taken as late.
+    ``last + ttl_ms``.  The time column that carries the watermark isn't
+    passed on, so it only drives the timers and no line is dropped for being
+    late.  A line that comes after its word's state was cleared counts as 1.
     """
     toks = line_tokens(lines).withColumn("_t", F.timestamp_millis("arrival_ms"))
     toks = toks.withWatermark("_t", f"{delay_ms} milliseconds").select(
-        "line_id", "arrival_ms", "pos", "word", "_t")
+        "line_id", "arrival_ms", "pos", "word")
     proc = ExpiringCountProcessor("arrival_ms", ["line_id", "pos"], ttl_ms,
                                   ["line_id", "pos", "word", "n"])
     return toks.groupBy("word").transformWithStateInPandas(
