@@ -129,6 +129,20 @@ def test_templates_are_rejected_by_their_labels(spark):
     assert {(r.template, r.rejected) for r in got} == {("/ads/*", True), ("/news/*", False)}
 
 
+@pytest.mark.parametrize("sections", [5, 30])
+def test_blocked_section_says_nothing_about_others(spark, sections):
+    names = ["de"] * 30 + ["en"] * 60 + [f"s{i}" for i in range(sections) for _ in range(2)]
+    pages = spark.createDataFrame([(f"http://example.com/{name}/{i}",) for i, name in enumerate(names)], "url string")
+    got = {(r.path.split("/")[1], r.verdict) for r in urls.judge_urls(pages).collect()}
+    assert got == {("de", "block"), ("en", "allow")} | {(f"s{i}", "allow") for i in range(sections)}
+
+
+def test_rare_blocked_section_says_nothing_about_others(spark):
+    names = ["de"] * 30 + [f"s{i}" for i in range(50) for _ in range(20)]
+    pages = spark.createDataFrame([(f"http://example.com/{name}/{i}",) for i, name in enumerate(names)], "url string")
+    assert {r.path[:4] for r in urls.judge_urls(pages).where("verdict = 'block'").collect()} == {"/de/"}
+
+
 def test_vectors_match_brute_force(spark):
     import numpy as np
 

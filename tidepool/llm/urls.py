@@ -2,9 +2,10 @@
 
 `apply_rules` gives each URL the longest rule that fits its host and path. Pages that a rule decides serve
 as labels for the others. `learn_templates` builds a tree of path templates for each host, one segment at a
-time: where a node has more than `MAX_LITERALS` different next segments, these become a wildcard. Sibling
-branches whose shares of blocked labels don't differ by more than chance are merged. A template is rejected
-if the smoothed share of blocked pages among its labelled ones is high enough.
+time: next segments that hold at least a share `FREQUENT` of a node's pages are kept, and the rare ones become
+a wildcard. Sibling branches whose shares of blocked labels don't differ by more than chance are merged. A
+template is rejected if the smoothed share of blocked pages among its labelled ones is high enough. Labels
+that come from few of the segments behind a wildcard say nothing about the others, so they reject nothing.
 
 Odd input: a null URL, or one without `://`, has an empty host and path, fits no rule and is allowed.
 Segments behind the last level count as one wildcard. Repeated rows get the same verdict; other columns are
@@ -21,13 +22,16 @@ from tidepool.sources.tables import read_table
 
 #: (verdict, host, path): a rule holds for the host and its subdomains, and for paths that start like it.
 RULES = (("block", "net", "/"), ("allow", "example.net", "/en/"), ("block", "example.com", "/de/"), ("allow", "org", "/fr/"))
-MAX_LITERALS = 12
+#: Share of a node's pages from which a segment is kept in templates.
+FREQUENT = 0.05
 LEVELS = 6
 #: Weight of the overall share of blocked labels in a template's share.
 SMOOTHING = 5.0
 #: A template is rejected from this share on, if it has at least so many labelled pages.
 PURITY = 0.9
 MIN_LABELS = 5
+#: Labels must reach this share of the segments that equally many labels would reach if spread evenly.
+SPREAD = 0.75
 
 
 def split_url(url: str | Column) -> tuple[Column, Column]:
@@ -50,22 +54,29 @@ def apply_rules(host: Column, path: Column, rules=RULES) -> tuple[Column, Column
 def learn_templates(pages: DataFrame) -> DataFrame:
     """Rows (host, path, template, rejected), one a path, from rows (host, path, label): label is block, allow or null."""
     paths = pages.groupBy("host", "path").agg(
-        F.count_if(F.col("label") == "block").alias("blocked"), F.count("label").alias("labelled"))
+        F.count("*").alias("pages"), F.count_if(F.col("label") == "block").alias("blocked"), F.count("label").alias("labelled"))
     segments = F.filter(F.split("path", "/"), lambda part: part != "")
-    paths = stored(paths.withColumns({"parts": segments, "template": F.lit("")}), "paths")
+    paths = stored(paths.withColumns({"parts": segments, "template": F.lit(""), "wild": F.array().cast("array<int>")}), "paths")
     deepest = paths.agg(F.max(F.size("parts"))).first()[0] or 0
     for level in range(min(deepest, LEVELS)):
         part = F.get("parts", F.lit(level))
-        children = paths.where(part.isNotNull()).select("host", "template", part.alias("part")).distinct()
-        nodes = stored(children.groupBy("host", "template").agg((F.count("*") > MAX_LITERALS).alias("varies")), "nodes")
-        step = F.when(part.isNull(), "").when(F.col("varies"), "/*").otherwise(F.concat(F.lit("/"), part))
-        paths = stored(paths.join(small_side(nodes), ["host", "template"], "left").withColumn("template", F.concat("template", step)).drop("varies"), "paths")
+        children = stored(paths.where(part.isNotNull()).groupBy("host", "template", part.alias("part")).agg(F.sum("pages").alias("pages")), "children")
+        nodes = children.groupBy("host", "template").agg(F.sum("pages").alias("all_pages"))
+        frequent = children.join(nodes, ["host", "template"]).where(F.col("pages") >= FREQUENT * F.col("all_pages"))
+        kept = stored(frequent.groupBy("host", "template").agg(F.collect_list("part").alias("kept")), "kept")
+        rare = part.isNotNull() & ~F.coalesce(F.array_contains("kept", part), F.lit(False))
+        step = F.when(part.isNull(), "").when(rare, "/*").otherwise(F.concat(F.lit("/"), part))
+        wild = F.when(rare, F.array_append("wild", F.lit(level))).otherwise(F.col("wild"))
+        paths = stored(paths.join(small_side(kept), ["host", "template"], "left").withColumns(
+            {"template": F.concat("template", step), "wild": wild}).drop("kept"), "paths")
     if deepest > LEVELS:
         paths = paths.withColumn("template", F.when(F.size("parts") > LEVELS, F.concat("template", F.lit("/**"))).otherwise(F.col("template")))
 
     # siblings differ in their last literal segment only
     siblings = F.regexp_replace("template", r"/[^/*]+((?:/\*+)*)$", "/*$1")
-    totals = paths.groupBy("host", "template").agg(F.sum("blocked").alias("blocked"), F.sum("labelled").alias("labelled")).withColumn("siblings", siblings)
+    totals = paths.groupBy("host", "template").agg(
+        F.sum("blocked").alias("blocked"), F.sum("labelled").alias("labelled"), F.avg((F.col("labelled") > 0).cast("int")).alias("known"),
+    ).withColumn("siblings", siblings)
     totals = stored(totals, "templates")
     merged = totals.where("labelled > 0").groupBy("host", "siblings").agg(F.sum("blocked").alias("all_blocked"), F.sum("labelled").alias("all_labelled"))
     overall = totals.agg((F.sum("blocked") / F.sum("labelled"))).first()[0] or 0.0
@@ -73,11 +84,22 @@ def learn_templates(pages: DataFrame) -> DataFrame:
     chance = F.sqrt(pooled * (1 - pooled) / F.col("labelled"))
     alike = (F.col("labelled") > 0) & (F.abs(F.col("blocked") / F.col("labelled") - pooled) <= 2 * chance)
     blocked, labelled = (F.when(alike, F.col(f"all_{name}")).otherwise(F.col(name)) for name in ("blocked", "labelled"))
-    judged = totals.join(merged, ["host", "siblings"], "left").select(
-        "host", "template", ((labelled >= MIN_LABELS) & ((blocked + SMOOTHING * overall) / (labelled + SMOOTHING) >= PURITY)).alias("rejected"))
+    judged = totals.join(merged, ["host", "siblings"], "left").join(_one_sided(paths, totals), ["host", "template"], "left").select(
+        "host", "template", (F.col("one_sided").isNull() & (labelled >= MIN_LABELS) & ((blocked + SMOOTHING * overall) / (labelled + SMOOTHING) >= PURITY)).alias("rejected"))
     return paths.select("host", "path", "template").join(small_side(stored(judged, "judged")), ["host", "template"])
 
 
+def _one_sided(paths: DataFrame, totals: DataFrame) -> DataFrame:
+    """Templates (host, template, one_sided) whose labels come from few of the segments behind one of their wildcards."""
+    partly = totals.where("known > 0 AND known < 1").select("host", "template", "known")
+    behind = paths.select("host", "template", "labelled", "parts", F.explode("wild").alias("level"))
+    behind = behind.groupBy("host", "template", "level", F.get("parts", F.col("level")).alias("part")).agg(
+        F.count("*").alias("paths"), F.max(F.col("labelled") > 0).alias("reached"))
+    expected = F.sum(1 - F.pow(1 - F.col("known"), F.col("paths")))
+    spread = behind.join(partly, ["host", "template"]).groupBy("host", "template", "level").agg((F.count_if("reached") / expected).alias("spread"))
+    return spread.where(F.col("spread") < SPREAD).select("host", "template", F.lit(True).alias("one_sided")).distinct()
+
+
 def judge_urls(pages: DataFrame, rules=RULES) -> DataFrame:
     """Rows (page, host, path, rule, verdict, template): the page's row as it was, and what was found."""
     host, path = split_url("page.url")
