@@ -97,6 +97,21 @@ def test_benchmark_items_are_found_in_place(spark):
     assert sorted((r.doc_id, r.item_id, r.first_word, r.end_word) for r in marked.collect()) == [(10, 1, 50, 80), (11, 2, 0, 14)]
 
 
+@pytest.mark.parametrize("items_a_pass", [20_000, 2])
+def test_near_copies_of_items_with_shared_text_are_found(spark, monkeypatch, items_a_pass):
+    monkeypatch.setattr(decontamination, "ITEMS_A_PASS", items_a_pass)
+    passage = " ".join(f"p{i}" for i in range(25))
+    repeated = [(i, " ".join(f"r{j}" for j in range(50))) for i in range(5)]
+    questions = [(10 + i, f"{passage} " + " ".join(f"q{i}x{j}" for j in range(25))) for i in range(5)]
+    items = spark.createDataFrame(repeated + questions, "item_id long, text string")
+    docs = [(1, repeated[0][1].replace("r20", "changed"), "a"), (2, questions[0][1].replace("p12", "changed"), "a"),
+            (3, questions[1][1].replace("q1x12", "changed"), "a"), (4, passage, "a")]
+    marked = decontamination.mark_items(frame(spark, docs), items).select("doc.doc_id", F.explode("items").alias("i")).select("doc_id", "i.*")
+    got = {(r.doc_id, r.item_id): round(r.similarity, 3) for r in marked.collect()}
+    assert set(got) == {(1, i) for i in range(5)} | {(2, 10), (3, 11)}
+    assert got[1, 0] == got[3, 11] == round(41 / 51, 3) < got[2, 10]
+
+
 def test_token_counts_match_the_tokenizer():
     from tokenizers import Tokenizer, models
 

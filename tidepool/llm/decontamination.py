@@ -3,9 +3,10 @@
 Documents are read through windows as long as each item. A window's SimHash sums the hashed bits of its
 five-word shingles. The 64 bits are cut into 8 blocks: two fingerprints up to 23 bits apart have a block in
 which at most 2 bits differ, so an index of each item's blocks and their neighbours finds every item within
-that radius. Candidates are then compared exactly: weighted Jaccard similarity of the shingle sets, where a
-shingle that several items share weighs less. Only windows that hold a shingle of some item are hashed,
-since others have a similarity of 0.
+that radius. Candidates are then compared exactly, by the Jaccard similarity of the shingle sets, plain or
+weighted, whichever is higher. In the weighted one a shingle that several different items share weighs less, so
+that changes to a common passage or heading count less. Shingles that an item doesn't hold weigh as much as its
+own do on average. Only windows that hold a shingle of some item are hashed, since others have a similarity of 0.
 
 Odd input: null and empty texts and items match nothing. A document shorter than an item is one window.
 Repeated rows give repeated matches. Rows with a null id are searched too. Items of under five words are one
@@ -14,6 +15,7 @@ shingle. Other columns are ignored.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -21,6 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidepool.llm.tables import stored
 from tidepool.llm.words import SHINGLE_WORDS, shingle_hashes, slices, text_bytes, word_hashes
 from tidepool.sources.tables import read_table
 
@@ -46,14 +49,17 @@ def _fingerprints(ones: np.ndarray, sizes: np.ndarray | int) -> np.ndarray:
 
 
 class ItemIndex:
-    """Items by length, with their shingles, weights and the block index of their fingerprints."""
+    """Items by length, with their shingles, weights and the block index of their fingerprints.
 
-    def __init__(self, ids: list, texts: list[str | None]):
+    `shared` has the shingles that several different items hold, ascending, and how many hold each.
+    """
+
+    def __init__(self, ids: list, texts: list[str | None], shared: tuple[np.ndarray, np.ndarray]):
         words, bounds = word_hashes(*text_bytes(pa.array(texts, pa.string())))
         self.ids, self.lengths = ids, np.diff(bounds)
         self.shingles = [np.unique(shingle_hashes(words[a:b])) for a, b in zip(bounds[:-1], bounds[1:])]
-        self.known, holders = np.unique(np.concatenate([np.zeros(0, np.uint64), *self.shingles]), return_counts=True)
-        self.weights = 1 / holders
+        self.known = np.unique(np.concatenate([np.zeros(0, np.uint64), *self.shingles]))
+        self.weights = [_weights(s, *shared) for s in self.shingles]
         self.filter = np.zeros(_FILTER, dtype=bool)
         self.filter[self.known & np.uint64(_FILTER - 1)] = True
         prints = np.concatenate([np.zeros((0, BLOCKS), np.uint8), *[
@@ -65,11 +71,6 @@ class ItemIndex:
             near = np.stack([apart[:, prints[items, block]] <= RADIUS // BLOCKS for block in range(BLOCKS)])
             self.by_length[length] = (items, prints[items], near)
 
-    def weight(self, shingles: np.ndarray) -> np.ndarray:
-        """Weights of shingles: 1 for those of no item."""
-        at = np.minimum(np.searchsorted(self.known, shingles), len(self.known) - 1)
-        return np.where(self.known[at] == shingles, self.weights[at], 1.0)
-
     def texts_to_search(self, words: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """Numbers of the texts that hold a shingle of some item, or are too short to tell, from all their words."""
         shingles = shingle_hashes(words) if len(words) >= SHINGLE_WORDS else words[:0]
@@ -115,13 +116,41 @@ class ItemIndex:
             within = np.bitwise_count(window[at] ^ prints[item]).sum(1) <= RADIUS
             for at, item in zip(at[within], item[within]):
                 begin = int(starts[at]) + low
-                alike = self._similarity(np.unique(shingles[begin : begin + count]), self.shingles[items[item]])
+                alike = self._similarity(np.unique(shingles[begin : begin + count]), items[item])
                 if alike >= similarity and alike > found.get(items[item], (0,))[0]:
                     found[items[item]] = (alike, begin, begin + size)
 
-    def _similarity(self, window: np.ndarray, item: np.ndarray) -> float:
-        both = self.weight(np.intersect1d(window, item, assume_unique=True)).sum()
-        return both / (self.weight(window).sum() + self.weight(item).sum() - both)
+    def _similarity(self, window: np.ndarray, item: int) -> float:
+        weights = self.weights[item]
+        held = np.isin(self.shingles[item], window, assume_unique=True)
+        both = np.count_nonzero(held)
+        others = len(window) - both
+        return max(both / (len(held) + others), weights[held].sum() / (weights.sum() + others * weights.mean()))
+
+
+def _weights(shingles: np.ndarray, shared: np.ndarray, holders: np.ndarray) -> np.ndarray:
+    """One part in as many as there are different items that hold a shingle."""
+    weights = np.ones(len(shingles))
+    _, at, place = np.intersect1d(shingles, shared, assume_unique=True, return_indices=True)
+    weights[at] = 1 / holders[place]
+    return weights
+
+
+def _item_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Shingles of each text, with a hash of all its words."""
+    for batch in batches:
+        for texts in slices(batch.column("text")):
+            words, bounds = word_hashes(*text_bytes(texts))
+            for a, b in zip(bounds[:-1], bounds[1:]):
+                shingles = np.unique(shingle_hashes(words[a:b])).view(np.int64)
+                name = hashlib.blake2b(words[a:b].tobytes(), digest_size=16).digest()
+                yield pa.RecordBatch.from_arrays([pa.array(shingles), pa.array([name] * len(shingles), pa.binary())], names=["shingle", "words"])
+
+
+def _shared_shingles(benchmark: DataFrame) -> DataFrame:
+    """Rows (shingle, holders) of the shingles in several different items; items with equal words count once."""
+    held = benchmark.select("text").mapInArrow(_item_shingles, "shingle long, words binary").distinct()
+    return held.groupBy("shingle").agg(F.count("*").alias("holders")).where("holders > 1")
 
 
 def mark_items(docs: DataFrame, benchmark: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
@@ -129,9 +158,14 @@ def mark_items(docs: DataFrame, benchmark: DataFrame, similarity: float = SIMILA
     spark, passes = docs.sparkSession, max(1, -(-benchmark.count() // ITEMS_A_PASS))
     match = "array<struct<item_id:long,first_word:long,end_word:long,similarity:double>>"
     marked = docs.select(F.struct(*docs.columns).alias("doc"), F.array().cast(match).alias("items"))
+    shared = stored(_shared_shingles(benchmark), "shared")
     for turn in range(passes):
-        items = benchmark.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == turn).select("item_id", "text").collect()
-        source = spark.sparkContext.broadcast(([row.item_id for row in items], [row.text for row in items]))
+        part = benchmark.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == turn).select("item_id", "text")
+        items = part.collect()
+        known = shared.join(part.select("text").mapInArrow(_item_shingles, "shingle long, words binary"), "shingle", "left_semi").toArrow()
+        shingles, holders = known.column("shingle").to_numpy().view(np.uint64), known.column("holders").to_numpy()
+        order = np.argsort(shingles)
+        source = spark.sparkContext.broadcast(([row.item_id for row in items], [row.text for row in items], (shingles[order], holders[order])))
         kind = marked.schema["doc"].dataType.simpleString()
         marked = marked.mapInArrow(_searcher(source, similarity), f"doc {kind}, items {match}, more {match}").select("doc", F.concat("items", "more").alias("items"))
     return marked
