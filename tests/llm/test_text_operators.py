@@ -171,6 +171,27 @@ def test_vectors_match_brute_force(spark):
     assert all(got[i].component_id == i // 4 * 4 for i in range(240)) and all(got[i].n_links == 0 for i in range(900, 905))
 
 
+def test_common_vectors_are_compared_in_small_groups(spark, monkeypatch):
+    import numpy as np
+
+    close = vectors._close
+
+    def small(table, width, cosine):
+        assert table.num_rows <= 150
+        return close(table, width, cosine)
+
+    monkeypatch.setattr(vectors, "CELL", 50)
+    monkeypatch.setattr(vectors, "_close", small)
+    draw = np.random.default_rng(2)
+    base = draw.normal(size=(3, 16))
+    points = np.concatenate([np.repeat(base[:1], 200, axis=0), base[1] + draw.normal(size=(200, 16)) * 0.01, draw.normal(size=(200, 16))])
+    units = points / np.linalg.norm(points, axis=1, keepdims=True)
+    links = (units @ units.T >= 0.95).sum(1) - 1
+    got = {r.id: r for r in vectors.near_vectors(spark.createDataFrame([(i, p.tolist()) for i, p in enumerate(points)], "id long, vector array<double>")).collect()}
+    assert [got[i].n_links for i in range(600)] == links.tolist()
+    assert {got[i].component_id for i in range(200)} == {0} and {got[i].component_id for i in range(200, 400)} == {200}
+
+
 @pytest.mark.parametrize("kind", ["toxic", "quality"])
 def test_scores_separate_held_out_rows(spark, kind):
     # made-up insults and made-up junk

@@ -5,9 +5,10 @@ in the window centred on the other. Close vectors collide on most directions and
 with enough collisions are verified by their cosine in double precision. Window and count are set from the
 normal distribution of projections so that a pair at the threshold passes with probability `RECALL`.
 
-The first few projections also sort the vectors into cells of equal size. Cells too far apart for a close
-pair aren't compared. Each pair of cells is one small group, however alike its vectors are, and gives link
-counts and a spanning forest of its links in place of all pairs.
+Equal vectors are compared once, with their number of copies as weight. The first few projections also sort
+the vectors into cells of about equal size. Cells too far apart for a close pair aren't compared. Cells with many
+vectors are cut into blocks by a hash, so each pair of blocks is one small group, however alike its vectors
+are. It gives link counts and a spanning forest of its links in place of all pairs.
 
 Odd input: vectors that are null, empty, zero, or hold null or non-finite numbers link with nothing, nor do
 vectors of different lengths. Repeated rows are linked with each other. Rows with a null id are left out of
@@ -16,6 +17,7 @@ links. Other columns are ignored; an empty table gives an empty result.
 
 from __future__ import annotations
 
+import hashlib
 import math
 from collections.abc import Iterator
 from statistics import NormalDist
@@ -32,7 +34,7 @@ COSINE = 0.95
 DIRECTIONS = 48
 #: Share of the pairs at the threshold that reach the count, and that no sorting projection parts.
 RECALL = 0.995
-#: Vectors in a cell, at most about twice as many.
+#: Vectors in a block of a cell. Blocks are cut for a tenth less, since a hash fills them unevenly.
 CELL = 2500
 #: Cells that one projection is cut into.
 CUTS = 4
@@ -63,9 +65,9 @@ def _unit(vectors: np.ndarray) -> np.ndarray:
 
 
 def _project(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Unit vectors with their length and first projections."""
+    """Usable vectors with their length, a key that equal ones share, and the first projections."""
     for batch in batches:
-        ids, widths, units, places = [], [], [], []
+        ids, widths, units, keys, places = [], [], [], [], []
         for name, vector in zip(batch.column("id").to_pylist(), batch.column("vector").to_pylist()):
             if name is None or not vector or None in vector:
                 continue
@@ -76,15 +78,17 @@ def _project(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ids.append(name)
             widths.append(len(vector))
             units.append(vector.tobytes())
+            keys.append(hashlib.blake2b(units[-1], digest_size=16).digest())
             places.append((vector / norm @ directions(len(vector))[:, :8]).tolist())
         yield pa.RecordBatch.from_arrays([
-            pa.array(ids, pa.int64()), pa.array(widths, pa.int32()), pa.array(units, pa.binary()), pa.array(places, pa.list_(pa.float64())),
-        ], names=["id", "width", "vector", "places"])
+            pa.array(ids, pa.int64()), pa.array(widths, pa.int32()), pa.array(units, pa.binary()), pa.array(keys, pa.binary()), pa.array(places, pa.list_(pa.float64())),
+        ], names=["id", "width", "vector", "key", "places"])
 
 
 def _close(table: pa.Table, width: int, cosine: float) -> pa.Table:
-    """Link counts of the vectors of two cells (or one), and a spanning forest of the links."""
+    """Link counts of the vectors of two blocks (or one), and a spanning forest of the links."""
     ids, right = table.column("row").to_numpy(), table.column("right").to_numpy(zero_copy_only=False)
+    copies = table.column("copies").to_numpy()
     units = _unit(np.frombuffer(b"".join(table.column("vector").to_pylist()), np.float64).reshape(-1, width))
     window, enough, _ = calibrate(width, cosine)
     steps = np.round((units @ directions(width)) * (120 / window)).clip(-32000, 32000).astype(np.int16).T.copy()
@@ -104,9 +108,9 @@ def _close(table: pa.Table, width: int, cosine: float) -> pa.Table:
             linked[a, b] = np.einsum("ij,ij->i", units[part[a]], units[other[b]]) >= cosine
         if alone:
             linked[np.arange(len(part)), np.searchsorted(other, part)] = False
-        links[part] += linked.sum(1)
+        links[part] += linked @ copies[other]
         if not alone:
-            links[other] += linked.sum(0)
+            links[other] += copies[part] @ linked
         # a row's first link, and each later one that another row hasn't given yet
         first = np.where(linked.any(1), linked.argmax(1), -1)
         for row in np.flatnonzero(first >= 0):
@@ -128,26 +132,30 @@ def _close(table: pa.Table, width: int, cosine: float) -> pa.Table:
 def near_vectors(vectors: DataFrame, cosine: float = COSINE) -> DataFrame:
     """Per row of (id, vector): id, n_links and component_id, the smallest id reachable over links."""
     vectors = vectors.select(F.col("id").cast("long").alias("id"), F.col("vector").cast("array<double>").alias("vector"))
-    rows = stored(vectors.mapInArrow(_project, "id long, width int, vector binary, places array<double>")
-                  .withColumn("row", F.monotonically_increasing_id()), "units")
+    rows = stored(vectors.mapInArrow(_project, "id long, width int, vector binary, key binary, places array<double>"), "units")
+    different = rows.groupBy("width", "key", "vector", "places").agg(F.count("*").alias("copies"), F.min("id").alias("lowest"))
+    different = stored(different.withColumn("row", F.monotonically_increasing_id()), "different")
     links = None
-    for width, count in rows.groupBy("width").count().orderBy("width").collect():
-        found = _links_of_width(rows.where(F.col("width") == width), width, count, cosine)
+    for width, count in different.groupBy("width").count().orderBy("width").collect():
+        found = _links_of_width(different.where(F.col("width") == width), width, count, cosine)
         links = found if links is None else links.unionByName(found)
     if links is None:
         return vectors.select("id", F.lit(0).cast("long").alias("n_links"), F.col("id").alias("component_id"))
     links = stored(links, "links")
-    counts = links.where("b IS NULL").groupBy(F.col("a").alias("row")).agg(F.sum("links").alias("n_links"))
+    counts = links.where("b IS NULL").groupBy(F.col("a").alias("row")).agg(F.sum("links").alias("links"))
     groups = components(links.where("b IS NOT NULL").select("a", "b")).withColumnRenamed("node", "row")
-    named = rows.select("id", "row").join(counts, "row").join(groups, "row")
-    lowest = named.groupBy("component").agg(F.min("id").alias("component_id"))
-    named = named.join(lowest, "component").groupBy("id").agg(F.max("n_links").alias("n_links"), F.min("component_id").alias("component_id"))
+    named = different.select("row", "key", "copies", "lowest").join(counts, "row", "left").join(groups, "row", "left").select(
+        "key", "lowest", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("component", "row").alias("component"))
+    named = stored(named.where("n_links > 0"), "linked")
+    lowest = named.groupBy("component").agg(F.min("lowest").alias("component_id"))
+    named = rows.select("id", "key").join(named.join(lowest, "component").select("key", "n_links", "component_id"), "key")
+    named = named.groupBy("id").agg(F.max("n_links").alias("n_links"), F.min("component_id").alias("component_id"))
     return vectors.select("id").join(named, "id", "left").select(
         "id", F.coalesce("n_links", F.lit(0).cast("long")).alias("n_links"), F.coalesce("component_id", "id").alias("component_id"))
 
 
 def _links_of_width(rows: DataFrame, width: int, count: int, cosine: float) -> DataFrame:
-    """Forest edges (a, b) and link counts (a, null, links) among vectors of one length."""
+    """Forest edges (a, b) and link counts (a, null, links) among different vectors of one length."""
     depth = min(8, max(0, math.ceil(math.log(max(count, 1) / CELL, CUTS))))
     apart = calibrate(width, cosine)[2]
     place = F.lit(0).cast("long")
@@ -156,16 +164,20 @@ def _links_of_width(rows: DataFrame, width: int, count: int, cosine: float) -> D
         cuts = rows.select(F.col("places")[level].alias("p")).approxQuantile("p", [i / CUTS for i in range(1, CUTS)], 0.001)
         bounds.append([-math.inf, *cuts, math.inf])
         place = place * CUTS + sum(((F.col("places")[level] >= cut).cast("long") for cut in cuts), F.lit(0).cast("long"))
-    cells = stored(rows.select("row", "vector", place.alias("cell"), "places"), "cells")
+    cells = stored(rows.select("row", "vector", "copies", place.alias("cell"), "places"), "cells")
+    blocks = stored(cells.groupBy("cell").agg(F.ceil(F.count("*") / (0.9 * CELL)).alias("blocks")), "blocks")
 
-    # a vector meets every cell that its own window reaches; the pair of cells is named by its ordered ends
+    # a vector meets every block of the cells that its own window reaches; the pair of blocks is named by its ordered ends
     reach = F.array(F.lit(0).cast("long"))
     for level, cuts in enumerate(bounds):
         here = F.array(*[F.when((F.col("places")[level] + apart >= low) & (F.col("places")[level] - apart < high), F.lit(i).cast("long"))
                          for i, (low, high) in enumerate(zip(cuts[:-1], cuts[1:]))])
         reach = _extended(reach, here)
-    met = cells.select("row", "vector", "cell", F.explode(reach).alias("to"))
-    sides = met.select(F.least("cell", "to").alias("x"), F.greatest("cell", "to").alias("y"), (F.col("cell") > F.col("to")).alias("right"), "row", "vector")
+    own = _block("cell", F.pmod(F.xxhash64("row"), F.col("blocks")))
+    met = cells.join(F.broadcast(blocks), "cell").select("row", "vector", "copies", own.alias("own"), F.explode(reach).alias("cell"))
+    met = met.join(F.broadcast(blocks), "cell").withColumn("number", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+    met = met.withColumn("to", _block("cell", F.col("number")))
+    sides = met.select(F.least("own", "to").alias("x"), F.greatest("own", "to").alias("y"), (F.col("own") > F.col("to")).alias("right"), "row", "vector", "copies")
 
     def compare(table):
         sides = table.column("right").to_numpy(zero_copy_only=False)
@@ -177,6 +189,11 @@ def _links_of_width(rows: DataFrame, width: int, count: int, cosine: float) -> D
     return sides.groupBy("x", "y").applyInArrow(compare, "a long, b long, links long")
 
 
+def _block(cell: str, number: Column) -> Column:
+    """One number for a block of a cell."""
+    return F.shiftleft(F.col(cell), 32) + number
+
+
 def _extended(cells: Column, parts: Column) -> Column:
     """Each cell number followed by each part that isn't null."""
     parts = F.array_compact(parts)
