@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidepool.session import fresh_folder
@@ -26,6 +28,25 @@ def small_side(frame: DataFrame, rows: int = BROADCAST_ROWS) -> DataFrame:
     return F.broadcast(frame) if frame.count() <= rows else frame
 
 
+def numbered(frame: DataFrame, group: Column, order: Sequence[Column]) -> DataFrame:
+    """Add `tree`, `at` and `size`: the row's group, its place in it from 0 and the group's number of rows.
+
+    Group numbers ascend as the groups do, null first. The rows are sorted in ranges, so that a group of any
+    size is dealt out to many tasks; only one row per range and group is needed to carry the places on.
+    """
+    sorted_rows = frame.withColumn("_group", group).repartitionByRange("_group", *order).sortWithinPartitions("_group", *order)
+    rows = stored(sorted_rows.withColumn("_row", F.monotonically_increasing_id()), "sorted")
+    part = F.shiftright("_row", 33)
+    alike = Window.partitionBy("_of")
+    parts = rows.groupBy(F.col("_group").alias("_of"), part.alias("_part")).agg(F.min("_row").alias("_first"), F.count("*").alias("_rows"))
+    parts = stored(parts.select(
+        "_of", "_part", "_first", F.min("_first").over(alike).alias("tree"), F.sum("_rows").over(alike).alias("size"),
+        F.coalesce(F.sum("_rows").over(alike.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_before"),
+    ), "parts")
+    return rows.join(small_side(parts), F.col("_group").eqNullSafe(F.col("_of")) & (part == F.col("_part"))).select(
+        "tree", (F.col("_row") - F.col("_first") + F.col("_before")).alias("at"), "size", *frame.columns)
+
+
 def components(edges: DataFrame) -> DataFrame:
     """Connected components of edges (a, b): rows (node, component), component the smallest node.
 
