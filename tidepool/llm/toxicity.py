@@ -4,8 +4,10 @@
    documents are dealt out to `VOTERS` lexicons. Three pattern voters look at all of them together: how
    dense, how varied and how repeated such terms are.
 2. Label model: every document of the corpus gets a vote from each voter. From the counts of the vote
-   patterns alone, expectation-maximisation estimates how often each voter fires on toxic and on other
-   documents. Voters that still agree within a class are correlated, and count less by that measure.
+   patterns, expectation-maximisation estimates how often each voter fires on toxic and on other documents.
+   Labelled documents stay in their class and together weigh as much as all others, however many those are,
+   so that the two classes can't drift to another difference between documents. Voters that still agree
+   within a class are correlated, and count less by that measure.
 3. Classifier: a logistic regression on the terms' densities learns the model's posterior labels, and
    scores whole texts.
 
@@ -39,6 +41,8 @@ TERMS = 300
 VOTERS = 9
 #: From this score on a document counts as toxic.
 THRESHOLD = 0.7
+#: A term of the lexicons is at least so many times as frequent in toxic texts, however sure a smaller surplus is.
+LEAST_RATIO = 2.0
 _STEMS = (4, 5, 6, 7, 8)
 _DENSITY = 50.0
 
@@ -81,19 +85,24 @@ class LabelModel:
     weights: np.ndarray
 
     @classmethod
-    def fit(cls, patterns: np.ndarray, counts: np.ndarray, prior: float, rounds: int = 60) -> LabelModel:
-        voters = patterns.shape[1]
-        model = cls(prior, np.stack([np.full(voters, 0.05), np.full(voters, 0.7)]), np.ones(voters))
+    def fit(cls, patterns: np.ndarray, counts: np.ndarray, known: np.ndarray, prior: float = 0.05, rounds: int = 60) -> LabelModel:
+        """patterns: one row of votes each; counts: all documents that have them; known: labelled ones, a row a class."""
+        anchor = known * (counts.sum() / known.sum())
+        model = cls(prior, cls._rates(known, patterns), np.ones(patterns.shape[1]))
         for turn in range(rounds):
             toxic = model.posterior(patterns)
-            classes = np.stack([1 - toxic, toxic]) * counts
-            sizes = classes.sum(1, keepdims=True)
-            model.rates = (classes @ patterns + 0.5) / (sizes + 1)
-            model.prior = float(np.clip(sizes[1, 0] / counts.sum(), 1e-4, 0.5))
+            guessed = np.stack([1 - toxic, toxic]) * counts
+            model.prior = float(np.clip(guessed[1].sum() / counts.sum(), 1e-4, 0.5))
+            classes = guessed + anchor
+            model.rates = cls._rates(classes, patterns)
             if turn >= 5:
                 model.weights = 1 / (1 + cls._agreement(patterns, classes, model.rates))
         return model
 
+    @staticmethod
+    def _rates(classes: np.ndarray, patterns: np.ndarray) -> np.ndarray:
+        return (classes @ patterns + 0.5) / (classes.sum(1, keepdims=True) + 1)
+
     @staticmethod
     def _agreement(patterns: np.ndarray, classes: np.ndarray, rates: np.ndarray) -> np.ndarray:
         """Sum of each voter's correlations with the others within the classes."""
@@ -143,18 +152,18 @@ def _choose_terms(counts: np.ndarray, rows: np.ndarray) -> np.ndarray:
     """The terms whose share of toxic texts exceeds that of others by most standard errors."""
     shares = (counts + 0.5) / (rows[:, None] + 1)
     errors = np.sqrt((shares * (1 - shares) / np.maximum(rows, 1)[:, None]).sum(0))
-    surplus = np.where(counts[1] >= 3, (shares[1] - shares[0]) / errors, -np.inf)
+    surplus = np.where((counts[1] >= 3) & (shares[1] >= LEAST_RATIO * shares[0]), (shares[1] - shares[0]) / errors, -np.inf)
     best = np.argsort(-surplus, kind="stable")[:TERMS]
     return best[surplus[best] > 2]
 
 
 def _regression(features: np.ndarray, labels: np.ndarray, rounds: int = 600) -> tuple[np.ndarray, float]:
     """Logistic regression by gradient descent with momentum; labels are probabilities."""
-    features = np.hstack([features, np.ones((len(features), 1), dtype=np.float32)]).astype(np.float64)
-    weights, speed = np.zeros(features.shape[1]), np.zeros(features.shape[1])
+    weights, speed = np.zeros(features.shape[1] + 1), np.zeros(features.shape[1] + 1)
     for _ in range(rounds):
-        guess = 1 / (1 + np.exp(-np.clip(features @ weights, -60, 60)))
-        speed = 0.9 * speed + features.T @ (guess - labels) / len(labels) + 1e-4 * weights
+        guess = 1 / (1 + np.exp(-np.clip(features @ weights[:-1].astype(np.float32) + weights[-1], -60, 60)))
+        off = guess - labels
+        speed = 0.9 * speed + np.append(off.astype(np.float32) @ features, off.sum()) / len(labels) + 1e-4 * weights
         weights -= speed
     return weights[:-1], float(weights[-1])
 
@@ -187,15 +196,26 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
 
     def describe(batches):
         for batch in batches:
+            at = 0
             for texts in slices(batch.column("text")):
-                yield pa.RecordBatch.from_arrays([pa.array([_densities(texts, places.value).tobytes()], pa.binary())], names=["densities"])
+                yield pa.RecordBatch.from_arrays([
+                    pa.array([_densities(texts, places.value).tobytes()], pa.binary()),
+                    pa.array([batch.column("toxic").slice(at, len(texts)).to_pylist()], pa.list_(pa.int32()))], names=["densities", "toxic"])
+                at += len(texts)
 
     seen = docs.select("text").mapInArrow(vote, "pattern long, docs long").groupBy("pattern").agg(F.sum("docs").alias("docs")).collect()
-    patterns = np.array([[row.pattern >> voter & 1 for voter in range(VOTERS + 3)] for row in seen], dtype=float)
-    model = LabelModel.fit(patterns, np.array([row.docs for row in seen], dtype=float), prior=0.05)
-    densities = np.concatenate([
-        np.frombuffer(row.densities, np.float32).reshape(-1, len(terms)) for row in sample.mapInArrow(describe, "densities binary").collect()])
-    return ToxicityModel(terms, *_regression(densities, model.posterior(_votes(densities).astype(float))))
+    told = sample.mapInArrow(describe, "densities binary, toxic array<int>").collect()
+    densities = np.concatenate([np.frombuffer(row.densities, np.float32).reshape(-1, len(terms)) for row in told])
+    toxic, votes = np.concatenate([row.toxic for row in told]), _votes(densities)
+    places.destroy()
+    totals = {row.pattern: row.docs for row in seen}
+    held = votes @ (1 << np.arange(votes.shape[1]))
+    numbers = np.array(sorted({*totals, *held.tolist()}))
+    known = np.zeros((2, len(numbers)))
+    np.add.at(known, (toxic, np.searchsorted(numbers, held)), 1)
+    model = LabelModel.fit(
+        (numbers[:, None] >> np.arange(votes.shape[1]) & 1).astype(float), np.array([totals.get(n, 0) for n in numbers.tolist()], dtype=float), known)
+    return ToxicityModel(terms, *_regression(densities, model.posterior(votes.astype(float))))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
