@@ -60,7 +60,7 @@ def components(edges: DataFrame) -> DataFrame:
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
         large = (
             both.withColumn("low", F.least("a", F.min("b").over(around)))
-            .where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b")).distinct()
+            .where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b"))
         )
         small = large.withColumn("low", F.min("b").over(around))
         edges = stored(
