@@ -5,6 +5,7 @@ import json
 import os
 import re
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -90,6 +91,39 @@ def test_secrets_are_found_and_confirmed():
     assert not secrets.is_key(base64.b64decode(key)[:-1]) and secrets.find_secrets(None) == []
 
 
+def test_secret_scan_copes_with_deep_nesting_and_long_runs():
+    # made-up inputs: 1,200 fields inside each other, and a megabyte of token starts
+    nested = b"\x02\x01\x00"
+    for _ in range(1200):
+        size = len(nested)
+        nested = b"\x30\x83" + size.to_bytes(3, "big") + nested
+    assert not secrets.is_key(nested)
+    assert secrets.find_secrets("x " + base64.b64encode(nested).decode()) == []
+    header, payload = (base64.urlsafe_b64encode(json.dumps(part).encode()).decode().rstrip("=") for part in ({"alg": "none"}, {"sub": "me"}))
+    start = "eyJ" * 350_000
+    text = f"{start} {start}.eyJx.{header}.{payload}.sig"
+    (found,) = [text[start:end] for start, kind, end in secrets.find_secrets(text) if secrets.KINDS[kind] == "token"]
+    assert found == f"{header}.{payload}.sig"
+
+
+def test_label_model_keeps_its_classes_at_any_size():
+    """Most documents differ by another trait (voters 4 to 7) than the labelled one (voters 0 to 3)."""
+    rng = np.random.default_rng(5)
+    toxic, other = rng.random(4000) < 0.1, rng.random(4000) < 0.5
+    votes = np.concatenate([
+        rng.random((4000, 4)) < np.where(toxic, 0.7, 0.02)[:, None], rng.random((4000, 4)) < np.where(other, 0.9, 0.05)[:, None]], axis=1)
+    patterns, places = np.unique(votes, axis=0, return_inverse=True)
+    known = np.zeros((2, len(patterns)))
+    np.add.at(known, (toxic[:600].astype(int), places[:600]), 1)
+    rates = []
+    for times in (1, 1000, 10**8):
+        model = toxicity.LabelModel.fit(patterns.astype(float), np.bincount(places) * float(times), known)
+        found = model.posterior(votes.astype(float)) >= 0.5
+        assert (found == toxic).mean() > 0.95
+        rates.append(model.rates)
+    assert np.allclose(rates[0], rates[2], atol=0.01)
+
+
 def test_benchmark_items_are_found_in_place(spark):
     items = spark.createDataFrame([(1, prose(5, 30)), (2, prose(6, 14)), (3, None)], "item_id long, text string")
     rows = ODD + [(10, f"{prose(1, 50)} {prose(5, 30).upper()} {prose(2, 40)}", "a"), (11, prose(6, 14), "a"), (12, prose(1, 90), "a")]

@@ -34,7 +34,7 @@ KINDS = ("assign", "access", "hex", "token", "key")
 _ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.ASCII | re.IGNORECASE)
 _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(r"[0-9a-f]{32,}")
-_TOKEN = re.compile(r"eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+\.[A-Za-z0-9_-]*")
+_DOTTED = re.compile(r"(?<![A-Za-z0-9_.-])[A-Za-z0-9_.-]{8,}")
 _PEM = re.compile(r"-----BEGIN [A-Z ]*PRIVATE KEY-----([A-Za-z0-9+/=\s]+)-----END [A-Z ]*PRIVATE KEY-----")
 _ENCODED = re.compile(r"[A-Za-z0-9+/_-]{40,}={0,2}")
 #: Every match of these kinds holds an unbroken run of so many bytes.
@@ -44,20 +44,27 @@ _NAMES = ("passw", "secret", "token", "api")
 
 def _der_fills(data: bytes, begin: int, end: int) -> list[int] | None:
     """Tags of the DER fields between two places, if they and all fields within fill it exactly."""
-    tags = []
-    while begin < end:
-        if begin + 2 > end:
+    tags, ends = [], [end]  # the ends of the fields that the current place lies in
+    while ends:
+        if begin == ends[-1]:
+            ends.pop()
+            continue
+        if begin + 2 > ends[-1]:
             return None
         tag, size, begin = data[begin], data[begin + 1], begin + 2
         if size & 0x80:
             count = size & 0x7F
-            if not 1 <= count <= 4 or begin + count > end:
+            if not 1 <= count <= 4 or begin + count > ends[-1]:
                 return None
             size, begin = int.from_bytes(data[begin : begin + count], "big"), begin + count
-        if begin + size > end or (tag & 0x20 and _der_fills(data, begin, begin + size) is None):
+        if begin + size > ends[-1]:
             return None
-        tags.append(tag)
-        begin += size
+        if len(ends) == 1:
+            tags.append(tag)
+        if tag & 0x20:
+            ends.append(begin + size)
+        else:
+            begin += size
     return tags
 
 
@@ -96,6 +103,21 @@ def _is_token(text: str) -> bool:
     return isinstance(header, dict) and "alg" in header and isinstance(payload, dict)
 
 
+def _tokens(text: str) -> Iterator[tuple[int, int]]:
+    """Places of signed tokens: three parts joined by dots, the first with the start of encoded JSON in it."""
+    for run in _DOTTED.finditer(text):
+        parts = run[0].split(".")
+        at, skip = run.start(), 0
+        for number, part in enumerate(parts):
+            header = part.find("eyJ")
+            if skip:
+                skip -= 1
+            elif header >= 0 and number + 2 < len(parts) and _is_token(part[header:] + "." + parts[number + 1]):
+                yield at + header, at + sum(map(len, parts[number : number + 3])) + 2
+                skip = 2
+            at += len(part) + 1
+
+
 def find_secrets(text: str | None, long_runs: bool = True) -> list[tuple[int, int, int]]:
     """Sorted (start, place of the kind in KINDS, end). long_runs: whether the text has a run of 32 bytes."""
     if not text:
@@ -107,7 +129,7 @@ def find_secrets(text: str | None, long_runs: bool = True) -> list[tuple[int, in
         found += [(m.start(), 1, m.end()) for m in _ACCESS.finditer(text) if len(m[0]) >= 16]
     if long_runs:
         found += [(m.start(), 2, m.end()) for m in _HEX.finditer(text)]
-        found += [(m.start(), 3, m.end()) for m in _TOKEN.finditer(text) if _is_token(m[0])]
+        found += [(start, 3, end) for start, end in _tokens(text)] if "eyJ" in text else []
         found += [(m.start(), 4, m.end()) for m in _ENCODED.finditer(text) if is_key(_decoded(m[0]))]
     if "PRIVATE KEY-----" in text:
         blocks = [(m.start(), 4, m.end()) for m in _PEM.finditer(text) if is_key(_decoded(m[1]))]
