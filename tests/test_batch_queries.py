@@ -10,6 +10,7 @@ JOBS = [
     ("item_view_counts", behavior.item_view_counts, behavior.ITEM_VIEW_COUNTS_SQL),
     ("item_view_counts_on_time", behavior.item_view_counts_on_time, behavior.ITEM_VIEW_COUNTS_ON_TIME_SQL),
     ("hot_items_on_time", behavior.hot_items_on_time, behavior.HOT_ITEMS_ON_TIME_SQL),
+    ("late_views", behavior.late_views, behavior.LATE_VIEWS_SQL),
     ("page_views", behavior.page_views, behavior.PAGE_VIEWS_SQL),
     ("parse_rule_lines", rules.parse_rule_lines, rules.PARSE_RULE_LINES_SQL),
     ("rejected_rule_lines", rules.rejected_rule_lines, rules.REJECTED_RULE_LINES_SQL),
@@ -68,8 +69,6 @@ SPLIT_JOBS = [
      words.EXPIRING_WORD_COUNT_SQL),
     ("word_state_lookup", lambda s, f: words.word_state_lookup(s, f, rows_per_bucket=2000),
      words.WORD_STATE_LOOKUP_SQL),
-    ("item_view_counts_on_time", lambda s, f: behavior.item_view_counts_on_time(s, f, rows_per_bucket=3000),
-     behavior.ITEM_VIEW_COUNTS_ON_TIME_SQL),
     ("topic_word_running_totals", lambda s, f: topic.topic_word_running_totals(s, f, rows_per_bucket=3000),
      topic.TOPIC_WORD_RUNNING_TOTALS_SQL),
 ]

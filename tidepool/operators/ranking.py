@@ -33,6 +33,19 @@ def top_k(df: DataFrame, k: int, ranking: Sequence[Column], rank_col: str = "rnk
     return best.withColumn(rank_col, F.row_number().over(Window.orderBy(*ranking)).cast("int"))
 
 
+def _next_above(scores: np.ndarray, start: int, least) -> int:
+    """Place of the first score above ``least`` from ``start`` on; without ``least`` any score will do."""
+    if least is None:
+        return start
+    size = 256
+    while start < len(scores):
+        ahead = scores[start:start + size] > least
+        if ahead.any():
+            return start + int(ahead.argmax())
+        start, size = start + size, 2 * size
+    return len(scores)
+
+
 def running_top_k(df: DataFrame, k: int, score: str, arrival: Sequence[str],
                   rows_per_range: int = SNAPSHOT_ROWS_PER_RANGE) -> DataFrame:
     """The top-``k`` list after every input row, one output row per (row, rank).
@@ -79,26 +92,22 @@ def running_top_k(df: DataFrame, k: int, score: str, arrival: Sequence[str],
         if body.empty:
             return pd.DataFrame({f.name: [] for f in out_schema.fields})
         table = pd.concat([seed[cols], body[cols]], ignore_index=True)
-        scores = table[score].tolist()
+        scores = table[score].to_numpy()
         n_seed = len(seed)
         current = list(range(n_seed))[:k]
-        # each body row records which list version holds after it
-        versions: list[list[int]] = []
-        version_of_row = np.empty(len(body), dtype=np.int64)
-        changed = True
-        for i in range(len(body)):
-            idx = n_seed + i
-            s = scores[idx]
-            if len(current) < k or s > scores[current[-1]]:
-                pos = len(current)
-                while pos > 0 and scores[current[pos - 1]] < s:
-                    pos -= 1
-                current = (current[:pos] + [idx] + current[pos:])[:k]
-                changed = True
-            if changed:
-                versions.append(current)
-                changed = False
-            version_of_row[i] = len(versions) - 1
+        # the lists that held one after the other, and the place of the row each began with
+        versions: list[list[int]] = [current]
+        begins = [0]
+        at = _next_above(scores, n_seed, scores[current[-1]] if len(current) == k else None)
+        while at < len(scores):
+            pos = len(current)
+            while pos > 0 and scores[current[pos - 1]] < scores[at]:
+                pos -= 1
+            current = (current[:pos] + [at] + current[pos:])[:k]
+            versions.append(current)
+            begins.append(at - n_seed)
+            at = _next_above(scores, at + 1, scores[current[-1]] if len(current) == k else None)
+        version_of_row = np.searchsorted(begins, np.arange(len(body)), "right") - 1
         lengths = np.array([len(v) for v in versions])
         flat = np.concatenate([np.array(v, dtype=np.int64) for v in versions])
         starts = np.concatenate([[0], np.cumsum(lengths)[:-1]])

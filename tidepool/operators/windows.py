@@ -14,12 +14,16 @@ from collections.abc import Callable, Iterator, Sequence
 
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from tidepool.functions.timecols import floor_to
+from tidepool.session import checkpoint_root
+
+# Panes (about 170 bytes each) that are copied to every task at most.
+MAX_BROADCAST_PANES = 500_000
 
 
 def with_event_time(df: DataFrame, column: str, unit: str = "ms", delay: str | None = None,
@@ -79,19 +83,36 @@ def sliding_counts(df: DataFrame, keys: Sequence[str], time_ms: str, size_ms: in
     )
 
 
-def first_open_window(time_ms: Column, watermark_ms: Column, size_ms: int,
-                      slide_ms: int) -> Column:
-    """Index (1-based, by end) of a row's first window that is still open.
+def missed_windows(df: DataFrame, order: str, time_ms: str, size_ms: int, slide_ms: int,
+                   before_ms: int | None = None, out: str = "missed") -> DataFrame:
+    """Add ``out``: how many of a row's sliding windows had closed when it came.
+
+    Time advances with every row, in ``order``, and no delay is allowed: a
+    window is closed to a row if any earlier row's time is at or past its end,
+    or if ``before_ms``, the latest time seen before these rows, is.  The
+    closed ones are always the first of the row's windows.
 
-    A window is closed for a row when its end is at most the watermark the
-    row saw.  The windows of a row in pane ``p`` end at ``p + i * slide`` for
-    ``i = 1 .. size/slide``, so the first open one is
-    ``floor((watermark - p) / slide) + 1`` (at least 1).  A null watermark
-    closes nothing.
+    Rows are neither sorted nor moved: per slide-sized pane the first row is
+    found, and from those few when each window end was first reached.
     """
-    pane = floor_to(time_ms, slide_ms)
-    closed = F.floor((watermark_ms - pane) / F.lit(slide_ms)).cast("long")
-    return F.coalesce(F.greatest(closed + F.lit(1), F.lit(1)), F.lit(1)).cast("long")
+    steps = _check_sliding(size_ms, slide_ms)
+    pane = floor_to(F.col(time_ms), slide_ms)
+    firsts = df.groupBy(pane.alias("_pane")).agg(F.min(order).alias("_first"))
+    ends = firsts.select("_pane", F.explode(F.sequence(
+        F.col("_pane") + slide_ms, F.col("_pane") + slide_ms * steps, F.lit(slide_ms).cast("long"))).alias("_at"))
+    every = firsts.select(F.lit(None).cast("long").alias("_pane"), F.col("_pane").alias("_at"), "_first").unionByName(
+        ends, allowMissingColumns=True)
+    # one row per pane and window end: few, whatever the number of rows
+    reached = F.min("_first").over(Window.orderBy(F.col("_at").desc()))
+    if before_ms is not None:
+        reached = F.when(F.col("_at") <= F.lit(before_ms), F.lit(-(1 << 63))).otherwise(reached)
+    panes = every.withColumn("_reached", reached).where("_pane IS NOT NULL").groupBy("_pane").agg(
+        F.collect_list("_reached").alias("_reached"))
+    checkpoint_root(df.sparkSession)
+    panes = panes.checkpoint(eager=True)
+    panes = F.broadcast(panes) if panes.count() <= MAX_BROADCAST_PANES else panes
+    missed = F.size(F.filter("_reached", lambda first: first < F.col(order)))
+    return df.withColumn("_pane", pane).join(panes, "_pane").withColumn(out, missed).drop("_pane", "_reached")
 
 
 def tumbling(df: DataFrame, keys: Sequence[str], time_ms: str, size_ms: int,

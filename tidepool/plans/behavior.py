@@ -12,9 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidepool.operators.ranking import running_top_k, top_k
-from tidepool.operators.scans import DEFAULT_ROWS_PER_BUCKET, plan_buckets, running_max_before
+from tidepool.operators.scans import buckets_for, running_max_before
 from tidepool.operators.transforms import filter_equals
-from tidepool.operators.windows import first_open_window, sliding_counts
+from tidepool.operators.windows import missed_windows, sliding_counts
 from tidepool.sources.behavior import behavior_table
 
 PAGE_VIEW = "pv"
@@ -23,7 +23,6 @@ SLIDE_MS = 300_000
 TOP_K = 3
 
 
-
 def ranking() -> list:
     return [F.col("view_count").desc(), F.col("window_end_ms").asc(), F.col("item_id").asc()]
 
@@ -62,41 +61,54 @@ def hot_items_snapshots(spark: SparkSession, folder: str,
     )
 
 
-def on_time_views(behavior: DataFrame, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
-    """Page views with the index of their first still-open window.
+def on_time_counts(behavior: DataFrame) -> DataFrame:
+    """Sliding view counts when late views miss the windows that had closed.
 
-    Rows arrive in ``line_no`` order; the watermark a row sees is the largest
-    event time of all earlier rows (any behaviour, since time advances before
-    the filter), with no allowed delay.  A window whose end is at most that
-    watermark has closed and ignores the row.
+    Rows arrive in ``line_no`` order; time advances with every row, whatever
+    its behaviour, before views are kept.
     """
-    timed = behavior.select("line_no", "ts_ms", "item_id", "behavior")
-    # a keyless scan: ask for two ranges per core so it runs in parallel
-    cores = behavior.sparkSession.sparkContext.defaultParallelism
-    buckets = plan_buckets(timed, "line_no", rows_per_bucket, min_ranges=2 * cores)
-    marked = running_max_before(timed, "ts_ms", "line_no", "_watermark", buckets)
-    views = filter_equals(marked, "behavior", PAGE_VIEW)
-    return views.withColumn(
-        "_first_open", first_open_window(F.col("ts_ms"), F.col("_watermark"), WINDOW_MS, SLIDE_MS)
-    )
+    rows = behavior.select("line_no", "ts_ms", "item_id", "behavior")
+    views = filter_equals(missed_windows(rows, "line_no", "ts_ms", WINDOW_MS, SLIDE_MS), "behavior", PAGE_VIEW)
+    return view_counts(views, F.col("missed") + 1)
 
 
-def item_view_counts_on_time(spark: SparkSession, folder: str,
-                             rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
+def item_view_counts_on_time(spark: SparkSession, folder: str) -> DataFrame:
     """Sliding view counts when late views miss windows that had closed."""
-    views = on_time_views(behavior_table(spark, folder), rows_per_bucket)
-    return view_counts(views, F.col("_first_open")).select(
+    return on_time_counts(behavior_table(spark, folder)).select(
         "item_id", "window_start_ms", "window_end_ms", "view_count"
     )
 
 
-def hot_items_on_time(spark: SparkSession, folder: str,
-                      rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
+def hot_items_on_time(spark: SparkSession, folder: str) -> DataFrame:
     """All-time top 3 of the on-time window counts."""
-    best = top_k(item_view_counts_on_time(spark, folder, rows_per_bucket), TOP_K, ranking())
+    best = top_k(item_view_counts_on_time(spark, folder), TOP_K, ranking())
     return best.select("rnk", "window_end_ms", "item_id", "view_count")
 
 
+def hot_items_snapshots_on_time(spark: SparkSession, folder: str) -> DataFrame:
+    """The running top 3 after every on-time window result: what the streaming job's lists must agree with."""
+    return running_top_k(item_view_counts_on_time(spark, folder), TOP_K, "view_count", ["window_end_ms", "item_id"]).select(
+        "as_of_window_end_ms", "as_of_item_id", "rnk", "window_end_ms", "item_id", "view_count"
+    )
+
+
+def late_views(spark: SparkSession, folder: str) -> DataFrame:
+    """Views that came too late for ``missed`` of their windows, and the latest time that had been seen by then.
+
+    Explains the difference between ``item_view_counts`` and the counts of
+    the streaming job.
+    """
+    rows = behavior_table(spark, folder).select("line_no", "ts_ms", "item_id", "behavior")
+    views = filter_equals(missed_windows(rows, "line_no", "ts_ms", WINDOW_MS, SLIDE_MS), "behavior", PAGE_VIEW)
+    late = views.where("missed > 0").select("line_no", "item_id", "ts_ms", "missed")
+    # the latest time before a row needs only the first row of every millisecond
+    times = rows.groupBy("ts_ms").agg(F.min("line_no").alias("line_no")).select("line_no", F.col("ts_ms").alias("seen_ms"))
+    span = rows.agg(F.min("line_no"), F.max("line_no"), F.count("line_no")).first()
+    marked = running_max_before(
+        late.unionByName(times, allowMissingColumns=True), "seen_ms", "line_no", "latest_ms", buckets_for(*span, "line_no"))
+    return marked.where("missed IS NOT NULL").select("line_no", "item_id", "ts_ms", "latest_ms", "missed")
+
+
 # Expected-result SQL (DuckDB, tables as views under their names) stating what the
 # jobs above return; tests compare the jobs with it.
 PAGE_VIEWS_SQL = """
@@ -147,3 +159,23 @@ SELECT CAST(row_number() OVER (ORDER BY view_count DESC, window_end_ms, item_id)
        window_end_ms, item_id, view_count
 FROM c QUALIFY rnk <= 3
 """
+
+LATE_VIEWS_SQL = """
+WITH b AS (
+  SELECT *, max(ts_ms) OVER (ORDER BY line_no ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS latest_ms
+  FROM user_behavior
+), v AS (
+  SELECT line_no, item_id, ts_ms, latest_ms, CAST(count(*) AS INTEGER) AS missed
+  FROM b, range(1, 13) r(i)
+  WHERE behavior = 'pv' AND ts_ms - ((ts_ms % 300000) + 300000) % 300000 + i * 300000 <= latest_ms
+  GROUP BY ALL
+)
+SELECT line_no, item_id, ts_ms, latest_ms, missed FROM v
+"""
+
+HOT_ITEMS_PER_WINDOW_SQL = f"""
+WITH c AS ({ITEM_VIEW_COUNTS_ON_TIME_SQL})
+SELECT window_end_ms, CAST(row_number() OVER (PARTITION BY window_end_ms ORDER BY view_count DESC, item_id) AS INTEGER) AS rnk,
+       item_id, view_count
+FROM c QUALIFY rnk <= 3
+"""

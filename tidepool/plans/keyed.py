@@ -7,6 +7,8 @@ time windows; keys match exactly (case-sensitive).
 
 from __future__ import annotations
 
+from statistics import median
+
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +23,7 @@ from tidepool.operators.windows import (
     window_sum_with_bounds,
 )
 from tidepool.sources.tables import read_table
+from tidepool.streaming.window_functions import Aggregate, Process, Reduce
 
 PROCESSING_WINDOW_MS = 5_000
 EVENT_WINDOW_MS = 10_000
@@ -124,6 +127,24 @@ def running_counts(spark: SparkSession, folder: str,
     return running_count(df, ["key"], arrival(), buckets).select("key", "arrival_ms", "n")
 
 
+def _middle(amounts: list) -> float | None:
+    known = [amount for amount in amounts if amount is not None]
+    return float(median(known)) if known else None
+
+
+# What the stream job reports of a window's amounts, through each kind of caller's function.
+AMOUNT_FUNCTIONS = {
+    "largest": Reduce(max, T.LongType()),
+    "average": Aggregate(
+        zero=lambda: (0, 0),
+        add=lambda acc, amount: acc if amount is None else (acc[0] + amount, acc[1] + 1),
+        finish=lambda acc: acc[0] / acc[1] if acc[1] else None,
+        state=T.StructType([T.StructField("total", T.LongType()), T.StructField("known", T.LongType())]),
+        result=T.DoubleType()),
+    "median": Process(_middle, T.DoubleType()),
+}
+
+
 def final_key_totals(spark: SparkSession, folder: str) -> DataFrame:
     """One row count and amount total per key."""
     return final_totals(keyed_amounts(spark, folder), ["key"], "amount").select("key", "rows", "total")
@@ -180,3 +201,8 @@ FINAL_KEY_TOTALS_SQL = """
 SELECT key, CAST(count(*) AS BIGINT) AS rows, CAST(sum(amount) AS BIGINT) AS total
 FROM keyed_amounts GROUP BY key
 """
+
+WINDOW_FUNCTIONS_SQL = f"""
+SELECT key, window_start_ms, window_start_ms + 5000 AS window_end_ms, rows, largest, average, median FROM (
+{_tumbling_sql(5000, "count(*) AS rows, max(amount) AS largest, avg(amount) AS average, median(amount) AS median")})
+"""

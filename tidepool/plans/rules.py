@@ -153,3 +153,29 @@ RULE_STATE_LOOKUP_SQL = _HISTORY_SQL + """
 SELECT s.request_id, s.key, h.factor
 FROM stamped s LEFT JOIN history h ON h.version_ms = s.at_version AND h.rule_key = s.key
 """
+
+# A watch that looks every 300 s sees the version that is there at each look.
+_SEEN_SQL = """
+SELECT (version_ms + 299999) // 300000 * 300000 AS polled_ms, max(version_ms) AS version_ms
+FROM rule_files GROUP BY 1
+"""
+
+RULE_FILE_POLLS_SQL = f"""
+SELECT polled_ms, version_ms, line_no, value FROM rule_files JOIN ({_SEEN_SQL}) USING (version_ms)
+"""
+
+WATCHED_RULE_SCALING_SQL = _PARSED_SQL + f"""
+, seen AS ({_SEEN_SQL})
+, history AS (
+  SELECT v.version_ms, p.rule_key, arg_max(p.factor, (p.version_ms, p.line_no)) AS factor
+  FROM seen v JOIN parsed p ON p.version_ms <= v.version_ms
+  WHERE p.version_ms IN (SELECT version_ms FROM seen) GROUP BY 1, 2
+), stamped AS (
+  SELECT c.n, c.arrival_ms, (SELECT max(v.version_ms) FROM seen v WHERE v.polled_ms <= c.arrival_ms) AS rule_version_ms
+  FROM counter_values c
+)
+SELECT s.n, s.arrival_ms, s.rule_version_ms, CAST(s.n AS DOUBLE) * coalesce(h.factor, 1.0) AS result
+FROM stamped s
+LEFT JOIN history h ON h.version_ms = s.rule_version_ms
+  AND h.rule_key = CASE WHEN s.n % 2 = 0 THEN 'even' ELSE 'odd' END
+"""

@@ -28,6 +28,28 @@ def kafka_sink_options(servers: str, topic: str) -> dict[str, str]:
     return {"kafka.bootstrap.servers": servers, "topic": topic}
 
 
+def topic_publisher(servers: str):
+    """A function ``(records, batch_id)`` that sends a micro-batch of records to their topics.
+
+    Called from ``foreachBatch``: a batch is acknowledged only after all its
+    records were sent, so a restart resends at most the last one.
+    """
+
+    def publish(records: DataFrame, batch_id: int) -> None:
+        records.write.format("kafka").option("kafka.bootstrap.servers", servers).save()
+
+    return publish
+
+
+def folder_publisher(folder: str):
+    """Like :func:`topic_publisher`, with a folder of Parquet files in place of a broker."""
+
+    def publish(records: DataFrame, batch_id: int) -> None:
+        records.write.mode("append").parquet(folder)
+
+    return publish
+
+
 def kafka_writer(records: DataFrame, servers: str, topic: str, checkpoint: str) -> DataStreamWriter:
     """Stream records to a topic; the checkpoint limits resends after a
     restart to records not yet acknowledged (at-least-once delivery)."""

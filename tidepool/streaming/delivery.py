@@ -54,6 +54,18 @@ def grouped_tokens_writer(lines: DataFrame, groups: str, checkpoint: str, size:
     return out.trigger(processingTime=interval) if interval else out
 
 
+def published_counts_writer(lines: DataFrame, checkpoint: str, publish) -> DataStreamWriter:
+    """Running word counts, one topic record per token, sent by ``publish(records, batch_id)``.
+
+    See :func:`tidepool.sinks.topic.topic_publisher`.
+    """
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        publish(topic_records(batch, TOPIC, "word", ["word", "n", "line_id", "pos"]), batch_id)
+
+    return running_counts(lines).writeStream.option("checkpointLocation", checkpoint).foreachBatch(process)
+
+
 def dual_delivery_writer(lines: DataFrame, groups: str, topic_folder: str, checkpoint: str,
                          size: int = 2, writer=None, publish=None) -> DataStreamWriter:
     """The whole word-count job: counts computed once, delivered to a grouped

@@ -9,8 +9,8 @@ Each micro-batch, in ``foreachBatch``:
 
 1. reads the state left by the previous batch (watermark, counts of the
    windows still open, the held top-3 list) from ``state/batch_id=<id-1>``;
-2. gives every record its watermark (previous watermark, raised by earlier
-   records of this batch) and counts the views per open window;
+2. counts the views per window that is still open to them, given the previous
+   watermark and the earlier records of this batch;
 3. adds those counts to the open windows and merges the changed windows into
    the held list: a window absent from the list and unchanged cannot have
    overtaken it, since counts only grow;
@@ -28,8 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidepool.operators.ranking import top_k
-from tidepool.operators.scans import buckets_for, running_max_before
-from tidepool.operators.windows import first_open_window, sliding_counts
+from tidepool.operators.windows import missed_windows, sliding_counts
 
 WINDOW_MS = 3_600_000
 SLIDE_MS = 300_000
@@ -47,8 +46,7 @@ def _ranking():
     return [F.col("view_count").desc(), F.col("window_end_ms").asc(), F.col("item_id").asc()]
 
 
-def hot_items_batch_fn(state_dir: str, lists_dir: str, view: str = "pv",
-                       rows_per_bucket: int = 2_000_000, counts_dir: str | None = None):
+def hot_items_batch_fn(state_dir: str, lists_dir: str, view: str = "pv", counts_dir: str | None = None):
     """The ``foreachBatch`` function of the job, keeping its state under ``state_dir``.
 
     With ``counts_dir``, every batch also writes the new totals of the
@@ -72,17 +70,11 @@ def hot_items_batch_fn(state_dir: str, lists_dir: str, view: str = "pv",
             F.col("_order").cast("long").alias("_order"), F.col("timestamp").alias("ts_ms"),
             "item_id", "behavior",
         ).persist()
-        stats = rows.agg(
-            F.min("_order").alias("lo"), F.max("_order").alias("hi"),
-            F.count("_order").alias("n"), F.max("ts_ms").alias("ts_max"),
-        ).first()
-        buckets = buckets_for(stats["lo"], stats["hi"], stats["n"], "_order", rows_per_bucket)
-        marked = running_max_before(rows, "ts_ms", "_order", "_wm_local", buckets)
-        wm_row = F.greatest(F.col("_wm_local"), F.lit(wm_prev).cast("long"))
-        views = marked.where(F.col("behavior") == F.lit(view)).withColumn(
-            "_first", first_open_window(F.col("ts_ms"), wm_row, WINDOW_MS, SLIDE_MS))
+        batch_max = rows.agg(F.max("ts_ms")).first()[0]
+        views = missed_windows(rows, "_order", "ts_ms", WINDOW_MS, SLIDE_MS, wm_prev).where(
+            F.col("behavior") == F.lit(view))
         added = sliding_counts(views, ["item_id"], "ts_ms", WINDOW_MS, SLIDE_MS, "view_count",
-                               F.col("_first")).select("item_id", "window_end_ms", "view_count").persist()
+                               F.col("missed") + 1).select("item_id", "window_end_ms", "view_count").persist()
 
         touched = (
             open_prev.unionByName(added)
@@ -94,7 +86,6 @@ def hot_items_batch_fn(state_dir: str, lists_dir: str, view: str = "pv",
             F.max("view_count").alias("view_count"))
         held = top_k(candidates, TOP_K, _ranking()).persist()
 
-        batch_max = stats["ts_max"]
         wm_new = max(v for v in (wm_prev, batch_max) if v is not None) if (
             wm_prev is not None or batch_max is not None) else None
         still_open = (

@@ -48,24 +48,52 @@ def _numbered_lines(files: DataFrame) -> DataFrame:
     ).select("version_ms", (F.col("_pos") + 1).cast("int").alias("line_no"), "value")
 
 
-def append_if_changed(spark: SparkSession, path: str, log: str) -> None:
-    """Append the file at ``path``, whole, to the Parquet ``log`` unless its modification time is there already."""
-    lines = _numbered_lines(spark.read.text(path, wholetext=True))
+def last_version(spark: SparkSession, log: str) -> int | None:
+    """The version that a watch logged last."""
     seen = read_saved(spark, log)
-    if seen is not None:
-        lines = lines.join(F.broadcast(seen.select("version_ms").distinct()), "version_ms", "left_anti")
-    # one small file, written as a single part: a version is logged as a whole or not at all
-    lines.coalesce(1).write.mode("append").parquet(log)
+    if seen is None:
+        return None
+    return seen.agg(F.max_by("version_ms", F.struct(F.coalesce("polled_ms", "version_ms"), "version_ms"))).first()[0]
+
+
+def append_if_changed(spark: SparkSession, path: str, log: str, polled_ms: int | None = None,
+                      last: int | None = None) -> int | None:
+    """Append the file at ``path``, whole, to the Parquet ``log`` if it was saved since the last version there.
+
+    ``polled_ms`` is the time of the look, kept beside every line. Without a
+    change nothing is written. Returns the version now logged last; a caller
+    that passes it on as ``last`` spares the next look from reading the log.
+    """
+    last = last_version(spark, log) if last is None else last
+    lines = _numbered_lines(spark.read.text(path, wholetext=True))
+    saved = lines.select("version_ms").first()[0]
+    if saved != last:
+        # one small file, written as a single part: a version is logged as a whole or not at all
+        lines.select(F.lit(polled_ms).cast("long").alias("polled_ms"), "*").coalesce(1).write.mode("append").parquet(log)
+    return saved
 
 
 def edited_file_writer(spark: SparkSession, path: str, log: str, checkpoint: str,
-                       poll: str = "300 seconds") -> DataStreamWriter:
-    """Watch one small file that is edited in place: every ``poll``, read it again and log it if it changed."""
-    ticks = spark.readStream.format("rate").option("rowsPerSecond", 1).load()
-    return (
-        ticks.writeStream.trigger(processingTime=poll).option("checkpointLocation", checkpoint)
-        .foreachBatch(lambda batch, batch_id: append_if_changed(batch.sparkSession, path, log))
-    )
+                       poll: str = "300 seconds", looks: DataFrame | None = None) -> DataStreamWriter:
+    """Watch one small file that is edited in place: every ``poll``, read it again and log it if it was saved.
+
+    ``looks``, a stream of times ``polled_ms``, takes the place of the clock;
+    the file is then looked at once for every micro-batch of it.
+    """
+    if looks is None:
+        ticks = spark.readStream.format("rate").option("rowsPerSecond", 1).load()
+        looks = ticks.select(F.unix_millis("timestamp").alias("polled_ms"))
+        writer = looks.writeStream.trigger(processingTime=poll)
+    else:
+        writer = looks.writeStream
+
+    last = None
+
+    def look(batch: DataFrame, batch_id: int) -> None:
+        nonlocal last
+        last = append_if_changed(batch.sparkSession, path, log, batch.agg(F.max("polled_ms")).first()[0], last)
+
+    return writer.option("checkpointLocation", checkpoint).foreachBatch(look)
 
 
 def watch_writer(versions: DataFrame, path: str, checkpoint: str) -> DataStreamWriter:

@@ -21,13 +21,13 @@ from tidepool.streaming.runner import read_saved
 
 
 def _lines_used(batch: DataFrame, batch_id: int, sink: str, rule_log: Callable[[], DataFrame],
-                until: int) -> DataFrame:
-    """Rule lines of versions up to ``until``, as they were when the batch first ran."""
+                until: int, since: str = "version_ms") -> DataFrame:
+    """Rule lines in force up to ``until``, as they were when the batch first ran."""
     path = f"{sink.rstrip('/')}-rules/batch_id={batch_id}"
     saved = read_saved(batch.sparkSession, path)
     if saved is None:
         # rules are few; a single file is either there as a whole or not at all
-        rule_log().where(F.col("version_ms") <= until).coalesce(1).write.mode("overwrite").parquet(path)
+        rule_log().where(F.col(since) <= until).coalesce(1).write.mode("overwrite").parquet(path)
         saved = batch.sparkSession.read.parquet(path)
     return saved
 
@@ -58,20 +58,29 @@ def live_rules_batch_fn(rule_log: Callable[[], DataFrame], sink: str, time_ms: s
 
 
 def live_rules_asof_batch_fn(rule_log: Callable[[], DataFrame], sink: str,
-                             time_ms: str = "arrival_ms", n: str = "n"):
+                             time_ms: str = "arrival_ms", n: str = "n", since: str = "version_ms"):
     """``foreachBatch`` function scaling each record by the rule in force at
     its own arrival time.
 
     The rule log is read again for every micro-batch, so versions saved
     while the job runs are seen; each row records the version applied.  A
     replayed batch uses the same lines and replaces its own output.
+
+    ``since`` names the log's column with the time from which a version is in
+    force: ``version_ms``, when it was saved, or ``polled_ms``, when the
+    watch read it.
     """
 
     def process(batch: DataFrame, batch_id: int) -> None:
         end = batch.agg(F.max(time_ms)).first()[0]
         if end is None:
             return
-        out = apply_live_rules(batch, _lines_used(batch, batch_id, sink, rule_log, end), n, time_ms)
+        lines = _lines_used(batch, batch_id, sink, rule_log, end, since)
+        out = apply_live_rules(batch, lines.select(F.col(since).alias("version_ms"), "line_no", "value"), n, time_ms)
+        if since != "version_ms":
+            # one row per version read
+            versions = lines.select(F.col(since).alias("_since"), F.col("version_ms").alias("_version")).distinct()
+            out = out.join(versions, F.col("rule_version_ms") == F.col("_since"), "left").withColumn("rule_version_ms", F.col("_version"))
         out.select(n, time_ms, "rule_version_ms", "result").write.mode("overwrite").parquet(
             f"{sink.rstrip('/')}/batch_id={batch_id}")
 
