@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidepool.llm.tables import components, small_side, stored
-from tidepool.llm.words import mix, shingle_hashes, text_bytes, word_hashes
+from tidepool.llm.words import mix, shingle_hashes, slices, text_bytes, word_hashes
 from tidepool.sources.tables import read_table
 
 #: Least similarity in percent.
@@ -44,10 +44,11 @@ _BLOCK = 1 << 16
 
 
 def _sets(texts: pa.Array) -> Iterator[np.ndarray]:
-    """The sorted distinct shingles of each text."""
-    words, bounds = word_hashes(*text_bytes(texts))
-    for begin, end in zip(bounds[:-1], bounds[1:]):
-        yield np.unique(shingle_hashes(words[begin:end]))
+    """The sorted distinct shingles of each text; only a slice of the column is hashed at a time."""
+    for part in slices(texts):
+        words, bounds = word_hashes(*text_bytes(part))
+        for begin, end in zip(bounds[:-1], bounds[1:]):
+            yield np.unique(shingle_hashes(words[begin:end]))
 
 
 def _fingerprint(shingles: np.ndarray) -> int:
@@ -113,9 +114,9 @@ def _prefix_rows(sketch, similarity: int):
 
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         frequency, seen = sketch.value, set()
-        for batch in batches:
+        for texts in (part for batch in batches for part in slices(batch.column("text"))):
             keys, ids, sizes, places = [], [], [], []
-            for shingles in _sets(batch.column("text")):
+            for shingles in _sets(texts):
                 name = _fingerprint(shingles)
                 if not len(shingles) or name in seen:
                     continue
@@ -135,8 +136,8 @@ def _prefix_rows(sketch, similarity: int):
 
 
 def _whole_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        sets = list(_sets(batch.column("text")))
+    for texts in (part for batch in batches for part in slices(batch.column("text"))):
+        sets = list(_sets(texts))
         offsets = np.concatenate([[0], np.cumsum([len(s) for s in sets])]).astype(np.int32)
         values = np.concatenate([np.zeros(0, np.uint64), *sets]).astype(np.int64)
         yield pa.RecordBatch.from_arrays([
