@@ -28,8 +28,6 @@ from tidepool.session import checkpoint_root
 # as many again, unless more rows than that share one order value.
 DEFAULT_ROWS_PER_BUCKET = 2_000_000
 
-BUCKET = 2_000_000
-
 BUCKET = "_bucket"
 # One summary row per range is small enough to copy to every task up to
 # this many ranges; beyond it the summary is joined with a shuffle.
