@@ -6,7 +6,8 @@ which at most 2 bits differ, so an index of each item's blocks and their neighbo
 that radius. Candidates are then compared exactly, by the Jaccard similarity of the shingle sets, plain or
 weighted, whichever is higher. In the weighted one a shingle that several different items share weighs less, so
 that changes to a common passage or heading count less. Shingles that an item doesn't hold weigh as much as its
-own do on average. Only windows that hold a shingle of some item are hashed, since others have a similarity of 0.
+own do on average. A window is only tested against the items that hold one of its shingles, since the similarity
+to all others is 0; so the work follows the text that a document shares with the benchmark, not the benchmark's size.
 
 Odd input: null and empty texts and items match nothing. A document shorter than an item is one window.
 Repeated rows give repeated matches. Rows with a null id are searched too. Items of under five words are one
@@ -35,6 +36,8 @@ BLOCKS = 8
 ITEMS_A_PASS = 20_000
 #: Shingles of a text whose windows are hashed together.
 STRETCH = 20_000
+#: Pairs of a window and an item that are tested together.
+PAIRS = 1 << 14
 _FILTER = 1 << 20
 
 
@@ -48,6 +51,19 @@ def _fingerprints(ones: np.ndarray, sizes: np.ndarray | int) -> np.ndarray:
     return np.packbits(2 * ones > np.reshape(sizes, (-1, 1)), axis=1)
 
 
+def _spread(first: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For ranges of `counts` numbers from `first` on: the range of each number, and the number."""
+    of = np.repeat(np.arange(len(counts)), counts)
+    return of, np.arange(len(of)) - np.repeat(np.cumsum(counts) - counts, counts) + first[of]
+
+
+def _blocks(sizes: np.ndarray) -> Iterator[slice]:
+    """Cuts through a list, so that the sizes between two of them add up to about `PAIRS`."""
+    cuts = np.flatnonzero(np.diff(np.cumsum(sizes) // PAIRS)) + 1
+    for begin, end in zip([0, *cuts], [*cuts, len(sizes)]):
+        yield slice(begin, end)
+
+
 class ItemIndex:
     """Items by length, with their shingles, weights and the block index of their fingerprints.
 
@@ -58,18 +74,20 @@ class ItemIndex:
         words, bounds = word_hashes(*text_bytes(pa.array(texts, pa.string())))
         self.ids, self.lengths = ids, np.diff(bounds)
         self.shingles = [np.unique(shingle_hashes(words[a:b])) for a, b in zip(bounds[:-1], bounds[1:])]
-        self.known = np.unique(np.concatenate([np.zeros(0, np.uint64), *self.shingles]))
+        every = np.concatenate([np.zeros(0, np.uint64), *self.shingles])
+        holders = np.repeat(np.arange(len(ids)), [len(s) for s in self.shingles])
+        # items that hold the n-th known shingle: holders[first[n] : first[n + 1]]
+        self.holders = holders[np.argsort(every, kind="stable")]
+        self.known, held = np.unique(every, return_counts=True)
+        self.first = np.concatenate([[0], np.cumsum(held)])
         self.weights = [_weights(s, *shared) for s in self.shingles]
         self.filter = np.zeros(_FILTER, dtype=bool)
         self.filter[self.known & np.uint64(_FILTER - 1)] = True
-        prints = np.concatenate([np.zeros((0, BLOCKS), np.uint8), *[
+        self.prints = np.concatenate([np.zeros((0, BLOCKS), np.uint8), *[
             _fingerprints(_bits(s).sum(0, dtype=np.int32)[None], len(s)) for s in self.shingles]])
         apart = np.bitwise_count(np.arange(256, dtype=np.uint8)[:, None] ^ np.arange(256, dtype=np.uint8)[None, :])
-        self.by_length = {}
-        for length in np.unique(self.lengths[self.lengths > 0]).tolist():
-            items = np.flatnonzero(self.lengths == length)
-            near = np.stack([apart[:, prints[items, block]] <= RADIUS // BLOCKS for block in range(BLOCKS)])
-            self.by_length[length] = (items, prints[items], near)
+        # near[block, value, item]: the item's block is at most 2 bits from the value
+        self.near = np.stack([apart[:, self.prints[:, block]] <= RADIUS // BLOCKS for block in range(BLOCKS)])
 
     def texts_to_search(self, words: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """Numbers of the texts that hold a shingle of some item, or are too short to tell, from all their words."""
@@ -103,22 +121,40 @@ class ItemIndex:
         low, high = max(0, int(hits[0]) - longest), min(len(shingles), int(hits[-1]) + longest)
         sums = np.zeros((high - low + 1, 64), dtype=np.int32)
         np.cumsum(_bits(shingles[low:high]), axis=0, out=sums[1:])
-        for length, (items, prints, near) in self.by_length.items():
-            size = min(length, words)
-            count = max(1, size - SHINGLE_WORDS + 1)
-            touched = np.zeros(high - low + 1, dtype=np.int32)
-            np.add.at(touched, np.maximum(hits - count + 1, low) - low, 1)
-            np.add.at(touched, hits + 1 - low, -1)
-            starts = np.flatnonzero(np.cumsum(touched)[: max(0, high - low - count + 1)] > 0)
-            window = _fingerprints(sums[starts + count] - sums[starts], count)
-            candidate = near[np.arange(BLOCKS)[:, None], window.T].any(0)
-            at, item = np.nonzero(candidate)
-            within = np.bitwise_count(window[at] ^ prints[item]).sum(1) <= RADIUS
-            for at, item in zip(at[within], item[within]):
-                begin = int(starts[at]) + low
-                alike = self._similarity(np.unique(shingles[begin : begin + count]), items[item])
-                if alike >= similarity and alike > found.get(items[item], (0,))[0]:
-                    found[items[item]] = (alike, begin, begin + size)
+        place = np.searchsorted(self.known, shingles[hits])
+        held = self.first[place + 1] - self.first[place]
+        for part in _blocks(held):
+            item, begin, windows = self._windows(hits[part], place[part], held[part], len(shingles), words)
+            for block in _blocks(windows):
+                of, starts = _spread(begin[block], windows[block])
+                self._compare(shingles, words, sums, low, item[block][of], starts, similarity, found)
+
+    def _windows(self, hits: np.ndarray, place: np.ndarray, held: np.ndarray, count: int, words: int) -> tuple[np.ndarray, ...]:
+        """Runs (item, first start, number of starts) of the windows that share a hit with an item, each window once."""
+        of, at = _spread(self.first[place], held)
+        item, hit = self.holders[at], hits[of]
+        order = np.lexsort((hit, item))
+        item, hit = item[order], hit[order]
+        size = self._window_shingles(item, words)
+        before = np.where(np.diff(item, prepend=-1) == 0, np.concatenate([[0], hit[:-1]]) + 1, 0)
+        begin = np.maximum(np.maximum(hit - size + 1, before), 0)
+        return item, begin, np.maximum(np.minimum(hit, count - size) - begin + 1, 0)
+
+    def _window_shingles(self, item: np.ndarray, words: int) -> np.ndarray:
+        return np.maximum(1, np.minimum(self.lengths[item], words) - SHINGLE_WORDS + 1)
+
+    def _compare(self, shingles: np.ndarray, words: int, sums: np.ndarray, low: int, item: np.ndarray, starts: np.ndarray,
+                 similarity: float, found: dict[int, tuple]) -> None:
+        """Add the items whose windows at `starts` pass the block index, the radius and the exact comparison."""
+        count = self._window_shingles(item, words)
+        window = _fingerprints(sums[starts - low + count] - sums[starts - low], count)
+        candidate = self.near[np.arange(BLOCKS), window, item[:, None]].any(1)
+        candidate &= np.bitwise_count(window ^ self.prints[item]).sum(1) <= RADIUS
+        for number, begin, size in zip(item[candidate].tolist(), starts[candidate].tolist(), count[candidate].tolist()):
+            alike = self._similarity(np.unique(shingles[begin : begin + size]), number)
+            best = found.get(number, (0, 0))
+            if alike >= similarity and (alike, -begin) > (best[0], -best[1]):
+                found[number] = (alike, begin, begin + min(int(self.lengths[number]), words))
 
     def _similarity(self, window: np.ndarray, item: int) -> float:
         weights = self.weights[item]
