@@ -6,6 +6,7 @@ import os
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -146,6 +147,29 @@ def test_near_copies_of_items_with_shared_text_are_found(spark, monkeypatch, ite
     assert got[1, 0] == got[3, 11] == round(41 / 51, 3) < got[2, 10]
 
 
+def test_items_found_equal_a_comparison_with_every_window():
+    draw = np.random.default_rng(4)
+    start = "one heading that all items share"
+    texts = [f"{start} " + " ".join(f"t{n}" for n in draw.integers(0, 300, size)) for size in draw.integers(1, 60, 80)] + ["only three words", "", None]
+    index = decontamination.ItemIndex(list(range(len(texts))), texts, (np.zeros(0, np.uint64), np.zeros(0, np.int64)))
+    docs = ["only three words", start, start * 40, ""]
+    for place in range(0, 80, 2):
+        words = texts[place].split()
+        words[len(words) // 2] = "changed"
+        docs.append(f"{start} some words before {' '.join(words)} {texts[place + 1]} and after")
+    for doc in docs:
+        words, bounds = decontamination.word_hashes(*decontamination.text_bytes(pa.array([doc])))
+        got = {item: round(alike, 9) for item, _, _, alike in index.matches(words, 0.8)}
+        expected = {}
+        for item, text in enumerate(texts):
+            size, every = len((text or "").split()), doc.split()
+            windows = [word_set(" ".join(every[i : i + size])) for i in range(max(1, len(every) - size + 1))] if size else []
+            best = max((len(w & word_set(text)) / len(w | word_set(text)) for w in windows), default=0)
+            if best >= 0.8:
+                expected[item] = round(best, 9)
+        assert got == expected
+
+
 def test_token_counts_match_the_tokenizer():
     from tokenizers import Tokenizer, models
 
@@ -178,6 +202,12 @@ def test_templates_are_rejected_by_their_labels(spark):
     assert {(r.template, r.rejected) for r in got} == {("/ads/*", True), ("/news/*", False)}
 
 
+def test_templates_differ_at_any_depth(spark):
+    rows = [("h", f"/a/b/c/d/e/f/{kind}/{i}", kind) for kind in ("allow", "block") for i in range(30)] + [("h", "/a/" + "x/" * 50, None)]
+    got = {(r.path.split("/")[7], r.template, r.rejected) for r in urls.learn_templates(spark.createDataFrame(rows, "host string, path string, label string")).collect()}
+    assert got == {("allow", "/a/b/c/d/e/f/allow/*", False), ("block", "/a/b/c/d/e/f/block/*", True), ("x", "/a/*/**", False)}
+
+
 @pytest.mark.parametrize("sections", [5, 30])
 def test_blocked_section_says_nothing_about_others(spark, sections):
     names = ["de"] * 30 + ["en"] * 60 + [f"s{i}" for i in range(sections) for _ in range(2)]

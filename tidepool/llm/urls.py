@@ -8,12 +8,14 @@ template is rejected if the smoothed share of blocked pages among its labelled o
 that come from few of the segments behind a wildcard say nothing about the others, so they reject nothing.
 
 Odd input: a null URL, or one without `://`, has an empty host and path, fits no rule and is allowed.
-Segments behind the last level count as one wildcard. Repeated rows get the same verdict; other columns are
+Paths may be of any depth. Repeated rows get the same verdict; other columns are
 carried along untouched.
 """
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,7 +26,8 @@ from tidepool.sources.tables import read_table
 RULES = (("block", "net", "/"), ("allow", "example.net", "/en/"), ("block", "example.com", "/de/"), ("allow", "org", "/fr/"))
 #: Share of a node's pages from which a segment is kept in templates.
 FREQUENT = 0.05
-LEVELS = 6
+#: A node with fewer pages isn't split further; the rest of its paths is one wildcard.
+MIN_PAGES = 5
 #: Weight of the overall share of blocked labels in a template's share.
 SMOOTHING = 5.0
 #: A template is rejected from this share on, if it has at least so many labelled pages.
@@ -56,21 +59,25 @@ def learn_templates(pages: DataFrame) -> DataFrame:
     paths = pages.groupBy("host", "path").agg(
         F.count("*").alias("pages"), F.count_if(F.col("label") == "block").alias("blocked"), F.count("label").alias("labelled"))
     segments = F.filter(F.split("path", "/"), lambda part: part != "")
-    paths = stored(paths.withColumns({"parts": segments, "template": F.lit(""), "wild": F.array().cast("array<int>")}), "paths")
-    deepest = paths.agg(F.max(F.size("parts"))).first()[0] or 0
-    for level in range(min(deepest, LEVELS)):
+    paths = stored(paths.withColumns({
+        "parts": segments, "template": F.lit(""), "wild": F.array().cast("array<int>"), "open": F.size(segments) > 0}), "paths")
+    node = ["host", "template"]
+    for level in count():
         part = F.get("parts", F.lit(level))
-        children = stored(paths.where(part.isNotNull()).groupBy("host", "template", part.alias("part")).agg(F.sum("pages").alias("pages")), "children")
-        nodes = children.groupBy("host", "template").agg(F.sum("pages").alias("all_pages"))
-        frequent = children.join(nodes, ["host", "template"]).where(F.col("pages") >= FREQUENT * F.col("all_pages"))
-        kept = stored(frequent.groupBy("host", "template").agg(F.collect_list("part").alias("kept")), "kept")
-        rare = part.isNotNull() & ~F.coalesce(F.array_contains("kept", part), F.lit(False))
-        step = F.when(part.isNull(), "").when(rare, "/*").otherwise(F.concat(F.lit("/"), part))
-        wild = F.when(rare, F.array_append("wild", F.lit(level))).otherwise(F.col("wild"))
-        paths = stored(paths.join(small_side(kept), ["host", "template"], "left").withColumns(
-            {"template": F.concat("template", step), "wild": wild}).drop("kept"), "paths")
-    if deepest > LEVELS:
-        paths = paths.withColumn("template", F.when(F.size("parts") > LEVELS, F.concat("template", F.lit("/**"))).otherwise(F.col("template")))
+        children = stored(paths.where("open").groupBy(*node, part.alias("part")).agg(F.sum("pages").alias("pages")), "children")
+        nodes = stored(children.groupBy(*node).agg(F.sum("pages").alias("all_pages")), "nodes")
+        if nodes.isEmpty():
+            break
+        # null for a node with too few pages, which ends there; no entries if all its next segments are rare
+        often = F.when(F.col("pages") >= FREQUENT * F.col("all_pages"), F.col("part"))
+        split = children.join(small_side(nodes), node).where(F.col("all_pages") >= MIN_PAGES)
+        kept = stored(split.groupBy(*node).agg(F.collect_list(often).alias("kept")), "kept")
+        ends, rare = F.col("open") & F.col("kept").isNull(), F.col("open") & ~F.array_contains("kept", part)
+        step = F.when(~F.col("open"), "").when(ends, "/**").when(rare, "/*").otherwise(F.concat(F.lit("/"), part))
+        paths = stored(paths.join(small_side(kept), node, "left").withColumns({
+            "template": F.concat("template", step),
+            "wild": F.when(rare, F.array_append("wild", F.lit(level))).otherwise(F.col("wild")),
+            "open": F.col("open") & ~ends & (F.size("parts") > level + 1)}).drop("kept"), "paths")
 
     # siblings differ in their last literal segment only
     siblings = F.regexp_replace("template", r"/[^/*]+((?:/\*+)*)$", "/*$1")
