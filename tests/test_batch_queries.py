@@ -11,6 +11,7 @@ JOBS = [
     ("item_view_counts_on_time", behavior.item_view_counts_on_time, behavior.ITEM_VIEW_COUNTS_ON_TIME_SQL),
     ("hot_items_on_time", behavior.hot_items_on_time, behavior.HOT_ITEMS_ON_TIME_SQL),
     ("late_views", behavior.late_views, behavior.LATE_VIEWS_SQL),
+    ("views_since_buy", behavior.views_since_buy, behavior.VIEWS_SINCE_BUY_SQL),
     ("page_views", behavior.page_views, behavior.PAGE_VIEWS_SQL),
     ("parse_rule_lines", rules.parse_rule_lines, rules.PARSE_RULE_LINES_SQL),
     ("rejected_rule_lines", rules.rejected_rule_lines, rules.REJECTED_RULE_LINES_SQL),
@@ -60,6 +61,7 @@ def test_odd_tables(spark, odd, name, job, sql):
 # Running scans split into small order ranges, so that every key spans
 # several ranges: the carried-in values must give the same result.
 SPLIT_JOBS = [
+    ("views_since_buy", lambda s, f: behavior.views_since_buy(s, f, rows_per_bucket=900), behavior.VIEWS_SINCE_BUY_SQL),
     ("running_sum", lambda s, f: keyed.running_sums(s, f, rows_per_bucket=700), keyed.RUNNING_SUM_SQL),
     ("running_reduce", lambda s, f: keyed.running_reduce_sums(s, f, rows_per_bucket=700), keyed.RUNNING_SUM_SQL),
     ("running_count", lambda s, f: keyed.running_counts(s, f, rows_per_bucket=700), keyed.RUNNING_COUNT_SQL),

@@ -8,16 +8,19 @@ ranking is over all window results, so one item may hold several places.
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidepool.operators.compound import Values, running_merge
 from tidepool.operators.ranking import running_top_k, top_k
-from tidepool.operators.scans import buckets_for, running_max_before
+from tidepool.operators.scans import DEFAULT_ROWS_PER_BUCKET, buckets_for, plan_buckets, running_max_before
 from tidepool.operators.transforms import filter_equals
 from tidepool.operators.windows import missed_windows, sliding_counts
 from tidepool.sources.behavior import behavior_table
 
 PAGE_VIEW = "pv"
+PURCHASE = "buy"
 WINDOW_MS = 3_600_000
 SLIDE_MS = 300_000
 TOP_K = 3
@@ -109,6 +112,24 @@ def late_views(spark: SparkSession, folder: str) -> DataFrame:
     return marked.where("missed IS NOT NULL").select("line_no", "item_id", "ts_ms", "latest_ms", "missed")
 
 
+def _since_purchase(earlier: Values, later: Values) -> Values:
+    """Views since the latest purchase: a purchase in the later records hides the views before it."""
+    return {"bought": earlier["bought"] | later["bought"],
+            "views": later["views"] + np.where(later["bought"], 0, earlier["views"])}
+
+
+def views_since_buy(spark: SparkSession, folder: str, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
+    """Each user's page views since their latest purchase, after every click."""
+    def happened(behavior: str):
+        return F.coalesce(F.col("behavior") == behavior, F.lit(False))
+
+    clicks = behavior_table(spark, folder).select(
+        "line_no", "user_id", happened(PURCHASE).alias("bought"), happened(PAGE_VIEW).cast("long").alias("views"))
+    buckets = plan_buckets(clicks, "line_no", rows_per_bucket)
+    return running_merge(clicks, ["user_id"], ["bought", "views"], [F.col("line_no")], buckets, _since_purchase).select(
+        "line_no", "user_id", "views")
+
+
 # Expected-result SQL (DuckDB, tables as views under their names) stating what the
 # jobs above return; tests compare the jobs with it.
 PAGE_VIEWS_SQL = """
@@ -179,3 +200,13 @@ SELECT window_end_ms, CAST(row_number() OVER (PARTITION BY window_end_ms ORDER B
        item_id, view_count
 FROM c QUALIFY rnk <= 3
 """
+
+VIEWS_SINCE_BUY_SQL = """
+WITH b AS (
+  SELECT *, count(*) FILTER (behavior = 'buy') OVER (PARTITION BY user_id ORDER BY line_no) AS purchases
+  FROM user_behavior
+)
+SELECT line_no, user_id,
+       count(*) FILTER (behavior = 'pv') OVER (PARTITION BY user_id, purchases ORDER BY line_no) AS views
+FROM b
+"""
