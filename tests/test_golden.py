@@ -9,7 +9,7 @@ from tidepool.operators.rules import apply_live_rules, apply_rules, latest_rules
 from tidepool.operators.running import expiring_count, running_count, running_sum
 from tidepool.operators.scans import plan_buckets
 from tidepool.operators.windows import sliding_counts, window_sum_with_bounds
-from tidepool.sinks.batched import deliver_in_groups, per_group
+from tidepool.sinks.batched import deliver_in_groups, per_group, store_in_groups
 
 
 def test_hot_items_fixture(spark):
@@ -104,3 +104,17 @@ def test_groups_of_two(spark, tmp_path):
     assert sorted(a.group_id for a in acks) == ["7-0-0", "7-0-1", "7-0-2"]
     back = pd.concat(pd.read_parquet(p) for p in tmp_path.glob("*.parquet"))
     assert sorted(back["n"]) == [0, 1, 2, 3, 4]
+
+
+def test_stored_groups_are_full_and_replays_replace_them(spark, tmp_path):
+    df = spark.range(0, 1003, 1, 4).withColumnRenamed("id", "n").withColumn("key", F.col("n") % 5)
+    folder = f"file://{tmp_path}/groups"
+    for _ in range(2):
+        store_in_groups(df, 7, 10, folder, ["key", "n"], ["key"])
+    store_in_groups(df.where("n < 3"), 8, 10, folder, ["n"])
+    stored = spark.read.parquet(folder)
+    assert sorted(r.n for r in stored.where("batch_id = 7").collect()) == list(range(1003))
+    groups = stored.groupBy("batch_id", "group_id", F.split("group_id", "-")[1].alias("task")).count().collect()
+    assert len({g.group_id for g in groups}) == len(groups) and max(g["count"] for g in groups) == 10
+    short = [g.task for g in groups if g.batch_id == 7 and g["count"] < 10]
+    assert len(short) == len(set(short))

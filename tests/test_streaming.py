@@ -185,6 +185,20 @@ def test_running_sums_stream_and_text_sink(spark, tmp_path):
     assert got == sorted(want)
 
 
+def test_stream_sums_keep_every_digit_beside_nulls(spark, tmp_path):
+    from tidepool.streaming.running import running_sums
+
+    use_rocksdb_state(spark)
+    large = 2**53 + 1
+    rows = [(0, "a", None), (1, "a", large), (2, "a", None), (3, "a", 2), (4, "b", None), (5, "a", 1)]
+    table = spark.createDataFrame(rows, "line_id BIGINT, key STRING, amount BIGINT")
+    out = str(tmp_path / "sums")
+    _restart_run(spark, tmp_path, table, lambda s, c: running_sums(s, "key", "amount", ["line_id"]).writeStream.format(
+        "parquet").option("path", out).option("checkpointLocation", c), 6)
+    got = {r.line_id: (r.amount, r.total) for r in spark.read.parquet(out).collect()}
+    assert got == {0: (None, None), 1: (large, large), 2: (None, large), 3: (2, large + 2), 4: (None, None), 5: (1, large + 3)}
+
+
 def test_late_partition_and_late_replay_lose_and_double_nothing(spark, tmp_path):
     import datetime as dt
 

@@ -25,6 +25,10 @@ def arrival() -> list:
     return [F.col("line_id"), F.col("pos")]
 
 
+# Words of at most this many requests are copied to every task; more are joined with a shuffle.
+MAX_BROADCAST_REQUESTS = 200_000
+
+
 def text_lines(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "text_lines")
 
@@ -93,13 +97,16 @@ def lookup_word_counts(requests: DataFrame, toks: DataFrame, key: str = "key",
                        rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
     """Answer requests for a word's count over tokens that arrived by ``time_ms``.
 
-    Tokens are first counted per (word, arrival time).  Those counts and the
+    Only tokens of requested words go on.  They are first counted per (word,
+    arrival time).  Those counts and the
     requests are put in one time-ordered stream per word, a token count
     sorting before a request at the same time, and a running sum (split by
     time range for hot words) gives each request its word's count.  A count
     of zero, or a null key, answers null.
     """
-    per_time = toks.groupBy("word", "arrival_ms").agg(F.count(F.lit(1)).alias("_c"))
+    asked = requests.where(F.col(key).isNotNull()).select(F.col(key).alias("word")).distinct()
+    asked = F.broadcast(asked) if requests.count() <= MAX_BROADCAST_REQUESTS else asked
+    per_time = toks.join(asked, "word", "left_semi").groupBy("word", "arrival_ms").agg(F.count(F.lit(1)).alias("_c"))
     stream = per_time.select(
         "word", F.col("arrival_ms").alias("_t"), F.lit(0).alias("_kind"), "_c",
         F.lit(None).cast("long").alias("_rid"),

@@ -12,15 +12,13 @@ repeats.
 
 from __future__ import annotations
 
-import os
 from collections.abc import Callable, Sequence
 
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidepool.session import local_path
-
 
 class GroupWriter:
     """Receives the groups of one task: ``write`` once per group, then ``close``."""
@@ -54,6 +52,13 @@ def per_group(fn: Callable[[str, pd.DataFrame], None]) -> WriterFactory:
     return lambda batch_id, partition: _CallableWriter(fn)
 
 
+def _dealt(df: DataFrame, size: int, order: Sequence[str], partition_by: Sequence[str]) -> DataFrame:
+    """The records as tasks cut them into groups: each task's rows in order."""
+    if size < 1:
+        raise ValueError("group size must be at least 1")
+    return (df.repartition(*partition_by) if partition_by else df).sortWithinPartitions(*order)
+
+
 def deliver_in_groups(df: DataFrame, batch_id: int, size: int, writer: WriterFactory,
                       order: Sequence[str], partition_by: Sequence[str] = ()) -> DataFrame:
     """Deliver ``df`` in groups of ``size``; returns one acknowledgement row per group.
@@ -63,10 +68,7 @@ def deliver_in_groups(df: DataFrame, batch_id: int, size: int, writer: WriterFac
     DataFrame is lazy: an action on it (for example writing the
     acknowledgements) performs the delivery.
     """
-    if size < 1:
-        raise ValueError("group size must be at least 1")
-    staged = df.repartition(*partition_by) if partition_by else df
-    staged = staged.sortWithinPartitions(*order)
+    staged = _dealt(df, size, order, partition_by)
 
     def deliver(batches):
         from pyspark import TaskContext
@@ -96,31 +98,17 @@ def deliver_in_groups(df: DataFrame, batch_id: int, size: int, writer: WriterFac
     return staged.mapInPandas(deliver, ACK_SCHEMA)
 
 
-class _FolderWriter(GroupWriter):
-    def __init__(self, target: str, batch_id: int, partition: int):
-        self.target = target
-        self.name = f"{batch_id}-{partition}"
-        self.groups: list[pd.DataFrame] = []
-
-    def write(self, group_id: str, records: pd.DataFrame) -> None:
-        self.groups.append(records.assign(group_id=group_id))
-
-    def close(self) -> None:
-        if not self.groups:
-            return
-        os.makedirs(self.target, exist_ok=True)
-        tmp = os.path.join(self.target, f".{self.name}.tmp")
-        pd.concat(self.groups, ignore_index=True).to_parquet(tmp, index=False)
-        os.replace(tmp, os.path.join(self.target, f"{self.name}.parquet"))
-
-
-def folder_writer(folder: str) -> WriterFactory:
-    """A writer storing every group it receives, with its ``group_id``.
+def store_in_groups(df: DataFrame, batch_id: int, size: int, folder: str,
+                    order: Sequence[str], partition_by: Sequence[str] = ()) -> None:
+    """Store ``df`` in ``folder``, every record with the ``group_id`` it would be delivered in.
 
-    Groups of one (batch, task) land in ``<folder>/<batch>-<task>.parquet``,
-    replaced whole when a replayed batch delivers them again, so repeats
-    vanish.  For a local or mounted shared folder; other systems need their
-    own writer.
+    Spark writes the records and commits each task's files as a whole, so a
+    failed task leaves no half group, and any storage that Spark can write
+    serves.  A replayed batch replaces what it stored before.
     """
-    target = local_path(folder)
-    return lambda batch_id, partition: _FolderWriter(target, batch_id, partition)
+    place = F.monotonically_increasing_id()  # the task above the low 33 bits, the row in it below
+    rows = _dealt(df, size, order, partition_by).withColumn("_place", place)
+    group = F.concat_ws("-", F.lit(batch_id), F.shiftright("_place", 33),
+                        F.floor(F.col("_place").bitwiseAND((1 << 33) - 1) / size))
+    rows.withColumn("group_id", group).drop("_place").write.mode("overwrite").parquet(
+        f"{folder.rstrip('/')}/batch_id={batch_id}")

@@ -11,44 +11,46 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tidepool.sinks.batched import deliver_in_groups, folder_writer
+from tidepool.sinks.batched import WriterFactory, deliver_in_groups, store_in_groups
 from tidepool.sinks.topic import topic_records
 from tidepool.streaming.words import line_tokens, running_counts
 
 TOPIC = "test"
 
 
-def _ack(acks: DataFrame, folder: str, batch_id: int) -> None:
-    # The acknowledgement write is the action that performs the delivery.
-    acks.write.mode("overwrite").parquet(f"{folder.rstrip('/')}/_acks/batch_id={batch_id}")
+def _deliver(batch: DataFrame, batch_id: int, size: int, writer: WriterFactory | None, groups: str,
+             order: list[str], partition_by: tuple[str, ...] = ()) -> None:
+    """Hand a batch to the caller's writer and log what it took, or store its groups if there is none."""
+    if writer is None:
+        store_in_groups(batch, batch_id, size, groups, order, partition_by)
+        return
+    acks = deliver_in_groups(batch, batch_id, size, writer, order, partition_by)
+    # writing the acknowledgements is the action that performs the delivery
+    acks.write.mode("overwrite").parquet(f"{groups.rstrip('/')}/_acks/batch_id={batch_id}")
 
 
 def grouped_counts_writer(lines: DataFrame, groups: str, checkpoint: str, size: int = 2,
-                          writer=None) -> DataStreamWriter:
+                          writer: WriterFactory | None = None) -> DataStreamWriter:
     """Running word counts, one record per token, delivered in groups of ``size``."""
-    writer = writer or folder_writer(groups)
     counts = running_counts(lines)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        acks = deliver_in_groups(batch, batch_id, size, writer, ["line_id", "pos"])
-        _ack(acks, groups, batch_id)
+        _deliver(batch, batch_id, size, writer, groups, ["line_id", "pos"])
 
     return counts.writeStream.option("checkpointLocation", checkpoint).foreachBatch(process)
 
 
 def grouped_tokens_writer(lines: DataFrame, groups: str, checkpoint: str, size: int = 1000,
-                          writer=None, interval: str | None = None) -> DataStreamWriter:
+                          writer: WriterFactory | None = None, interval: str | None = None) -> DataStreamWriter:
     """``(word, 1)`` records partitioned by word, delivered in groups of ``size``.
 
     Run it on a processing-time trigger of ``interval`` (500 ms, for
     example) so that progress is checkpointed at that pace.
     """
-    writer = writer or folder_writer(groups)
     toks = line_tokens(lines).select("line_id", "pos", "word", F.lit(1).cast("int").alias("one"))
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        acks = deliver_in_groups(batch, batch_id, size, writer, ["word", "line_id", "pos"], ["word"])
-        _ack(acks, groups, batch_id)
+        _deliver(batch, batch_id, size, writer, groups, ["word", "line_id", "pos"], ("word",))
 
     out = toks.writeStream.option("checkpointLocation", checkpoint).foreachBatch(process)
     return out.trigger(processingTime=interval) if interval else out
@@ -67,7 +69,7 @@ def published_counts_writer(lines: DataFrame, checkpoint: str, publish) -> DataS
 
 
 def dual_delivery_writer(lines: DataFrame, groups: str, topic_folder: str, checkpoint: str,
-                         size: int = 2, writer=None, publish=None) -> DataStreamWriter:
+                         size: int = 2, writer: WriterFactory | None = None, publish=None) -> DataStreamWriter:
     """The whole word-count job: counts computed once, delivered to a grouped
     writer and published as topic records.
 
@@ -76,7 +78,6 @@ def dual_delivery_writer(lines: DataFrame, groups: str, topic_folder: str, check
     replay).  With a broker, pass a function that writes
     ``records.write.format("kafka")`` with explicit connection options.
     """
-    writer = writer or folder_writer(groups)
 
     def to_folder(records: DataFrame, batch_id: int) -> None:
         records.write.mode("overwrite").parquet(f"{topic_folder.rstrip('/')}/batch_id={batch_id}")
@@ -86,7 +87,7 @@ def dual_delivery_writer(lines: DataFrame, groups: str, topic_folder: str, check
 
     def process(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
-        _ack(deliver_in_groups(batch, batch_id, size, writer, ["line_id", "pos"]), groups, batch_id)
+        _deliver(batch, batch_id, size, writer, groups, ["line_id", "pos"])
         publish(topic_records(batch, TOPIC, "word", ["word", "n", "line_id", "pos"]), batch_id)
         batch.unpersist()
 
@@ -94,9 +95,8 @@ def dual_delivery_writer(lines: DataFrame, groups: str, topic_folder: str, check
 
 
 def read_groups(spark: SparkSession, groups: str) -> DataFrame:
-    """Delivered records, one row per record, repeats (same group id) dropped."""
-    # a group delivered twice carries the same id and records
-    return spark.read.parquet(f"{groups.rstrip('/')}/*.parquet").dropDuplicates()
+    """Records stored by a job without a writer of its own, with their ``group_id``."""
+    return spark.read.parquet(groups).drop("batch_id")
 
 
 def read_topic_folder(spark: SparkSession, topic_folder: str) -> DataFrame:

@@ -58,7 +58,8 @@ class RunningSumProcessor(StatefulProcessor):
     """Per key, the sum of ``value`` so far; adds column ``total`` to every row.
 
     Null values add nothing; ``total`` stays null until the key's first
-    non-null value.  State holds the sum and whether one was seen.
+    non-null value.  State holds the sum.  ``value`` comes as text, since
+    pandas would turn integers beside nulls into floats and lose digits.
     """
 
     def __init__(self, value: str, order: Sequence[str], out_columns: Sequence[str]):
@@ -71,16 +72,18 @@ class RunningSumProcessor(StatefulProcessor):
         self.state = handle.getValueState("running_sum", schema)
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        pdf = _batch_rows(rows, self.order)
-        total = self.state.get()[0] if self.state.exists() else None
-        out = []
-        for v in pdf[self.value].tolist():
-            if v is not None and v == v:
-                total = int(v) if total is None else total + int(v)
-            out.append(total)
-        if total is not None:
-            self.state.update((int(total),))
-        pdf["total"] = pd.array(out, dtype="Int64")
+        exact = (pdf.assign(**{self.value: pd.array([None if pd.isna(v) else int(v) for v in pdf[self.value]], "Int64")})
+                 for pdf in rows)
+        pdf = _batch_rows(exact, self.order)
+        known = pdf[self.value].notna()
+        sums = pdf[self.value].fillna(0).cumsum()
+        if self.state.exists():
+            sums += self.state.get()[0]
+        else:
+            sums = sums.where(known.cummax())
+        if pd.notna(sums.iloc[-1]):
+            self.state.update((int(sums.iloc[-1]),))
+        pdf["total"] = sums
         yield pdf[self.out_columns]
 
     def close(self) -> None:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidepool.streaming.processors import RunningCountProcessor, RunningSumProcessor
@@ -19,7 +20,7 @@ def running_sums(stream: DataFrame, key: str, value: str, order: Sequence[str])
     cols = [key, *order] + ([value] if value not in order else [])
     out = T.StructType([stream.schema[c] for c in cols] + [T.StructField("total", T.LongType())])
     proc = RunningSumProcessor(value, list(order), [f.name for f in out.fields])
-    return stream.select(*cols).groupBy(key).transformWithStateInPandas(
+    return stream.select(*cols).withColumn(value, F.col(value).cast("string")).groupBy(key).transformWithStateInPandas(
         statefulProcessor=proc, outputStructType=out, outputMode="Append", timeMode="None")
 
 
