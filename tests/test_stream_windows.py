@@ -6,12 +6,20 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidepool.operators.windows import missed_windows
+from tidepool.operators.windows import missed_windows, sliding_counts
 from tidepool.sinks.topic import folder_publisher
+from tidepool.streaming.hot_items import hot_items_writer, read_window_counts
 from tidepool.streaming.journal import append_if_changed, edited_file_writer
 from tidepool.streaming.rules import live_rules_asof_batch_fn
 from tidepool.streaming.runner import run_available, use_rocksdb_state
-from tidepool.streaming.window_functions import Aggregate, Process, Reduce, read_windows, window_functions_writer
+from tidepool.streaming.window_functions import (
+    Aggregate,
+    Process,
+    Reduce,
+    read_windows,
+    window_functions,
+    window_functions_writer,
+)
 from tidepool.streaming.window_lists import close_windows, read_window_lists, window_lists_writer
 
 SLIDE, HOUR = 300_000, 3_600_000
@@ -128,3 +136,11 @@ def test_watched_file_feeds_the_rules_from_each_look_on(spark, tmp_path):
     versions = {r.polled_ms: r.version_ms for r in lines.collect()}
     got = {r.arrival_ms: (r.rule_version_ms, r.result) for r in spark.read.parquet(str(tmp_path / "out")).collect()}
     assert got == {999: (None, 1.0), 1000: (versions[1000], 2.0), 3500: (versions[2000], 6.0), 4000: (versions[4000], 15.0), 4500: (versions[4000], 6.0)}
+
+
+def test_whole_windows_pass_to_python_without_a_store_call_each(spark, tmp_path):
+    table = spark.createDataFrame([("a", 0, 1)], "key string, at_ms long, amount long")
+    table.write.parquet(f"{tmp_path}/rows")
+    stream = spark.readStream.schema(table.schema).parquet(f"{tmp_path}/rows")
+    seen = window_functions(stream, ["key"], "at_ms", 5000, "amount", {"size": Process(len, T.LongType()), "most": Reduce(max, T.LongType())})
+    assert "TransformWithState" not in seen._jdf.queryExecution().analyzed().toString()

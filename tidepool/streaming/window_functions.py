@@ -6,9 +6,10 @@ Three kinds of functions can be given, by result name:
 - :class:`Aggregate` folds them into an accumulator and finishes it;
 - :class:`Process` sees all values of the window at once.
 
-A window's accumulators are one small value in Spark's state store, and its
-values are kept as a list only if a :class:`Process` function is there to see
-them. Each (key, window) pair is a state key of its own, so that a frequent key
+A window's accumulators are one small value in Spark's state store. Only if a
+:class:`Process` function is there to see them, the window's values are kept
+instead, by Spark's own aggregation, and every function runs over them: many
+windows then pass to Python at once, without a call to the store for each. Each (key, window) pair is a state key of its own, so that a frequent key
 spreads over as many tasks as it has windows. Results are sent after every
 micro-batch that touched the window; no row is too late, so the state of old
 windows stays.
@@ -18,10 +19,14 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 
@@ -59,19 +64,15 @@ class Process:
     result: T.DataType
 
 
-class _WindowProcessor(StatefulProcessor):
-    def __init__(self, functions: Mapping[str, Aggregate | Process], value: T.DataType, columns: Sequence[str]):
-        self.folds = {name: f for name, f in functions.items() if isinstance(f, Aggregate)}
-        self.whole = {name: f for name, f in functions.items() if isinstance(f, Process)}
+class _FoldProcessor(StatefulProcessor):
+    def __init__(self, folds: Mapping[str, Aggregate], columns: Sequence[str]):
+        self.folds = dict(folds)
         self.columns = list(columns)
-        self.value = value
 
     def init(self, handle: StatefulProcessorHandle) -> None:
         fields = [T.StructField("rows", T.LongType())]
         fields += [T.StructField(f"{name}_{part.name}", part.dataType) for name, f in self.folds.items() for part in f.state]
         self.accs = handle.getValueState("accumulators", T.StructType(fields))
-        if self.whole:
-            self.values = handle.getListState("values", T.StructType([T.StructField("time", T.LongType()), T.StructField("value", self.value)]))
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[Row]:
         seen, *saved = self.accs.get() if self.accs.exists() else (0,)
@@ -79,18 +80,12 @@ class _WindowProcessor(StatefulProcessor):
         for name, fold in self.folds.items():
             size = len(fold.state)
             accs[name], saved = (tuple(saved[:size]), saved[size:]) if seen else (fold.zero(), saved)
-        new = []
         for row in rows:
             seen += 1
             for name, fold in self.folds.items():
                 accs[name] = fold.add(accs[name], row["_value"])
-            new.append((row["_time"], row["_value"]))
         self.accs.update((seen, *(part for acc in accs.values() for part in acc)))
         found = {name: fold.finish(accs[name]) for name, fold in self.folds.items()}
-        if self.whole:
-            self.values.appendList(new)
-            values = [value for _, value in sorted(self.values.get(), key=lambda item: item[0])]
-            found |= {name: f.fn(values) for name, f in self.whole.items()}
         found |= dict(zip(self.columns, (*key, seen)))
         yield Row(**{name: found[name] for name in self.columns})
 
@@ -98,6 +93,31 @@ class _WindowProcessor(StatefulProcessor):
         pass
 
 
+def _over_values(functions: Mapping[str, Aggregate | Process], group: Sequence[str], schema: pa.Schema):
+    """Runs every function over the kept ``_rows`` (time and value) of each window."""
+
+    def result(f: Aggregate | Process, values: list) -> object:
+        return f.fn(values) if isinstance(f, Process) else f.finish(reduce(f.add, values, f.zero()))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            kept = batch.column("_rows")
+            sizes = pc.list_value_length(kept).cast(pa.int64())
+            times, values = (column.to_pylist() for column in kept.flatten().flatten())
+            found: dict[str, list] = {name: [] for name in functions}
+            start = 0
+            for size in sizes.to_pylist():
+                places = sorted(range(start, start + size), key=times.__getitem__)
+                for name, f in functions.items():
+                    found[name].append(result(f, [values[at] for at in places]))
+                start += size
+            columns = [*(batch.column(name) for name in group), sizes]
+            columns += [pa.array(found[name], schema.field(name).type) for name in functions]
+            yield pa.RecordBatch.from_arrays(columns, schema=schema)
+
+    return run
+
+
 def window_functions(stream: DataFrame, keys: Sequence[str], time_ms: str, size_ms: int, value: str,
                      functions: Mapping[str, Aggregate | Process]) -> DataFrame:
     """Rows ``keys, window_start_ms, rows`` and a column per function, for each window that a micro-batch touched."""
@@ -108,8 +128,11 @@ def window_functions(stream: DataFrame, keys: Sequence[str], time_ms: str, size_
     schema = T.StructType([
         *(staged.schema[name] for name in group), T.StructField("rows", T.LongType()),
         *(T.StructField(name, f.result) for name, f in functions.items())])
+    if any(isinstance(f, Process) for f in functions.values()):
+        kept = staged.groupBy(*group).agg(F.collect_list(F.struct("_time", "_value")).alias("_rows"))
+        return kept.mapInArrow(_over_values(functions, group, to_arrow_schema(schema)), schema)
     return staged.groupBy(*group).transformWithState(
-        statefulProcessor=_WindowProcessor(functions, staged.schema["_value"].dataType, schema.names),
+        statefulProcessor=_FoldProcessor(functions, schema.names),
         outputStructType=schema, outputMode="Update", timeMode="None")
 
 
