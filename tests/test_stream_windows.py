@@ -144,3 +144,20 @@ def test_whole_windows_pass_to_python_without_a_store_call_each(spark, tmp_path)
     stream = spark.readStream.schema(table.schema).parquet(f"{tmp_path}/rows")
     seen = window_functions(stream, ["key"], "at_ms", 5000, "amount", {"size": Process(len, T.LongType()), "most": Reduce(max, T.LongType())})
     assert "TransformWithState" not in seen._jdf.queryExecution().analyzed().toString()
+
+
+def test_closed_windows_are_counted_and_stored_once(spark, tmp_path):
+    table = spark.createDataFrame(clicks(), SCHEMA).withColumnRenamed("ts_ms", "timestamp")
+    run_in_parts(spark, table, "line_no", (0, 9, 10, 64, 500), tmp_path, lambda src, ckpt: hot_items_writer(
+        src, "line_no", f"{tmp_path}/state", f"{tmp_path}/lists", ckpt, counts_dir=f"{tmp_path}/counts"))
+    counts, _ = open_counts(clicks())
+    got = read_window_counts(spark, f"{tmp_path}/counts").collect()
+    assert sorted((r.window_end_ms, r.item_id, r.view_count) for r in got) == sorted((*window, n) for window, n in counts.items())
+    closed = spark.read.parquet(f"{tmp_path}/counts").where("closed")
+    assert 0 < closed.count() == closed.select("item_id", "window_end_ms").distinct().count()
+
+
+def test_windows_are_not_moved_once_their_counts_are_known(spark):
+    counts = sliding_counts(spark.createDataFrame(clicks(), SCHEMA), ["item_id"], "ts_ms", HOUR, SLIDE)
+    plan = counts._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Generate explode") < min(plan.index("Aggregate"), plan.index("Window"))
