@@ -180,3 +180,12 @@ def test_running_results_do_not_depend_on_the_number_of_ranges(spark):
     for key, _, letter, t in rows:
         want[t] = so_far[key] = so_far.get(key, "") + letter
     assert {r.t: r.total for r in running_reduce(df, ["key"], "letter", order, many, concat).collect()} == want
+
+
+def test_running_top_k_scans_only_ranges_that_change_the_list(spark):
+    rows = [(t, 100 - t) for t in range(60)]
+    lists = running_top_k(spark.createDataFrame(rows, "t long, s long"), 2, "s", ["t"], rows_per_range=10)
+    got = sorted(tuple(r) for r in lists.select("as_of_t", "rnk", "t", "s").collect())
+    assert got == [(t, rank, rank - 1, 101 - rank) for t in range(60) for rank in (1, 2) if rank <= t + 1]
+    plan = lists._jdf.queryExecution().analyzed().toString()
+    assert "LeftAnti" in plan and "Union" in plan
