@@ -12,8 +12,9 @@ def test_hot_items_plan(spark, sf001):
     # filter reaches the scan, only three columns are read
     assert "PushedFilters: [IsNotNull(behavior), EqualTo(behavior,pv)]" in plan
     assert "ReadSchema: struct<item_id:bigint,behavior:string,ts_ms:bigint>" in plan
-    # both aggregations combine before their shuffle, and the top 3 is bounded per task
-    assert plan.count("partial_count") == 1 and plan.count("partial_sum") == 1
+    # views are combined before their shuffle, windows are written out after the last one, and the top 3 is bounded per task
+    assert plan.count("partial_count") == 1 and plan.count("Exchange hashpartitioning") == 2
+    assert plan.index("Generate explode") < plan.index("Exchange hashpartitioning")
     assert "TakeOrderedAndProject" in plan
     assert "BroadcastNestedLoopJoin" not in plan and "CartesianProduct" not in plan
 
