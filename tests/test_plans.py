@@ -30,3 +30,8 @@ def test_live_rules_plan_has_no_pair_join(spark, sf001):
     plan = _plan(rules.apply_live_rules(spark, sf001))
     assert "BroadcastHashJoin" in plan
     assert "BroadcastNestedLoopJoin" not in plan and "CartesianProduct" not in plan
+
+
+def test_running_lists_write_windows_out_as_they_are_read(spark, sf001):
+    plan = _plan(behavior.hot_items_snapshots_on_time(spark, sf001))
+    assert "explode(sequence(_at" in plan and "window-spans" in plan

@@ -62,14 +62,20 @@ class Buckets:
 
 def plan_buckets(df: DataFrame, column: str,
                  rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET, min_ranges: int = 1,
-                 min_rows: int = 20_000) -> Buckets:
+                 min_rows: int = 20_000, weight: str | None = None) -> Buckets:
     """Choose ranges over ``column`` holding about ``rows_per_bucket`` rows each.
 
     ``min_ranges`` asks for at least that many ranges (of at least
     ``min_rows`` rows) so that a keyless scan keeps every core busy.
     Counts the rows and, if they need more than one range, takes approximate
     quantiles, so outliers and bursts don't make ranges uneven.
+    With ``weight``, ``df`` has one row per value of ``column`` and the number
+    of rows that have it; one task holds these, so they should be few.
     """
+    if weight:
+        count = _range_count(df.agg(F.sum(weight)).first()[0], rows_per_bucket, min_ranges, min_rows)
+        cuts = df.agg(F.percentile(column, [i / count for i in range(1, count)], F.col(weight))).first()[0] if count > 1 else []
+        return Buckets(column, tuple(sorted({int(cut) for cut in cuts or []})))
     count = _range_count(df.agg(F.count(column)).first()[0], rows_per_bucket, min_ranges, min_rows)
     if count == 1:
         return Buckets(column)

@@ -13,10 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidepool.operators.compound import Values, running_merge
-from tidepool.operators.ranking import running_top_k, top_k
+from tidepool.operators.ranking import SNAPSHOT_ROWS_PER_RANGE, running_top_k, stored, top_k
 from tidepool.operators.scans import DEFAULT_ROWS_PER_BUCKET, buckets_for, plan_buckets, running_max_before
 from tidepool.operators.transforms import filter_equals
-from tidepool.operators.windows import missed_windows, sliding_counts
+from tidepool.operators.windows import missed_windows, pane_counts, sliding_counts, spread_spans, window_spans
 from tidepool.sources.behavior import behavior_table
 
 PAGE_VIEW = "pv"
@@ -57,27 +57,32 @@ def hot_items_snapshots(spark: SparkSession, folder: str,
                         rows_per_range: int | None = None) -> DataFrame:
     """The running top 3 after every window result, results taken in
     ``(window_end_ms, item_id)`` order."""
-    counts = item_view_counts(spark, folder)
-    kwargs = {"rows_per_range": rows_per_range} if rows_per_range else {}
-    return running_top_k(counts, TOP_K, "view_count", ["window_end_ms", "item_id"], **kwargs).select(
+    views = filter_equals(behavior_table(spark, folder), "behavior", PAGE_VIEW)
+    return _running_lists(pane_counts(views, ["item_id"], "ts_ms", SLIDE_MS), rows_per_range or SNAPSHOT_ROWS_PER_RANGE)
+
+
+def _running_lists(panes: DataFrame, rows_per_range: int = SNAPSHOT_ROWS_PER_RANGE) -> DataFrame:
+    """The top 3 after every window result. Results are stored as spans and written out only as they are read."""
+    spans = stored(window_spans(panes, ["item_id"], WINDOW_MS, SLIDE_MS, "view_count"), "window-spans")
+    counts = spread_spans(spans, ["item_id"], WINDOW_MS, SLIDE_MS, "view_count")
+    return running_top_k(counts, TOP_K, "view_count", ["window_end_ms", "item_id"], rows_per_range).select(
         "as_of_window_end_ms", "as_of_item_id", "rnk", "window_end_ms", "item_id", "view_count"
     )
 
 
-def on_time_counts(behavior: DataFrame) -> DataFrame:
-    """Sliding view counts when late views miss the windows that had closed.
+def on_time_views(behavior: DataFrame) -> DataFrame:
+    """Page views with the number of windows they ``missed``, because these had closed.
 
     Rows arrive in ``line_no`` order; time advances with every row, whatever
     its behaviour, before views are kept.
     """
     rows = behavior.select("line_no", "ts_ms", "item_id", "behavior")
-    views = filter_equals(missed_windows(rows, "line_no", "ts_ms", WINDOW_MS, SLIDE_MS), "behavior", PAGE_VIEW)
-    return view_counts(views, F.col("missed") + 1)
+    return filter_equals(missed_windows(rows, "line_no", "ts_ms", WINDOW_MS, SLIDE_MS), "behavior", PAGE_VIEW)
 
 
 def item_view_counts_on_time(spark: SparkSession, folder: str) -> DataFrame:
     """Sliding view counts when late views miss windows that had closed."""
-    return on_time_counts(behavior_table(spark, folder)).select(
+    return view_counts(on_time_views(behavior_table(spark, folder)), F.col("missed") + 1).select(
         "item_id", "window_start_ms", "window_end_ms", "view_count"
     )
 
@@ -90,9 +95,8 @@ def hot_items_on_time(spark: SparkSession, folder: str) -> DataFrame:
 
 def hot_items_snapshots_on_time(spark: SparkSession, folder: str) -> DataFrame:
     """The running top 3 after every on-time window result: what the streaming job's lists must agree with."""
-    return running_top_k(item_view_counts_on_time(spark, folder), TOP_K, "view_count", ["window_end_ms", "item_id"]).select(
-        "as_of_window_end_ms", "as_of_item_id", "rnk", "window_end_ms", "item_id", "view_count"
-    )
+    views = on_time_views(behavior_table(spark, folder))
+    return _running_lists(pane_counts(views, ["item_id"], "ts_ms", SLIDE_MS, F.col("missed") + 1))
 
 
 def late_views(spark: SparkSession, folder: str) -> DataFrame:
