@@ -8,7 +8,7 @@ from pyspark.sql import types as T
 
 from tidepool.operators.windows import missed_windows, sliding_counts
 from tidepool.sinks.topic import folder_publisher
-from tidepool.streaming.hot_items import hot_items_writer, read_window_counts
+from tidepool.streaming.hot_items import best_spans, hot_items_writer, read_window_counts
 from tidepool.streaming.journal import append_if_changed, edited_file_writer
 from tidepool.streaming.rules import live_rules_asof_batch_fn
 from tidepool.streaming.runner import run_available, use_rocksdb_state
@@ -161,3 +161,14 @@ def test_windows_are_not_moved_once_their_counts_are_known(spark):
     counts = sliding_counts(spark.createDataFrame(clicks(), SCHEMA), ["item_id"], "ts_ms", HOUR, SLIDE)
     plan = counts._jdf.queryExecution().optimizedPlan().toString()
     assert plan.index("Generate explode") < min(plan.index("Aggregate"), plan.index("Window"))
+
+
+def test_best_windows_lie_in_the_best_spans(spark):
+    spans = spark.createDataFrame(
+        [(item, at * SLIDE, (at + length) * SLIDE, n) for item, at, length, n in
+         [(1, 5, 4, 7), (2, 4, 1, 7), (3, 6, 2, 7), (4, 5, 9, 7), (5, 1, 12, 6), (6, 7, 1, 7)]],
+        "item_id long, _at long, _next long, view_count long")
+    kept = best_spans(spans).collect()
+    assert sorted(r.item_id for r in kept) == [1, 2, 4]
+    ends = sorted((-r.view_count, end, r.item_id) for r in spans.collect() for end in range(r._at, r._next, SLIDE))
+    assert ends[:3] == sorted((-r.view_count, end, r.item_id) for r in kept for end in range(r._at, r._next, SLIDE))[:3]
