@@ -8,6 +8,7 @@ from pyspark.sql import types as T
 
 from tidepool.operators.windows import missed_windows, sliding_counts
 from tidepool.sinks.topic import folder_publisher
+from tidepool.streaming import words
 from tidepool.streaming.hot_items import best_spans, hot_items_writer, read_window_counts
 from tidepool.streaming.journal import append_if_changed, edited_file_writer
 from tidepool.streaming.rules import live_rules_asof_batch_fn
@@ -172,3 +173,17 @@ def test_best_windows_lie_in_the_best_spans(spark):
     assert sorted(r.item_id for r in kept) == [1, 2, 4]
     ends = sorted((-r.view_count, end, r.item_id) for r in spans.collect() for end in range(r._at, r._next, SLIDE))
     assert ends[:3] == sorted((-r.view_count, end, r.item_id) for r in kept for end in range(r._at, r._next, SLIDE))[:3]
+
+
+def test_word_sums_by_range_are_saved_for_the_next_batch(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(words, "LINES_PER_RANGE", 3)
+    seen = {}
+    for batch_id in (0, 1, 1):  # the last one is a replay
+        lines = [(batch_id * 10 + i, 0, "a b a" if i % 2 else "a") for i in range(10)]
+        counts = words.count_batch(spark.createDataFrame(lines, "line_id long, arrival_ms long, value string"), batch_id, str(tmp_path))
+        seen[batch_id] = [(r.word, r.n) for r in counts.orderBy("line_id", "pos").collect()]
+        saved = spark.read.parquet(f"{tmp_path}/batch_id={batch_id}")
+        assert saved.groupBy("word").count().where("count > 1").count() == 2
+    every = seen[0] + seen[1]
+    assert [n for word, n in every if word == "a"] == list(range(1, 31))
+    assert [n for word, n in every if word == "b"] == list(range(1, 11))

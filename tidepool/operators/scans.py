@@ -103,20 +103,23 @@ def _frame(keys: Sequence[str], order: Sequence[Column], upto: int = 0):
 
 
 def keyed_running(df: DataFrame, keys: Sequence[str], order: Sequence[Column], value: Column,
-                  out: str, buckets: Buckets, agg: Callable[..., Column] = F.sum) -> DataFrame:
+                  out: str, buckets: Buckets, agg: Callable[..., Column] = F.sum,
+                  parts: DataFrame | None = None) -> DataFrame:
     """Add ``out``: per key, ``agg`` of ``value`` over rows up to this one.
 
     ``agg`` is ``F.sum``, ``F.min`` or ``F.max``.  Nulls in ``value`` are
     skipped; ``out`` is null while a key has seen no non-null value.  A null
     key is a key like any other.  ``order`` must be a total order within a
     key and must ascend with the range column.  Rows and types don't depend
-    on the number of ranges.
+    on the number of ranges.  ``parts`` may give ``agg`` of ``value`` per key
+    and range as ``keys, _bucket, _value``, if that is known already.
     """
     if buckets.count <= 1:
         return df.withColumn(out, agg(value).over(_frame(keys, order)))
     result = df.select(agg(value).alias("v")).schema["v"].dataType
     rows = df.withColumns({BUCKET: buckets.expr(), "_value": value, "_carried": F.lit(False)})
-    parts = rows.groupBy(*keys, BUCKET).agg(agg("_value").alias("_value"))
+    if parts is None:
+        parts = rows.groupBy(*keys, BUCKET).agg(agg("_value").alias("_value"))
     earlier = agg("_value").over(_frame(keys, [F.col(BUCKET)], -1)).cast(result)
     every = rows.unionByName(carried_rows(parts, earlier, "_value"), allowMissingColumns=True)
     total = agg("_value").over(_frame([*keys, BUCKET], [F.col("_carried").desc(), *order]))
