@@ -6,10 +6,11 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tidepool.operators import windows
 from tidepool.operators.windows import missed_windows, sliding_counts
 from tidepool.sinks.topic import folder_publisher
 from tidepool.streaming import words
-from tidepool.streaming.hot_items import best_spans, hot_items_writer, read_window_counts
+from tidepool.streaming.hot_items import PANES, best_spans, contending_panes, hot_items_writer, read_held_list, read_window_counts
 from tidepool.streaming.journal import append_if_changed, edited_file_writer
 from tidepool.streaming.rules import live_rules_asof_batch_fn
 from tidepool.streaming.runner import run_available, use_rocksdb_state
@@ -91,6 +92,14 @@ def test_missed_windows_count_earlier_batches(spark):
     assert {row.line_no: row.missed for row in later if row.missed} == {line: n for line, n in missed.items() if line >= 60}
 
 
+def test_missed_windows_are_compared_in_compiled_code(spark, monkeypatch):
+    table = spark.createDataFrame(clicks(), SCHEMA)
+    compiled = missed_windows(table, "line_no", "ts_ms", HOUR, SLIDE)
+    assert "lambda" not in compiled._jdf.queryExecution().optimizedPlan().toString()
+    monkeypatch.setattr(windows, "MAX_COMPILED_WINDOWS", 11)
+    assert sorted(compiled.collect()) == sorted(missed_windows(table, "line_no", "ts_ms", HOUR, SLIDE).collect())
+
+
 BIG = 2**60 + 1  # not exact as a double
 
 
@@ -175,6 +184,24 @@ def test_best_windows_lie_in_the_best_spans(spark):
     assert ends[:3] == sorted((-r.view_count, end, r.item_id) for r in kept for end in range(r._at, r._next, SLIDE))[:3]
 
 
+@pytest.mark.parametrize("cuts", [(0, 500), (0, 9, 10, 64, 500)])
+def test_held_list_does_not_depend_on_batches(spark, tmp_path, cuts):
+    table = spark.createDataFrame(clicks(), SCHEMA).withColumnRenamed("ts_ms", "timestamp")
+    run_in_parts(spark, table, "line_no", cuts, tmp_path, lambda src, ckpt: hot_items_writer(
+        src, "line_no", f"{tmp_path}/state", f"{tmp_path}/lists", ckpt))
+    best = sorted((-n, end, item) for (end, item), n in open_counts(clicks())[0].items())[:3]
+    got = read_held_list(spark, f"{tmp_path}/lists").orderBy("rnk").collect()
+    assert [(-r.view_count, r.window_end_ms, r.item_id) for r in got] == best
+
+
+def test_items_with_too_few_views_are_not_ranked(spark):
+    panes = spark.createDataFrame(
+        [(1, 0, 1, 5), (2, 0, 1, 2), (2, SLIDE, 1, 3), (3, 0, 1, 4), (None, 0, 1, 3), (None, HOUR, 2, 3), (4, 0, 11, 4)], PANES)
+    held = spark.createDataFrame([(9, HOUR, 6), (9, 2 * HOUR, 7), (8, HOUR, 6)], "item_id long, window_end_ms long, view_count long")
+    assert sorted(r._n for r in contending_panes(panes, held.limit(0)).collect()) == [2, 3, 3, 3, 5]
+    assert [(r.item_id, r._n) for r in contending_panes(panes, held).collect()] == [(None, 3), (None, 3)]
+
+
 def test_word_sums_by_range_are_saved_for_the_next_batch(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(words, "LINES_PER_RANGE", 3)
     seen = {}
