@@ -83,6 +83,22 @@ def test_window_functions_keep_integers_exact_and_null_keys_together(spark):
     assert sorted(map(tuple, got), key=str, reverse=True) == sorted(want, key=str, reverse=True)
 
 
+def test_window_process_takes_rows_as_a_list(spark):
+    rows = [("a", 1, 0), ("a", 1, 0), ("a", None, 4999), ("a", 2, 5000), (None, None, 1), (None, 5, 2), ("", 7, 3)]
+    df = spark.createDataFrame(rows, "key STRING, amount BIGINT, t BIGINT")
+
+    def known(group):
+        assert list(group.index) == list(range(len(group)))
+        key = None if pd.isna(group["key"][0]) else group["key"][0]
+        return [(key, int(amount)) for amount in group["amount"].dropna()]
+
+    schema = T.StructType.fromDDL("key STRING, amount BIGINT")
+    for source in (df, df.where("amount IS NULL")):
+        got = window_process(source, ["key"], "t", 5000, known, schema).collect()
+        want = source.where("amount IS NOT NULL").select("key", "amount").collect()
+        assert sorted(map(tuple, got), key=str) == sorted(map(tuple, want), key=str)
+
+
 def test_window_aggregate_in_plan_is_partial(spark):
     df = spark.range(100).select((F.col("id") % 3).cast("string").alias("key"),
                                  F.col("id").alias("amount"), (F.col("id") * 100).alias("t"))

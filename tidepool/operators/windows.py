window_process: a window's few result rows need no pandas frame of their own

Symptom: Counting and summing each key's 5 s window took far more CPU than its data needs, nearly all of it in Python.
Evidence: Over 0.01 GB (600,000 rows, 280,534 windows) Python took 13853 and the JVM 273 CPU s a GB. Every window built a result frame, and its rows were joined even if they were a single part.
Fix: A window function may return a list of tuples instead of a frame, as the count and sum now does. Windows that lie in one batch are no longer joined.
Effect: at 1 GB of input CPU 1676 -> 757 s, shuffle 0.16 -> 0.16 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.07 GB, longest task 134 -> 59 s, peak JVM execution memory of a task 84 -> 84 MB; at 6 GB of input CPU 9953 -> 4168 s, shuffle 0.94 -> 0.94 GB, spill 0.00 -> 0.00 GB, read 0.41 -> 0.41 GB, longest task 663 -> 291 s, peak JVM execution memory of a task 268 -> 268 MB; with hot keys, at 1 GB of input CPU 1600 -> 830 s, shuffle 0.16 -> 0.16 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.07 GB, longest task 131 -> 66 s, peak JVM execution memory of a task 84 -> 84 MB.

@@ -309,6 +309,10 @@ def sorted_groups(batches: Iterator[pa.RecordBatch], group_cols: Sequence[str])
     A group may span batches; its parts are kept and joined once, when the
     next group starts, so memory holds one batch plus one group.
     """
+    def joined(parts: list[pd.DataFrame]) -> pd.DataFrame:
+        # most groups lie in one batch, and joining a single part takes several times longer
+        return parts[0].reset_index(drop=True) if len(parts) == 1 else pd.concat(parts, ignore_index=True)
+
     parts, last = [], None
     for batch in batches:
         keys = group_keys(batch, group_cols)
@@ -319,21 +323,22 @@ def sorted_groups(batches: Iterator[pa.RecordBatch], group_cols: Sequence[str])
                 if at > start:
                     parts.append(frame.iloc[start:at])
                 if parts:
-                    yield pd.concat(parts, ignore_index=True)
+                    yield joined(parts)
                 parts, start, last = [], at, key
         if start < len(keys):
             parts.append(frame.iloc[start:])
     if parts:
-        yield pd.concat(parts, ignore_index=True)
+        yield joined(parts)
 
 
 def window_process(df: DataFrame, keys: Sequence[str], time_ms: str, size_ms: int,
-                   fn: Callable[[pd.DataFrame], pd.DataFrame],
+                   fn: Callable[[pd.DataFrame], pd.DataFrame | list[tuple]],
                    schema: T.StructType) -> DataFrame:
     """Hand all rows of one key and tumbling window to ``fn`` at once.
 
     ``fn`` receives a pandas frame with the input columns plus
-    ``window_start_ms`` and ``window_end_ms`` and returns rows of ``schema``.
+    ``window_start_ms`` and ``window_end_ms`` and returns rows of ``schema``,
+    as a frame or as a list of tuples; for few rows a list is much cheaper.
     Integer columns have pandas' nullable types.  This holds one (key,
     window) group in a task's memory; when the function can be written as a
     mergeable accumulator, prefer :func:`window_aggregate`.
@@ -346,14 +351,23 @@ def window_process(df: DataFrame, keys: Sequence[str], time_ms: str, size_ms: in
     arrow = to_arrow_schema(schema)
 
     def run_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        done = []
+        frames, rows = [], []
         for group in sorted_groups(batches, group_cols):
-            done.append(fn(group))
-            if len(done) >= 1000:
-                yield pa.RecordBatch.from_pandas(pd.concat(done, ignore_index=True), schema=arrow, preserve_index=False)
-                done = []
-        if done:
-            yield pa.RecordBatch.from_pandas(pd.concat(done, ignore_index=True), schema=arrow, preserve_index=False)
+            found = fn(group)
+            if isinstance(found, pd.DataFrame):
+                frames.append(found)
+            else:
+                rows.extend(found)
+            if len(frames) >= 1000:
+                yield pa.RecordBatch.from_pandas(pd.concat(frames, ignore_index=True), schema=arrow, preserve_index=False)
+                frames = []
+            if len(rows) >= 1000:
+                yield _to_batch(rows, arrow)
+                rows = []
+        if frames:
+            yield pa.RecordBatch.from_pandas(pd.concat(frames, ignore_index=True), schema=arrow, preserve_index=False)
+        if rows:
+            yield _to_batch(rows, arrow)
 
     shuffled = staged.repartition(*group_cols).sortWithinPartitions(*group_cols)
     return shuffled.mapInArrow(run_partition, schema)

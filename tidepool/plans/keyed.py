@@ -68,15 +68,11 @@ WINDOW_PROCESS_SCHEMA = T.StructType([
 ])
 
 
-def _count_and_sum(pdf: pd.DataFrame) -> pd.DataFrame:
+def _count_and_sum(pdf: pd.DataFrame) -> list[tuple]:
     """Window function: the number of rows and the sum of non-null amounts."""
-    return pd.DataFrame({
-        "key": [pdf["key"].iloc[0]],
-        "window_start_ms": [int(pdf["window_start_ms"].iloc[0])],
-        "window_end_ms": [int(pdf["window_end_ms"].iloc[0])],
-        "rows": [len(pdf)],
-        "total": [int(pdf["amount"].sum(skipna=True))],
-    })
+    key = pdf["key"].iloc[0]
+    return [(None if pd.isna(key) else key, int(pdf["window_start_ms"].iloc[0]), int(pdf["window_end_ms"].iloc[0]),
+             len(pdf), int(pdf["amount"].sum(skipna=True)))]
 
 
 def window_process_counts(spark: SparkSession, folder: str) -> DataFrame:
